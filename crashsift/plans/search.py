@@ -136,3 +136,39 @@ def vehicle_search(
     out = project_result(rows, params.plane, params.viewer_prefix)
     assert tuple(out.columns) == RESULT_COLUMNS
     return out
+
+
+def form_search(
+    release: Release,
+    make_label: str | None,
+    model_label: str | None = None,
+    plane_label: str | None = None,
+    **bounds,
+) -> DataFrame:
+    """The search run from labels chosen in a form.
+
+    The make label resolves to every make code carrying it and the model label
+    to every model code carrying it within those makes (repeated labels stand
+    for several codes); the plane label resolves to its code. The resolved
+    codes are a handful of catalogue entries and become search arguments.
+    """
+    from crashsift.constants import PLANE_LABELS
+    from crashsift.operators.labels import resolve_search_codes
+
+    if make_label is None:
+        raise ValueError("a make is required")
+    plane = None
+    if plane_label is not None:
+        by_label = {label: code for code, label in PLANE_LABELS}
+        if plane_label not in by_label:
+            raise ValueError(f"unknown damage plane {plane_label!r}")
+        plane = by_label[plane_label]
+    pairs = resolve_search_codes(
+        release.catalog("make_labels"), release.catalog("model_labels"), make_label, model_label
+    )
+    makes = tuple(sorted({r["MAKE"] for r in pairs.select("MAKE").distinct().collect()}))
+    if not makes:
+        raise ValueError(f"no make is labelled {make_label!r}")
+    params = SearchParams(make=makes, plane=plane, **bounds).validate()
+    codes = pairs if model_label is not None else None
+    return vehicle_search(release, params, vehicle_codes=codes)
