@@ -237,6 +237,35 @@ def edr_delta_v(
     return joined.select(*K, value, note)
 
 
+def attach_vehicle_delta_v(
+    rows: DataFrame,
+    cdc: DataFrame,
+    edrcollect: DataFrame,
+    edrevent: DataFrame,
+    plane: str | None = None,
+    restrict_to: DataFrame | None = None,
+) -> DataFrame:
+    """``rows`` (carrying the vehicle key) with CDC_DV_MPH, CDC_EVENTNO, EDR_DV_MPH and EDR_NOTE.
+
+    Each child table is aggregated once per vehicle and left-joined on the
+    key, so repeated rows get equal values and vehicles without child rows get
+    nulls. ``restrict_to`` (vehicle keys) semi-joins the child tables first,
+    so that only those vehicles are aggregated; it must cover every key of
+    ``rows``.
+    """
+    if restrict_to is not None:
+        keys = restrict_to.select(*K)
+        cdc = cdc.join(keys, K, "left_semi")
+        edrcollect = edrcollect.join(keys, K, "left_semi")
+        edrevent = edrevent.join(keys, K, "left_semi")
+    cdc_v = cdc_delta_v(cdc, plane)
+    status = edr_status(edrcollect)
+    summary = edr_event_summary(edrevent, cdc_v if plane is not None else None)
+    joined = rows.join(cdc_v, K, "left").join(status, K, "left").join(summary, K, "left")
+    value, note = edr_decision(plane is not None)
+    return joined.select(*rows.columns, "CDC_DV_MPH", "CDC_EVENTNO", value, note)
+
+
 def vehicle_delta_v(
     keys: DataFrame,
     cdc: DataFrame,
@@ -247,17 +276,8 @@ def vehicle_delta_v(
 ) -> DataFrame:
     """CDC and EDR delta-V for each distinct vehicle key of ``keys``.
 
-    Returns key, CDC_DV_MPH, CDC_EVENTNO, EDR_DV_MPH, EDR_NOTE; vehicles
-    without child rows get nulls. With ``restrict`` the child tables are first
-    semi-joined to ``keys``, so only the searched vehicles are aggregated.
+    Returns key, CDC_DV_MPH, CDC_EVENTNO, EDR_DV_MPH, EDR_NOTE. With
+    ``restrict`` the child tables are first semi-joined to ``keys``.
     """
     keys = keys.select(*K)
-    if restrict:
-        cdc = cdc.join(keys, K, "left_semi")
-        edrcollect = edrcollect.join(keys, K, "left_semi")
-        edrevent = edrevent.join(keys, K, "left_semi")
-    cdc_v = cdc_delta_v(cdc, plane)
-    edr = edr_delta_v(keys, edrcollect, edrevent, cdc_v if plane is not None else None)
-    return edr.join(cdc_v, K, "left").select(
-        *K, "CDC_DV_MPH", "CDC_EVENTNO", "EDR_DV_MPH", "EDR_NOTE"
-    )
+    return attach_vehicle_delta_v(keys, cdc, edrcollect, edrevent, plane, keys if restrict else None)

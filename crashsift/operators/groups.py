@@ -41,35 +41,43 @@ def vehicle_edges(event: DataFrame) -> DataFrame:
 def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component of every node: key, GROUP_VEHNO (smallest VEHNO in the group), GROUP_SIZE.
 
-    ``nodes`` holds vehicle keys; edge ends are added as nodes. Raises when
-    the labels still change after ``max_rounds`` rounds.
+    ``nodes`` holds vehicle keys; edge ends are added as nodes. Each round
+    takes the smallest label among a node and its neighbours and then jumps
+    to the label of that label (both stay within the component), so chains
+    settle in a few rounds. Raises when labels still change after
+    ``max_rounds`` rounds.
     """
     checkpoint_root(nodes.sparkSession)
-    ends = edges.select("YEAR", "CASEID", F.col("SRC").alias("VEHNO"))
+    case = ["YEAR", "CASEID"]
+    # Every round joins the edges again: materialise them once.
+    edges = edges.select(*case, "SRC", "DST").checkpoint(eager=True)
+    ends = edges.select(*case, F.col("SRC").alias("VEHNO"))
     all_nodes = nodes.select(*K).unionByName(ends).distinct()
     labels = all_nodes.withColumn("LABEL", F.col("VEHNO")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        offered = edges.join(
-            labels.withColumnRenamed("VEHNO", "SRC"), ["YEAR", "CASEID", "SRC"]
-        ).select("YEAR", "CASEID", F.col("DST").alias("VEHNO"), "LABEL")
-        updated = (
-            labels.unionByName(offered)
+        offered = edges.join(labels.withColumnRenamed("VEHNO", "SRC"), [*case, "SRC"]).select(
+            *case, F.col("DST").alias("VEHNO"), "LABEL"
+        )
+        own = labels.withColumn("OLD", F.col("LABEL"))
+        nearest = (
+            own.unionByName(offered.withColumn("OLD", F.lit(None).cast("bigint")))
             .groupBy(*K)
-            .agg(F.min("LABEL").alias("LABEL"))
-            .checkpoint(eager=True)
+            .agg(F.min("LABEL").alias("LABEL"), F.max("OLD").alias("OLD"))
         )
-        changed = (
-            updated.join(labels.withColumnRenamed("LABEL", "OLD"), K)
-            .where(F.col("LABEL") < F.col("OLD"))
-            .limit(1)
-            .count()
+        # Jump: a node's label is a node of the same group; take that node's label too.
+        hop = nearest.select(*case, F.col("VEHNO").alias("LABEL"), F.col("LABEL").alias("HOP"))
+        updated = (
+            nearest.join(hop, [*case, "LABEL"], "left")
+            .select(*K, F.least("LABEL", F.coalesce("HOP", "LABEL")).alias("LABEL"), "OLD")
+            .checkpoint(eager=True)
         )
-        labels = updated
+        changed = updated.where(F.col("LABEL") < F.col("OLD")).limit(1).count()
+        labels = updated.drop("OLD")
         if changed == 0:
             break
     else:
         raise RuntimeError(f"vehicle groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("YEAR", "CASEID", "LABEL").agg(F.count(F.lit(1)).alias("GROUP_SIZE"))
-    return labels.join(sizes, ["YEAR", "CASEID", "LABEL"]).select(
+    sizes = labels.groupBy(*case, "LABEL").agg(F.count(F.lit(1)).alias("GROUP_SIZE"))
+    return labels.join(sizes, [*case, "LABEL"]).select(
         *K, F.col("LABEL").alias("GROUP_VEHNO"), F.col("GROUP_SIZE").cast("bigint").alias("GROUP_SIZE")
     )

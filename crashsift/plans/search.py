@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crashsift.constants import ANY_PLANE, CASE_VIEWER_PREFIX, RESULT_COLUMNS, VEHICLE_KEY
 from crashsift.functions.numeric import case_url
 from crashsift.operators.contacts import match_plane
-from crashsift.operators.delta_v import vehicle_delta_v
+from crashsift.operators.delta_v import attach_vehicle_delta_v
 from crashsift.operators.filters import (
     filter_delta_v_range,
     filter_has_delta_v,
@@ -93,19 +93,21 @@ def search_vehicles(
     if vehicle_codes is not None:
         # The resolved pairs come from the fixed label catalogue.
         vehicles = vehicles.join(F.broadcast(vehicle_codes.select("MAKE", "MODEL")), ["MAKE", "MODEL"], "left_semi")
+    # Vehicle keys of the make/model/year filter: a pruned gv scan that
+    # restricts the child tables before they are aggregated.
+    candidates = vehicles.select(*K).distinct()
     plane = params.plane
     if plane is not None:
         event = release.typed("crash_event", years)
         vehicles = match_plane(vehicles, event, plane, params.contacts_only)
-    keys = vehicles.select(*K).distinct()
-    dv = vehicle_delta_v(
-        keys,
+    rows = attach_vehicle_delta_v(
+        vehicles,
         release.typed("cdc", years),
         release.typed("edrcollect", years),
         release.typed("edrevent", years),
         plane,
+        restrict_to=candidates,
     )
-    rows = vehicles.join(dv, K, "left")
     rows = filter_has_delta_v(rows)
     rows = filter_delta_v_range(rows, params.dv_min, params.dv_max)
     return rows.select(*VEHICLE_COLUMNS, "CDC_DV_MPH", "EDR_DV_MPH", "EDR_NOTE")
