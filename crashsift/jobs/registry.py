@@ -1,6 +1,6 @@
 """Every job by name, for the command line and for tests."""
 
-from crashsift.jobs import analytics, catalog, delta_v, release, search
+from crashsift.jobs import analytics, catalog, delta_v, release, search, streaming
 
 JOBS = {
     "latest_catalog": catalog.latest_catalog,
@@ -68,4 +68,6 @@ JOBS = {
     "approx_distinct_cases_by_make": analytics.approx_distinct_cases_by_make,
     "edr_to_cdc_calibration": analytics.edr_to_cdc_calibration,
     "collision_groups": analytics.collision_groups,
+    "incremental_year_ingest": streaming.incremental_year_ingest,
+    "standing_search_refresh": streaming.standing_search_refresh,
 }

@@ -113,8 +113,13 @@ def search_vehicles(
     return rows.select(*VEHICLE_COLUMNS, "CDC_DV_MPH", "EDR_DV_MPH", "EDR_NOTE")
 
 
-def project_result(rows: DataFrame, plane: str | None, viewer_prefix: str = CASE_VIEWER_PREFIX) -> DataFrame:
-    """The eleven-column search result: typed codes, plane as typed (or 'Any'), case link."""
+def project_result(
+    rows: DataFrame, plane: str | None, viewer_prefix: str = CASE_VIEWER_PREFIX, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The eleven-column search result: typed codes, plane as typed (or 'Any'), case link.
+
+    ``keep`` names extra columns of ``rows`` to carry after the eleven.
+    """
     return rows.select(
         F.col("CASEID").cast("bigint").alias("CASEID"),
         F.col("VEHNO").cast("bigint").alias("VEHNO"),
@@ -127,6 +132,7 @@ def project_result(rows: DataFrame, plane: str | None, viewer_prefix: str = CASE
         F.col("EDR_DV_MPH").cast("double").alias("EDR_DV_MPH"),
         F.col("EDR_NOTE").cast("string").alias("EDR_NOTE"),
         case_url("CASEID", viewer_prefix).alias("CRASHVIEWER_URL"),
+        *keep,
     )
 
 

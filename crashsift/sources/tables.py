@@ -94,12 +94,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its explicit schema (columns absent from a file are null)."""
+    """Read one table with its explicit schema (columns absent from a file are null).
+
+    A local table that does not exist yet reads as an empty table, so a year
+    or table still to arrive is simply empty.
+    """
     schema = RAW_SCHEMAS.get(name) or CATALOG_SCHEMAS.get(name)
+    path = table_path(data_dir, name)
+    if schema is not None and "://" not in path and not os.path.exists(path):
+        return spark.createDataFrame([], schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
 
 
 def typed_table(df: DataFrame, name: str | None = None) -> DataFrame:
