@@ -66,3 +66,36 @@ def ingest_release(
     return out.withColumn(
         "STATUS", F.when(F.col("ROWS_LOADED") > 0, F.lit("loaded")).otherwise(F.lit("missing"))
     )
+
+
+def ingest_release_files(
+    spark: SparkSession,
+    files_root: str,
+    target_dir: str,
+    tables: Iterable[str] = RELEASE_TABLES,
+) -> DataFrame:
+    """Decode the statistical-package files under ``files_root/release_YYYY/`` into typed tables.
+
+    Each table's files (``<table>.sas7bdat`` or ``<table>.xpt``) decode in
+    parallel, one file per task, and are written like :func:`ingest_release`
+    (dynamic overwrite of the years present). Returns the decode status per
+    file: FILE_NAME, YEAR, ROWS, ERROR.
+    """
+    from crashsift.sources.sas import decode_files, decode_status, list_files
+
+    statuses = []
+    for name in tables:
+        pattern = os.path.join(files_root, "release_*", f"{name}.{{sas7bdat,xpt}}")
+        try:
+            files = list_files(spark, pattern)
+            files.schema  # resolve the glob now: a table without files is skipped
+        except Exception:
+            continue
+        decoded = decode_files(files, name).drop("FILE_NAME")
+        ingest_table(typed_table(decoded, name), os.path.join(target_dir, name))
+        statuses.append(decode_status(files))
+    if not statuses:
+        from crashsift.sources.sas import STATUS_SCHEMA
+
+        return spark.createDataFrame([], STATUS_SCHEMA)
+    return reduce(DataFrame.unionByName, statuses)

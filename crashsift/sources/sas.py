@@ -1,0 +1,165 @@
+"""Decode the releases' statistical-package table files into raw rows, in parallel across files.
+
+Each release year ships one file per table (``sas7bdat``, or the ``xpt``
+transport format). Spark lists the files with the ``binaryFile`` source and
+``mapInPandas`` decodes each file inside a task with pandas' reader, chunk by
+chunk, so files decode in parallel and no file passes through the driver.
+Every row keeps its position in the file as ``SRC_ROW`` (1, 2, ...) and its
+release year (from ``release_YYYY`` or ``*_YYYY_*`` in the path) as ``YEAR``.
+
+Columns are matched to the table's raw schema by name, case-insensitively;
+transport files cut names to eight characters, so a column is also matched by
+its label. Columns missing from a file are null. Text stays raw bytes and
+numbers stay doubles, exactly as in the files; typing happens later. A
+missing or unreadable file gives no rows and is reported by
+:func:`decode_status`.
+
+One file is one ``binaryFile`` value (at most 2 GiB).
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+from typing import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+from crashsift.sources.tables import RAW_SCHEMAS
+
+# The decoding functions travel with the tasks, so executors need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_YEAR = re.compile(r"(?:release_|_)((?:19|20)[0-9]{2})(?:[/_]|$)")
+
+STATUS_SCHEMA = StructType(
+    [
+        StructField("FILE_NAME", StringType()),
+        StructField("YEAR", IntegerType()),
+        StructField("ROWS", LongType()),
+        StructField("ERROR", StringType()),
+    ]
+)
+
+
+def _file_format(path: str) -> str:
+    return "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+
+
+def _year(path: str) -> int | None:
+    found = _YEAR.findall(path)
+    return int(found[-1]) if found else None
+
+
+def _open(content: bytes, path: str, chunk_rows: int):
+    fmt = _file_format(path)
+    reader = pd.read_sas(io.BytesIO(content), format=fmt, chunksize=chunk_rows, encoding=None)
+    names = {}
+    for f in getattr(reader, "fields", []) or []:
+        label = f.get("label")
+        if isinstance(label, bytes):
+            label = label.decode("latin-1")
+        name = f.get("name")
+        if isinstance(name, bytes):
+            name = name.decode("latin-1")
+        if label and name:
+            names[str(name).strip()] = str(label).strip()
+    return reader, names
+
+
+# pandas' transport reader turns an all-zero IBM double (0.0) into 16**-65; no
+# stored value is that small, so such values are zero.
+_IBM_ZERO_READ = 1e-75
+
+
+def _conform(chunk: pd.DataFrame, schema: StructType, labels: dict[str, str], transport: bool = False) -> pd.DataFrame:
+    by_key = {}
+    for col in chunk.columns:
+        key = str(col).strip()
+        by_key.setdefault(key.upper(), col)
+        label = labels.get(key)
+        if label:
+            by_key.setdefault(label.upper(), col)
+    out = {}
+    n = len(chunk)
+    for field in schema.fields:
+        if field.name in ("YEAR", "SRC_ROW"):
+            continue
+        src = by_key.get(field.name.upper())
+        if src is None:
+            values = pd.Series([None] * n, dtype="object")
+        else:
+            values = chunk[src]
+        if isinstance(field.dataType, BinaryType):
+            out[field.name] = [
+                v if isinstance(v, bytes) else (str(v).encode("utf-8") if isinstance(v, str) else None)
+                for v in values
+            ]
+        else:
+            numbers = pd.to_numeric(values, errors="coerce").astype("float64")
+            if transport:
+                numbers = numbers.mask(numbers.abs() < _IBM_ZERO_READ, 0.0)
+            if isinstance(field.dataType, DoubleType):
+                out[field.name] = numbers
+            else:
+                out[field.name] = numbers.round().astype("Int64")
+    return pd.DataFrame(out)
+
+
+def decode_files(files: DataFrame, table: str, chunk_rows: int = 100_000) -> DataFrame:
+    """Decode ``binaryFile`` rows (path, content) of one table into its raw schema plus FILE_NAME."""
+    schema = RAW_SCHEMAS[table]
+    out_schema = StructType(list(schema.fields) + [StructField("FILE_NAME", StringType())])
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    reader, labels = _open(content, path, chunk_rows)
+                    offset = 0
+                    for chunk in reader:
+                        part = _conform(chunk, schema, labels, _file_format(path) == "xport")
+                        part["YEAR"] = _year(path)
+                        part["SRC_ROW"] = range(offset + 1, offset + 1 + len(part))
+                        part["FILE_NAME"] = path
+                        offset += len(part)
+                        yield part[[f.name for f in out_schema.fields]]
+                except Exception:
+                    # An unreadable file gives no rows; decode_status reports it.
+                    continue
+
+    return files.select("path", "content").mapInPandas(decode, out_schema)
+
+
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The files matching ``pattern`` (a path glob) with their bytes, one row per file."""
+    return spark.read.format("binaryFile").load(pattern)
+
+
+def decode_table(spark: SparkSession, pattern: str, table: str, chunk_rows: int = 100_000) -> DataFrame:
+    """Decode every file of ``table`` matching ``pattern``: raw rows with YEAR, SRC_ROW and FILE_NAME."""
+    return decode_files(list_files(spark, pattern), table, chunk_rows)
+
+
+def decode_status(files: DataFrame) -> DataFrame:
+    """Per file: FILE_NAME, YEAR, ROWS decoded and ERROR (null when the file decoded)."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    reader, _ = _open(content, path, 100_000)
+                    count = sum(len(chunk) for chunk in reader)
+                    rows.append((path, _year(path), count, None))
+                except Exception as err:
+                    rows.append((path, _year(path), 0, f"{type(err).__name__}: {err}"[:500]))
+            yield pd.DataFrame(rows, columns=["FILE_NAME", "YEAR", "ROWS", "ERROR"])
+
+    return files.select("path", "content").mapInPandas(check, STATUS_SCHEMA)
+
