@@ -83,6 +83,24 @@ CATALOG_SCHEMAS: dict[str, StructType] = {
 # Double columns that are measurements, not codes: they stay double.
 MEASUREMENTS = frozenset({"DVTOTAL", "DVLONG", "DVLAT", "MAXDVLONG", "MAXDVLAT"})
 
+
+def _typed_field(field: StructField) -> StructField:
+    n, t = field.name, field.dataType
+    if n in ("YEAR", "SRC_ROW"):
+        return field
+    out = "VEHNO" if n == "VEHNUM" else n
+    if isinstance(t, BinaryType):
+        return StructField(out, StringType(), True)
+    if isinstance(t, DoubleType) and n not in MEASUREMENTS:
+        return StructField(out, LongType(), True)
+    return StructField(out, t, True)
+
+
+# Layout of the typed tables written by the ingest jobs.
+TYPED_SCHEMAS: dict[str, StructType] = {
+    name: StructType([_typed_field(f) for f in schema.fields]) for name, schema in RAW_SCHEMAS.items()
+}
+
 # Columns that are never coerced (identity and position columns).
 _PASS_THROUGH = frozenset({"YEAR", "SRC_ROW"})
 
@@ -103,12 +121,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     if schema is not None and "://" not in path and not os.path.exists(path):
         return spark.createDataFrame([], schema)
+    if name in TYPED_SCHEMAS and _stored_as_typed(spark, path, name):
+        schema = TYPED_SCHEMAS[name]
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
 
 
+def _stored_as_typed(spark: SparkSession, path: str, name: str) -> bool:
+    """True when the files at ``path`` hold the typed layout (read from one file footer)."""
+    try:
+        stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    except Exception:
+        return False
+    for raw, typed in zip(RAW_SCHEMAS[name].fields, TYPED_SCHEMAS[name].fields):
+        if raw.name != typed.name:
+            if typed.name in stored and raw.name not in stored:
+                return True
+        elif raw.dataType != typed.dataType and stored.get(raw.name) == typed.dataType:
+            return True
+    return False
+
+
 def typed_table(df: DataFrame, name: str | None = None) -> DataFrame:
     """Clean and type a yearly table: text from bytes, bigint codes, NaN-free measures.
 

@@ -14,7 +14,11 @@ def spark():
     session = build_session(
         "local[4]",
         app_name="crashsift-tests",
-        **{"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4"},
+        **{
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
+            "spark.sql.maxMetadataStringLength": "2000",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashsift-test-checkpoint-"))
