@@ -32,6 +32,11 @@ def catalog_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.catalog_sizes(lookups, len(PLANE_LABELS))
 
 
+def lookup_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five entries of each lookup of the newest format file, in file order."""
+    return fc.lookup_preview(Release(spark, data_dir).catalog("format_text"), 5)
+
+
 def catalog_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes added, removed or relabelled between consecutive release years' catalogues."""
     entries = fc.parse_format_files(Release(spark, data_dir).catalog("format_text"))

@@ -344,6 +344,17 @@ SEARCH_MODEL_YEAR_DV_RANGE_SQL = vehicle_search_sql(
 SEARCH_LOWERCASE_PLANE_CONTACTS_SQL = vehicle_search_sql(make=20, plane="u", contacts_only=True)
 SEARCH_MISSING_EVENT_YEAR_SQL = vehicle_search_sql(make=20, plane="L", contacts_only=True, years=[2018])
 
+# The form's labels (those of make 20 and of model 402 of make 20) resolved to codes in SQL.
+FORM_SEARCH_BY_LABELS_SQL = vehicle_search_sql(
+    make=20,
+    plane="F",
+    vehicle_filter=(
+        "(MAKE, MODEL) IN (SELECT m.MAKE, m.MODEL FROM model_labels m JOIN make_labels k ON k.MAKE = m.MAKE "
+        "WHERE k.LABEL = (SELECT LABEL FROM make_labels WHERE MAKE = 20) "
+        "AND m.LABEL = (SELECT LABEL FROM model_labels WHERE MAKE = 20 AND MODEL = 402))"
+    ),
+)
+
 RESULT_COUNT_SQL = (
     "SELECT count(*) AS RESULT_ROWS, count(DISTINCT CASEID) AS DISTINCT_CASES FROM ("
     + SEARCH_HOT_MAKE_FRONT_SQL
@@ -453,6 +464,20 @@ SELECT k.FORMAT, count(l.CODE) AS ENTRIES FROM kinds k LEFT JOIN lookups l ON l.
 UNION ALL SELECT 'damage_plane', 9
 """
 
+LOOKUP_PREVIEW_SQL = f"""
+WITH {_FORMAT_ENTRIES},
+latest AS ({LATEST_CATALOG_SQL}),
+kinds AS (
+  SELECT e.*, CASE WHEN e.FORMAT = 'MAKE' || substr(CAST(l.YEAR AS VARCHAR), 3, 2) || 'F' THEN 'make'
+                   WHEN e.FORMAT = 'VPICMAKE' || substr(CAST(l.YEAR AS VARCHAR), 3, 2) || 'F' THEN 'vpic_make'
+                   WHEN e.FORMAT = 'VPICMODEL' || substr(CAST(l.YEAR AS VARCHAR), 3, 2) || 'F' THEN 'vpic_model'
+              END AS KIND
+  FROM e JOIN latest l ON l.FILE_NAME = e.FILE_NAME WHERE e.CODE IS NOT NULL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY KIND ORDER BY BP, LP) AS POSITION FROM kinds WHERE KIND IS NOT NULL)
+SELECT KIND AS FORMAT, CAST(POSITION AS INTEGER) AS POSITION, CODE, LABEL FROM ranked WHERE POSITION <= 5
+"""
+
 DECODE_LABELS_SQL = f"""
 WITH {_LOOKUPS},
 g AS (SELECT YEAR, SRC_ROW, {_code('MAKE')} AS MAKE, {_code('MODEL')} AS MODEL,
@@ -555,6 +580,7 @@ REFERENCE_SQL = {
     "search_model_year_dv_range": SEARCH_MODEL_YEAR_DV_RANGE_SQL,
     "search_lowercase_plane_contacts": SEARCH_LOWERCASE_PLANE_CONTACTS_SQL,
     "search_missing_event_year": SEARCH_MISSING_EVENT_YEAR_SQL,
+    "form_search_by_labels": FORM_SEARCH_BY_LABELS_SQL,
     "result_count": RESULT_COUNT_SQL,
     "order_results": ORDER_RESULTS_SQL,
     "label_dimensions": LABEL_DIMENSIONS_SQL,
@@ -567,6 +593,7 @@ REFERENCE_SQL = {
     "build_format_catalog": BUILD_FORMAT_CATALOG_SQL,
     "catalog_sizes": CATALOG_SIZES_SQL,
     "decode_labels": DECODE_LABELS_SQL,
+    "lookup_preview": LOOKUP_PREVIEW_SQL,
     "makes_in_data": MAKES_IN_DATA_SQL,
     "models_in_data": MODELS_IN_DATA_SQL,
     "catalog_year_changes": CATALOG_YEAR_CHANGES_SQL,

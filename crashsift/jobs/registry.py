@@ -15,6 +15,7 @@ JOBS = {
     "model_options": catalog.model_options,
     "resolve_labels": catalog.resolve_labels,
     "catalog_year_changes": catalog.catalog_year_changes,
+    "lookup_preview": catalog.lookup_preview,
     "label_coverage_by_year": catalog.label_coverage_by_year,
     "mask_sentinels": delta_v.mask_sentinels,
     "edr_resultant": delta_v.edr_resultant,

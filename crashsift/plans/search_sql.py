@@ -160,11 +160,16 @@ def vehicle_search_sql(
     contacts_only: bool = False,
     years=None,
     prefix: str = CASE_VIEWER_PREFIX,
+    vehicle_filter: str | None = None,
 ) -> str:
-    """The search as DuckDB SQL for the given arguments."""
+    """The search as DuckDB SQL for the given arguments.
+
+    ``vehicle_filter`` replaces the make and model conditions (a condition on
+    the typed MAKE and MODEL columns of ``gv0``).
+    """
     ys = sorted(set(years)) if years is not None else list(RELEASE_YEARS)
-    conds = [f"MAKE = {int(make)}"]
-    if model is not None:
+    conds = [vehicle_filter] if vehicle_filter else [f"MAKE = {int(make)}"]
+    if model is not None and not vehicle_filter:
         conds.append(f"MODEL = {int(model)}")
     if modelyr_min is not None:
         conds.append(f"MODELYR >= {int(modelyr_min)}")

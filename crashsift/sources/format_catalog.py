@@ -46,13 +46,8 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def parse_format_files(format_text: DataFrame) -> DataFrame:
-    """Every numeric entry of every block of every file.
-
-    Returns YEAR (from ``release_YYYY`` in FILE_NAME, null without it),
-    FILE_NAME, FORMAT, CODE, LABEL; one row per file, FORMAT and CODE, the
-    later line winning a repeated code.
-    """
+def _entries(format_text: DataFrame) -> DataFrame:
+    """Every numeric entry line with its FILE_NAME, FORMAT, CODE, LABEL and POS (block, line)."""
     blocks = format_text.select(
         "FILE_NAME",
         F.posexplode(F.split(format_text_content("CONTENT"), _BLOCK_START)).alias("BLOCK_POS", "BLOCK"),
@@ -63,13 +58,23 @@ def parse_format_files(format_text: DataFrame) -> DataFrame:
         _strip(F.split(F.col("BLOCK"), "\n", 2)[0]).alias("FORMAT"),
         F.posexplode(F.split(F.col("BLOCK"), "\n")).alias("LINE_POS", "LINE"),
     ).where(F.col("LINE_POS") > 0)
-    entries = lines.where(F.col("LINE").rlike(_ENTRY)).select(
+    return lines.where(F.col("LINE").rlike(_ENTRY)).select(
         "FILE_NAME",
         "FORMAT",
         F.regexp_extract("LINE", _ENTRY, 1).try_cast("bigint").alias("CODE"),
         _strip(F.regexp_extract("LINE", _ENTRY, 2)).alias("LABEL"),
         F.struct("BLOCK_POS", "LINE_POS").alias("POS"),
     ).where(F.col("CODE").isNotNull())
+
+
+def parse_format_files(format_text: DataFrame) -> DataFrame:
+    """Every numeric entry of every block of every file.
+
+    Returns YEAR (from ``release_YYYY`` in FILE_NAME, null without it),
+    FILE_NAME, FORMAT, CODE, LABEL; one row per file, FORMAT and CODE, the
+    later line winning a repeated code.
+    """
+    entries = _entries(format_text)
     latest = entries.groupBy("FILE_NAME", "FORMAT", "CODE").agg(
         F.max_by("LABEL", "POS").alias("LABEL")
     )
@@ -126,6 +131,34 @@ def build_lookups(format_text: DataFrame) -> DataFrame:
     )
 
 
+def lookup_preview(format_text: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` entries of each lookup of the newest format file, in file order.
+
+    Returns FORMAT ('make', 'vpic_make', 'vpic_model'), POSITION 1..n, CODE,
+    LABEL, for checking a new release's catalogue by eye. Repeated codes show
+    where they first appear.
+    """
+    latest = latest_format_file(format_text)
+    chosen = format_text.join(F.broadcast(latest.select("FILE_NAME")), "FILE_NAME", "left_semi")  # one row
+    yy = F.substring(F.col("YEAR").cast("string"), 3, 2)
+    kinds = F.inline(
+        F.array(
+            *[
+                F.struct(F.lit(kind).alias("KIND"), F.concat(F.lit(prefix), yy, F.lit("F")).alias("BLOCK"))
+                for kind, prefix in LOOKUP_BLOCKS
+            ]
+        )
+    )
+    wanted = latest.select(kinds)
+    entries = _entries(chosen).join(F.broadcast(wanted), F.col("FORMAT") == F.col("BLOCK"))
+    position = F.row_number().over(Window.partitionBy("KIND").orderBy("POS"))
+    return (
+        entries.withColumn("POSITION", position.cast("int"))
+        .where(F.col("POSITION") <= n)
+        .select(F.col("KIND").alias("FORMAT"), "POSITION", "CODE", "LABEL")
+    )
+
+
 def catalog_sizes(lookups: DataFrame, plane_entries: int) -> DataFrame:
     """Entries per lookup (0 for a missing block), plus the fixed plane lookup."""
     spark = lookups.sparkSession
