@@ -21,7 +21,6 @@ Rules, in order of use:
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crashsift.constants import (
@@ -57,15 +56,14 @@ def cdc_plane_scope(cdc: DataFrame, plane: str) -> DataFrame:
 
     Adds ON_PLANE. The comparison is exact on clean text: 'f' and null are off
     the plane. DVTOTAL is kept as stored.
+
+    The per-vehicle flag is aggregated map-side and joined back, so even a
+    vehicle key holding a large share of the rows is split across tasks.
     """
     on = _on_plane(plane)
-    any_on = F.bool_or(on).over(Window.partitionBy(*K))
-    return (
-        cdc.withColumn("ON_PLANE", on)
-        .withColumn("_ANY_ON", any_on)
-        .where(F.col("ON_PLANE") | ~F.col("_ANY_ON"))
-        .drop("_ANY_ON")
-    )
+    flagged = cdc.withColumn("ON_PLANE", on)
+    any_on = flagged.groupBy(*K).agg(F.bool_or("ON_PLANE").alias("_ANY_ON"))
+    return flagged.join(any_on, K).where(F.col("ON_PLANE") | ~F.col("_ANY_ON")).drop("_ANY_ON")
 
 
 def _best_row(cond: Column) -> Column:

@@ -36,9 +36,15 @@ def display_order() -> list[Column]:
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "POSITION") -> DataFrame:
-    """``df`` with a 1-based bigint column ``name`` following ``order`` (ties in any order)."""
+    """``df`` with a 1-based bigint column ``name`` following ``order`` (ties in any order).
+
+    A random last sort key spreads rows tied on every key (such as repeated
+    copies of one row) over several ranges instead of one task.
+    """
     checkpoint_root(df.sparkSession)
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    keys = [*order, F.col("_TIE").asc()]
+    tied = df.withColumn("_TIE", F.rand(17))
+    ordered = tied.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_TIE").checkpoint(eager=True)
     tagged = ordered.withColumn("_ROW_ID", F.monotonically_increasing_id()).withColumn(
         "_PART", F.shiftright(F.col("_ROW_ID"), _SHIFT)
     )
