@@ -80,9 +80,16 @@ def plane_roles(event: DataFrame, plane: str) -> DataFrame:
     )
 
 
-def plane_keys(event: DataFrame, plane: str) -> DataFrame:
-    """Distinct vehicle keys damaged on ``plane``, with CONTACT when any such row was a contact."""
-    return plane_roles(event, plane).groupBy(*K).agg(F.bool_or("CONTACT").alias("CONTACT"))
+def plane_keys(event: DataFrame, plane: str, candidates: DataFrame | None = None) -> DataFrame:
+    """Distinct vehicle keys damaged on ``plane``, with CONTACT when any such row was a contact.
+
+    With ``candidates`` (vehicle keys) only roles of those vehicles are kept
+    before aggregating, so a selective search shuffles few event rows.
+    """
+    roles = plane_roles(event, plane)
+    if candidates is not None:
+        roles = roles.join(candidates.select(*K), K, "left_semi")
+    return roles.groupBy(*K).agg(F.bool_or("CONTACT").alias("CONTACT"))
 
 
 def damaged_vehicles(event: DataFrame, plane: str) -> DataFrame:
@@ -135,16 +142,22 @@ def event_coverage(event: DataFrame, years=RELEASE_YEARS, planes=SEARCH_PLANES)
 
 
 def match_plane(
-    vehicles: DataFrame, event: DataFrame, plane: str, contacts_only: bool = False
+    vehicles: DataFrame,
+    event: DataFrame,
+    plane: str,
+    contacts_only: bool = False,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Keep vehicle rows damaged on ``plane`` (and, if asked, by another vehicle).
 
     Both filters fail open per year. Repeated vehicle rows stay repeated: the
     key table is distinct, so the left join never multiplies rows.
+    ``candidates`` (a superset of the vehicles' keys) restricts the event
+    roles before they are aggregated; the year flags always see every event.
     """
     p = search_plane(plane)
     flags = F.broadcast(event_year_flags(event, p))  # one row per release year
-    keys = plane_keys(event, p).withColumn("KEY_HIT", F.lit(True))
+    keys = plane_keys(event, p, candidates).withColumn("KEY_HIT", F.lit(True))
     joined = vehicles.join(flags, "YEAR", "left").join(keys, K, "left")
     keep = F.col("HAS_EVENTS").isNull() | F.col("KEY_HIT").isNotNull()
     if contacts_only:

@@ -99,7 +99,7 @@ def search_vehicles(
     plane = params.plane
     if plane is not None:
         event = release.typed("crash_event", years)
-        vehicles = match_plane(vehicles, event, plane, params.contacts_only)
+        vehicles = match_plane(vehicles, event, plane, params.contacts_only, candidates)
     rows = attach_vehicle_delta_v(
         vehicles,
         release.typed("cdc", years),

@@ -21,8 +21,28 @@ from crashsift.operators.filters import filter_years
 from crashsift.sources.tables import RELEASE_TABLES, read_table, typed_table
 
 
-def ingest_table(df: DataFrame, path: str) -> None:
-    """Write one typed table partitioned by YEAR, replacing only the years present in ``df``."""
+# Columns each written file is sorted by, so that Parquet row-group statistics
+# let searches skip row groups: vehicles by make and model, child tables by
+# vehicle key.
+CLUSTER_COLUMNS = {
+    "gv": ("MAKE", "MODEL", "CASEID", "VEHNO"),
+    "crash_event": ("CASEID", "VEHNO"),
+    "cdc": ("CASEID", "VEHNO"),
+    "edrcollect": ("CASEID", "VEHNO"),
+    "edrevent": ("CASEID", "VEHNO"),
+    "crash": ("CASEID",),
+}
+
+
+def ingest_table(df: DataFrame, path: str, name: str | None = None) -> None:
+    """Write one typed table partitioned by YEAR, replacing only the years present in ``df``.
+
+    Rows are sorted within each task by YEAR and the table's cluster columns
+    (no extra shuffle), so each file holds narrow make or key ranges.
+    """
+    cluster = [c for c in CLUSTER_COLUMNS.get(name or "", ()) if c in df.columns]
+    if cluster:
+        df = df.sortWithinPartitions("YEAR", *cluster)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -50,7 +70,7 @@ def ingest_release(
     for name in tables:
         path = os.path.join(target_dir, name)
         raw = filter_years(read_table(spark, source_dir, name), chosen)
-        ingest_table(typed_table(raw, name), path)
+        ingest_table(typed_table(raw, name), path, name)
         reports.append(
             raw.groupBy(F.col("YEAR").cast("int").alias("YEAR")).agg(F.count(F.lit(1)).alias("ROWS_LOADED"))
             .select(F.lit(name).alias("TABLE_NAME"), "YEAR", "ROWS_LOADED")
@@ -92,7 +112,7 @@ def ingest_release_files(
         except Exception:
             continue
         decoded = decode_files(files, name).drop("FILE_NAME")
-        ingest_table(typed_table(decoded, name), os.path.join(target_dir, name))
+        ingest_table(typed_table(decoded, name), os.path.join(target_dir, name), name)
         statuses.append(decode_status(files))
     if not statuses:
         from crashsift.sources.sas import STATUS_SCHEMA
