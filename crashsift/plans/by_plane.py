@@ -10,6 +10,7 @@ broadcast.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,6 @@ from crashsift.operators.delta_v import (
     edr_event_facts,
     edr_event_summary,
     edr_status,
-    vehicle_delta_v,
 )
 
 K = list(VEHICLE_KEY)
@@ -71,52 +71,101 @@ def _best_struct() -> Column:
         )
     )
 
-def pair_delta_v(
-    pairs: DataFrame, cdc: DataFrame, edrcollect: DataFrame, edrevent: DataFrame
-) -> DataFrame:
-    """Plane-scoped CDC and EDR delta-V for each distinct (vehicle key, PLANE) of ``pairs``.
+@dataclass(frozen=True)
+class VehicleAggregates:
+    """Per-vehicle aggregates from which any plane's delta-V follows by joins on the key.
 
-    Returns key, PLANE, CDC_DV_MPH, CDC_EVENTNO, EDR_DV_MPH, EDR_NOTE.
+    ``per_plane``: best CDC row per (key, CDC plane); ``overall``: best CDC
+    row per key over all planes; ``status``: first collection status per
+    key; ``summary``: recorded-event summary per key; ``by_event``: largest
+    resultant per (key, CDCEVENT).
     """
-    pairs = pairs.select(*K, "PLANE")
-    keys = pairs.select(*K).distinct()
-    cdc = cdc.join(keys, K, "left_semi")
-    per_plane = cdc.groupBy(*K, F.col("CDCPLANE").alias("PLANE")).agg(_best_struct().alias("BEST_ON"))
-    per_plane = per_plane.where(F.col("PLANE").isNotNull()).withColumn("HAS_ON", F.lit(True))
+
+    per_plane: DataFrame
+    overall: DataFrame
+    status: DataFrame
+    summary: DataFrame
+    by_event: DataFrame
+
+
+def vehicle_aggregates(
+    cdc: DataFrame, edrcollect: DataFrame, edrevent: DataFrame, keys: DataFrame | None = None
+) -> VehicleAggregates:
+    """Aggregate each child table once per vehicle (and plane or event); ``keys`` restricts them first."""
+    if keys is not None:
+        keys = keys.select(*K)
+        cdc = cdc.join(keys, K, "left_semi")
+        edrcollect = edrcollect.join(keys, K, "left_semi")
+        edrevent = edrevent.join(keys, K, "left_semi")
+    per_plane = (
+        cdc.where(F.col("CDCPLANE").isNotNull())
+        .groupBy(*K, F.col("CDCPLANE").alias("PLANE"))
+        .agg(_best_struct().alias("BEST_ON"))
+        .withColumn("HAS_ON", F.lit(True))
+    )
     overall = cdc.groupBy(*K).agg(_best_struct().alias("BEST_ALL"))
+    by_event = (
+        edr_event_facts(edrevent)
+        .where(F.col("CDCEVENT").isNotNull())
+        .groupBy(*K, F.col("CDCEVENT").alias("CDC_EVENTNO"))
+        .agg(F.max("RESULTANT_KMH").alias("MATCHED_MAX_KMH"))
+    )
+    return VehicleAggregates(per_plane, overall, edr_status(edrcollect), edr_event_summary(edrevent), by_event)
+
+
+def _cdc_columns(best: str) -> list[Column]:
+    return [
+        kmh_to_mph(-F.col(f"{best}.NEG_DV")).alias("CDC_DV_MPH"),
+        F.col(f"{best}.EVENTNO").alias("CDC_EVENTNO"),
+    ]
+
+
+def pair_values(pairs: DataFrame, aggs: VehicleAggregates) -> DataFrame:
+    """Plane-scoped CDC and EDR delta-V for each distinct (vehicle key, PLANE) of ``pairs``."""
     scoped = (
-        pairs.join(per_plane, [*K, "PLANE"], "left")
-        .join(overall, K, "left")
+        pairs.select(*K, "PLANE")
+        .join(aggs.per_plane, [*K, "PLANE"], "left")
+        .join(aggs.overall, K, "left")
         .select(
             *K,
             "PLANE",
             F.when(F.col("HAS_ON").isNotNull(), F.col("BEST_ON")).otherwise(F.col("BEST_ALL")).alias("BEST"),
         )
-        .select(
-            *K,
-            "PLANE",
-            kmh_to_mph(-F.col("BEST.NEG_DV")).alias("CDC_DV_MPH"),
-            F.col("BEST.EVENTNO").alias("CDC_EVENTNO"),
-        )
-    )
-    edrcollect = edrcollect.join(keys, K, "left_semi")
-    edrevent = edrevent.join(keys, K, "left_semi")
-    status = edr_status(edrcollect)
-    summary = edr_event_summary(edrevent)
-    by_event = (
-        edr_event_facts(edrevent)
-        .where(F.col("CDCEVENT").isNotNull())
-        .groupBy(*K, F.col("CDCEVENT").alias("CDC_EVENTNO"))
-        .agg(F.max("RESULTANT_KMH").alias("MATCHED_MAX_KMH"))
+        .select(*K, "PLANE", *_cdc_columns("BEST"))
     )
     joined = (
-        scoped.join(status, K, "left")
-        .join(summary, K, "left")
-        .join(by_event, [*K, "CDC_EVENTNO"], "left")
+        scoped.join(aggs.status, K, "left")
+        .join(aggs.summary, K, "left")
+        .join(aggs.by_event, [*K, "CDC_EVENTNO"], "left")
     )
     value, note = edr_decision(plane_given=True)
     return joined.select(*K, "PLANE", "CDC_DV_MPH", "CDC_EVENTNO", value, note)
 
+
+def any_plane_values(keys: DataFrame, aggs: VehicleAggregates) -> DataFrame:
+    """CDC and EDR delta-V with no plane for each distinct vehicle key of ``keys``."""
+    joined = (
+        keys.select(*K)
+        .join(aggs.overall, K, "left")
+        .join(aggs.status, K, "left")
+        .join(aggs.summary, K, "left")
+    )
+    value, note = edr_decision(plane_given=False)
+    return joined.select(*K, *_cdc_columns("BEST_ALL"), value, note)
+
+
+def pair_delta_v(
+    pairs: DataFrame, cdc: DataFrame, edrcollect: DataFrame, edrevent: DataFrame
+) -> DataFrame:
+    """Plane-scoped CDC and EDR delta-V for each distinct (vehicle key, PLANE) of ``pairs``.
+
+    Returns key, PLANE, CDC_DV_MPH, CDC_EVENTNO, EDR_DV_MPH, EDR_NOTE. The
+    child tables are restricted to the pairs' vehicles first.
+    """
+    keys = pairs.select(*K).distinct()
+    return pair_values(pairs, vehicle_aggregates(cdc, edrcollect, edrevent, keys))
+
+
 def delta_v_by_plane(
     gv: DataFrame,
     event: DataFrame,
@@ -177,8 +226,11 @@ def search_counts(
     per_key = rows.groupBy(*K, *group_cols).agg(F.count(F.lit(1)).alias("ROWS"))
     gv_keys = per_key.select(*K).distinct()
 
+    # Every vehicle is counted, so the child tables are aggregated whole, once,
+    # and both the per-plane and the any-plane values come from the same aggregates.
+    aggs = vehicle_aggregates(cdc, edrcollect, edrevent)
     pairs = _search_pairs(gv_keys, event, planes)
-    values = pair_delta_v(pairs, cdc, edrcollect, edrevent)
+    values = pair_values(pairs, aggs)
     has_value = F.col("CDC_DV_MPH").isNotNull() | F.col("EDR_DV_MPH").isNotNull()
     plane_hits = pairs.join(values.where(has_value).select(*K, "PLANE"), [*K, "PLANE"], "left_semi")
     counted = plane_hits.join(per_key, K).groupBy(*group_cols, "PLANE").agg(
@@ -191,7 +243,7 @@ def search_counts(
     plane_counts = counted.select(*group_cols, "PLANE", F.inline(F.array(*settings)))
 
     if with_any:
-        any_values = vehicle_delta_v(gv_keys, cdc, edrcollect, edrevent, plane=None, restrict=False)
+        any_values = any_plane_values(gv_keys, aggs)
         any_hits = any_values.where(has_value).select(*K)
         any_counts = (
             per_key.join(any_hits, K, "left_semi")

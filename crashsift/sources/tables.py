@@ -129,8 +129,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+# Layout decisions per (path, table): a stored table keeps its layout.
+_LAYOUTS: dict[tuple[str, str], bool] = {}
+
+
 def _stored_as_typed(spark: SparkSession, path: str, name: str) -> bool:
     """True when the files at ``path`` hold the typed layout (read from one file footer)."""
+    key = (path, name)
+    if key not in _LAYOUTS:
+        _LAYOUTS[key] = _footer_is_typed(spark, path, name)
+    return _LAYOUTS[key]
+
+
+def _footer_is_typed(spark: SparkSession, path: str, name: str) -> bool:
     try:
         stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     except Exception:
