@@ -14,9 +14,8 @@ TRUSTED_NOTES = (NOTE_CONFIRMED, NOTE_MATCHED)
 
 
 def vehicle_make(gv: DataFrame) -> DataFrame:
-    """Each vehicle key's MAKE, taken from its first gv row in file order; null makes left out."""
-    first = gv.groupBy(*K).agg(F.min_by("MAKE", "SRC_ROW").alias("MAKE"))
-    return first.where(F.col("MAKE").isNotNull())
+    """Each vehicle key's MAKE from its first gv row in file order among rows with a make."""
+    return gv.where(F.col("MAKE").isNotNull()).groupBy(*K).agg(F.min_by("MAKE", "SRC_ROW").alias("MAKE"))
 
 
 def note_counts(edr: DataFrame) -> DataFrame:
