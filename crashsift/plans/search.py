@@ -13,7 +13,6 @@ delta-V bounds -> project the eleven result columns.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from typing import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

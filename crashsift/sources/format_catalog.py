@@ -80,7 +80,7 @@ def parse_format_files(format_text: DataFrame) -> DataFrame:
     )
     year = F.regexp_extract("FILE_NAME", _RELEASE_YEAR, 1)
     return latest.select(
-        F.when(year != "", year.cast("int")).alias("YEAR"),
+        F.when(year != "", year.try_cast("int")).alias("YEAR"),
         "FILE_NAME",
         "FORMAT",
         "CODE",
@@ -97,8 +97,8 @@ def latest_format_file(format_text: DataFrame, years=CATALOG_YEARS) -> DataFrame
     """
     year = F.regexp_extract("FILE_NAME", _FILE_NAME, 1)
     yy = F.regexp_extract("FILE_NAME", _FILE_NAME, 2)
-    ok = (year != "") & (F.substring(year, 3, 2) == yy) & year.cast("int").isin(list(years))
-    chosen = format_text.where(ok).select("FILE_NAME", year.cast("int").alias("YEAR"))
+    ok = (year != "") & (F.substring(year, 3, 2) == yy) & year.try_cast("int").isin(list(years))
+    chosen = format_text.where(ok).select("FILE_NAME", year.try_cast("int").alias("YEAR"))
     best = chosen.agg(F.max_by("FILE_NAME", "YEAR").alias("FILE_NAME"), F.max("YEAR").alias("YEAR"))
     missing = F.raise_error(F.lit("no format catalogue file found for the release years"))
     return best.select(
