@@ -71,3 +71,24 @@ def test_search_equals_reference(spark, tables, args):
     got = vehicle_search(Release(spark, folder), SearchParams(**args)).collect()
     _, expected = duck_rows(folder, vehicle_search_sql(**args))
     assert as_multiset(got) == as_multiset(expected), args
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(tables=releases())
+def test_search_counts_equal_single_searches(spark, tables):
+    from crashsift.constants import SEARCH_PLANES
+    from crashsift.plans.by_plane import search_counts
+
+    # The tables are made up for the test.
+    folder = write_release(tempfile.mkdtemp(prefix="crashsift-gen-"), **tables)
+    rel = Release(spark, folder)
+    counts = search_counts(
+        rel.typed("gv"), rel.typed("crash_event"), rel.typed("cdc"), rel.typed("edrcollect"),
+        rel.typed("edrevent"), ["MAKE"], SEARCH_PLANES,
+    ).collect()
+    got = {(r["MAKE"], r["PLANE"], r["CONTACTS_ONLY"]): r["RESULT_ROWS"] for r in counts}
+    for make in {m for m, _, _ in got}:
+        for plane in ["Any", *SEARCH_PLANES]:
+            for contacts_only in ([False] if plane == "Any" else [False, True]):
+                sql = vehicle_search_sql(make=make, plane=None if plane == "Any" else plane, contacts_only=contacts_only)
+                assert got[(make, plane, contacts_only)] == len(duck_rows(folder, sql)[1]), (make, plane, contacts_only)
