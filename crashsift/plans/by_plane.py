@@ -180,7 +180,9 @@ def delta_v_by_plane(
     """
     gv_keys = gv.select(*K).distinct()
     damaged = plane_key_table(event, planes).join(gv_keys, K, "left_semi")
-    values = pair_delta_v(damaged, cdc, edrcollect, edrevent)
+    # Nearly every vehicle is damaged on some plane: aggregate the child tables
+    # whole instead of semi-joining them to the pairs first.
+    values = pair_values(damaged, vehicle_aggregates(cdc, edrcollect, edrevent))
     return values.join(damaged, [*K, "PLANE"]).select(
         *K, "PLANE", "CDC_DV_MPH", "CDC_EVENTNO", "EDR_DV_MPH", "EDR_NOTE", "CONTACT"
     )
