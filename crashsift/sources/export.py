@@ -25,9 +25,11 @@ DISPLAY_COLUMNS = (
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
 
 
-def export_csv(ordered: DataFrame, path: str, position_col: str = "POSITION") -> str:
+def export_csv(ordered: DataFrame, path: str, position_col: str = "POSITION", overwrite: bool = False) -> str:
     """Write ``ordered`` (with a position column) as one CSV file in folder ``path``.
 
+    An existing folder is an error unless ``overwrite`` is set.
+
     Seven display columns with their headers, rows in position order, nulls as
     empty fields, fields with commas, quotes or line breaks quoted with inner
     quotes doubled. Integers print without a decimal point and mph values as
@@ -38,7 +40,7 @@ def export_csv(ordered: DataFrame, path: str, position_col: str = "POSITION") ->
     """
     cols = [F.col(src).cast("string").alias(header) for src, header in DISPLAY_COLUMNS]
     out = ordered.orderBy(position_col).select(*cols).coalesce(1)
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite" if overwrite else "errorifexists").options(**_CSV_OPTIONS).csv(path)
     files = sorted(glob.glob(os.path.join(path, "part-*.csv")))
     return files[0] if files else path
 
