@@ -66,14 +66,16 @@ def cdc_plane_scope(cdc: DataFrame, plane: str) -> DataFrame:
     return flagged.join(any_on, K).where(F.col("ON_PLANE") | ~F.col("_ANY_ON")).drop("_ANY_ON")
 
 
-def _best_row(cond: Column) -> Column:
-    """Largest valid DVTOTAL with its first row in file order, as one struct.
+def best_cdc_row(cond: Column | None = None) -> Column:
+    """Aggregate: the largest valid DVTOTAL with its first row in file order, as one struct.
 
-    Ordering by (-DVTOTAL, SRC_ROW) makes the minimum the wanted row.
+    Ordering by (-DVTOTAL, SRC_ROW) makes the minimum the wanted row; fields
+    NEG_DV, SRC_ROW and EVENTNO. ``cond`` limits the rows considered.
     """
+    valid = valid_cdc_dv("DVTOTAL") if cond is None else cond & valid_cdc_dv("DVTOTAL")
     return F.min(
         F.when(
-            cond & valid_cdc_dv("DVTOTAL"),
+            valid,
             F.struct(
                 (-F.col("DVTOTAL")).alias("NEG_DV"),
                 F.col("SRC_ROW").alias("SRC_ROW"),
@@ -90,13 +92,13 @@ def cdc_delta_v(cdc: DataFrame, plane: str | None = None) -> DataFrame:
     together; the scoped one is used when the vehicle has any row on the plane.
     """
     if plane is None:
-        agg = cdc.groupBy(*K).agg(_best_row(F.lit(True)).alias("BEST"))
+        agg = cdc.groupBy(*K).agg(best_cdc_row().alias("BEST"))
     else:
         on = _on_plane(plane)
         agg = cdc.groupBy(*K).agg(
             F.bool_or(on).alias("HAS_ON"),
-            _best_row(on).alias("BEST_ON"),
-            _best_row(F.lit(True)).alias("BEST_ALL"),
+            best_cdc_row(on).alias("BEST_ON"),
+            best_cdc_row().alias("BEST_ALL"),
         ).select(
             *K,
             F.when(F.col("HAS_ON"), F.col("BEST_ON")).otherwise(F.col("BEST_ALL")).alias("BEST"),

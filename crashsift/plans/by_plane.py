@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashsift.constants import ANY_PLANE, SEARCH_PLANES, VEHICLE_KEY
-from crashsift.functions.numeric import kmh_to_mph, valid_cdc_dv
+from crashsift.functions.numeric import kmh_to_mph
 from crashsift.operators.contacts import is_contact_row, vehicle_test
 from crashsift.operators.delta_v import (
+    best_cdc_row,
     edr_decision,
     edr_event_facts,
     edr_event_summary,
@@ -28,6 +29,7 @@ from crashsift.operators.delta_v import (
 
 K = list(VEHICLE_KEY)
 
+
 def plane_roles_all(event: DataFrame, planes: Sequence[str] = SEARCH_PLANES) -> DataFrame:
     """Every (event row, role) with its plane: YEAR, CASEID, VEHNO, PLANE, CONTACT.
 
@@ -44,32 +46,22 @@ def plane_roles_all(event: DataFrame, planes: Sequence[str] = SEARCH_PLANES) ->
         .select("YEAR", "CASEID", F.col("ROLE_VEHNO").alias("VEHNO"), "PLANE", "CONTACT")
     )
 
+
 def plane_key_table(event: DataFrame, planes: Sequence[str] = SEARCH_PLANES) -> DataFrame:
     """Distinct (vehicle key, PLANE) damaged on that plane, with CONTACT."""
     return plane_roles_all(event, planes).groupBy(*K, "PLANE").agg(F.bool_or("CONTACT").alias("CONTACT"))
 
+
 def year_plane_flags(event: DataFrame, planes: Sequence[str] = SEARCH_PLANES) -> DataFrame:
     """Per (YEAR with events, PLANE): HAS_EVENTS and HAS_CONTACTS.
 
     One row per release year and plane. A primary-role contact row counts even
     without a vehicle number.
     """
-
     per_year = event.groupBy("YEAR").agg(*[F.bool_or(is_contact_row(p)).alias(f"C_{p}") for p in planes])
     stacked = F.inline(F.array(*[F.struct(F.lit(p).alias("PLANE"), F.col(f"C_{p}").alias("HAS_CONTACTS")) for p in planes]))
     return per_year.select("YEAR", stacked).withColumn("HAS_EVENTS", F.lit(True))
 
-def _best_struct() -> Column:
-    return F.min(
-        F.when(
-            valid_cdc_dv("DVTOTAL"),
-            F.struct(
-                (-F.col("DVTOTAL")).alias("NEG_DV"),
-                F.col("SRC_ROW").alias("SRC_ROW"),
-                F.col("EVENTNO").alias("EVENTNO"),
-            ),
-        )
-    )
 
 @dataclass(frozen=True)
 class VehicleAggregates:
@@ -100,10 +92,10 @@ def vehicle_aggregates(
     per_plane = (
         cdc.where(F.col("CDCPLANE").isNotNull())
         .groupBy(*K, F.col("CDCPLANE").alias("PLANE"))
-        .agg(_best_struct().alias("BEST_ON"))
+        .agg(best_cdc_row().alias("BEST_ON"))
         .withColumn("HAS_ON", F.lit(True))
     )
-    overall = cdc.groupBy(*K).agg(_best_struct().alias("BEST_ALL"))
+    overall = cdc.groupBy(*K).agg(best_cdc_row().alias("BEST_ALL"))
     by_event = (
         edr_event_facts(edrevent)
         .where(F.col("CDCEVENT").isNotNull())
@@ -187,6 +179,7 @@ def delta_v_by_plane(
         *K, "PLANE", "CDC_DV_MPH", "CDC_EVENTNO", "EDR_DV_MPH", "EDR_NOTE", "CONTACT"
     )
 
+
 def _search_pairs(gv_keys: DataFrame, event: DataFrame, planes: Sequence[str]) -> DataFrame:
     """(vehicle key, PLANE) pairs passing each plane's filter, fail-open per year.
 
@@ -202,6 +195,7 @@ def _search_pairs(gv_keys: DataFrame, event: DataFrame, planes: Sequence[str]) -
     contact_ok = ~F.coalesce(F.col("HAS_CONTACTS"), F.lit(False)) | F.coalesce(F.col("CONTACT"), F.lit(False))
     return joined.where(passes).select(*K, "PLANE", contact_ok.alias("PASS_CONTACT"))
 
+
 def search_counts(
     gv: DataFrame,
     event: DataFrame,
