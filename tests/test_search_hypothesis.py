@@ -92,3 +92,31 @@ def test_search_counts_equal_single_searches(spark, tables):
             for contacts_only in ([False] if plane == "Any" else [False, True]):
                 sql = vehicle_search_sql(make=make, plane=None if plane == "Any" else plane, contacts_only=contacts_only)
                 assert got[(make, plane, contacts_only)] == len(duck_rows(folder, sql)[1]), (make, plane, contacts_only)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(tables=releases())
+def test_all_plane_values_equal_single_plane_values(spark, tables):
+    from pyspark.sql import functions as F
+
+    from crashsift.constants import SEARCH_PLANES, VEHICLE_KEY
+    from crashsift.operators.contacts import plane_keys
+    from crashsift.operators.delta_v import vehicle_delta_v
+    from crashsift.plans.by_plane import delta_v_by_plane
+
+    key = list(VEHICLE_KEY)
+    # The tables are made up for the test.
+    folder = write_release(tempfile.mkdtemp(prefix="crashsift-gen-"), **tables)
+    rel = Release(spark, folder)
+    gv, event = rel.typed("gv"), rel.typed("crash_event")
+    cdc, col, edr = rel.typed("cdc"), rel.typed("edrcollect"), rel.typed("edrevent")
+    got = delta_v_by_plane(gv, event, cdc, col, edr, SEARCH_PLANES).collect()
+    expected = []
+    gv_keys = gv.select(*key).distinct()
+    for plane in SEARCH_PLANES:
+        keys = plane_keys(event, plane).join(gv_keys, key, "left_semi")
+        values = vehicle_delta_v(keys, cdc, col, edr, plane).join(keys, key)
+        expected += values.select(
+            *key, F.lit(plane).alias("PLANE"), "CDC_DV_MPH", "CDC_EVENTNO", "EDR_DV_MPH", "EDR_NOTE", "CONTACT"
+        ).collect()
+    assert as_multiset(got) == as_multiset(expected)
