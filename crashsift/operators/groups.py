@@ -64,8 +64,9 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
             .groupBy(*K)
             .agg(F.min("LABEL").alias("LABEL"), F.max("OLD").alias("OLD"))
         )
-        # Jump: a node's label is a node of the same group; take that node's label too.
-        hop = nearest.select(*case, F.col("VEHNO").alias("LABEL"), F.col("LABEL").alias("HOP"))
+        # Jump: a node's label is a node of the same group; take that node's
+        # label too (from the materialised labels of the previous round).
+        hop = labels.select(*case, F.col("VEHNO").alias("LABEL"), F.col("LABEL").alias("HOP"))
         updated = (
             nearest.join(hop, [*case, "LABEL"], "left")
             .select(*K, F.least("LABEL", F.coalesce("HOP", "LABEL")).alias("LABEL"), "OLD")
