@@ -185,15 +185,20 @@ def _search_pairs(gv_keys: DataFrame, event: DataFrame, planes: Sequence[str]) -
 
     Returns key, PLANE, PASS_CONTACT: whether the pair also passes the contact
     filter (itself failing open for years without contacts on the plane).
+    Only the damaged pairs are built, plus every vehicle and plane of the
+    release years without any event row; the full key-by-plane grid is never
+    materialised.
     """
-    plane_list = F.array(*[F.lit(p) for p in planes])
-    grid = gv_keys.select(*K, F.explode(plane_list).alias("PLANE"))
-    flags = F.broadcast(year_plane_flags(event, planes))  # one row per (year, plane)
-    keys = plane_key_table(event, planes).withColumn("HIT", F.lit(True))
-    joined = grid.join(flags, ["YEAR", "PLANE"], "left").join(keys, [*K, "PLANE"], "left")
-    passes = F.col("HAS_EVENTS").isNull() | F.col("HIT").isNotNull()
+    flags = F.broadcast(year_plane_flags(event, planes))  # one row per (year with events, plane)
+    hits = plane_key_table(event, planes).join(gv_keys, K, "left_semi")
     contact_ok = ~F.coalesce(F.col("HAS_CONTACTS"), F.lit(False)) | F.coalesce(F.col("CONTACT"), F.lit(False))
-    return joined.where(passes).select(*K, "PLANE", contact_ok.alias("PASS_CONTACT"))
+    hit_pairs = hits.join(flags, ["YEAR", "PLANE"], "left").select(*K, "PLANE", contact_ok.alias("PASS_CONTACT"))
+    event_years = F.broadcast(year_plane_flags(event, planes).select("YEAR").distinct())  # release years
+    open_keys = gv_keys.join(event_years, "YEAR", "left_anti")
+    open_pairs = open_keys.select(
+        *K, F.explode(F.array(*[F.lit(p) for p in planes])).alias("PLANE"), F.lit(True).alias("PASS_CONTACT")
+    )
+    return hit_pairs.unionByName(open_pairs)
 
 
 def search_counts(
