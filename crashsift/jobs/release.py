@@ -47,7 +47,7 @@ def union_years(spark: SparkSession, data_dir: str, years=(2019, 2021, 2024)) ->
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and column names (as stored, in stored order) of each yearly table per release year."""
-    stored = {t: spark.read.parquet(table_path(data_dir, t)) for t in RELEASE_TABLES}
+    stored = {t: spark.read.parquet(table_path(data_dir, t, spark)) for t in RELEASE_TABLES}
     return quality.table_profile(stored)
 
 

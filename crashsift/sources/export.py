@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +40,16 @@ def export_csv(ordered: DataFrame, path: str, position_col: str = "POSITION", ov
     cols = [F.col(src).cast("string").alias(header) for src, header in DISPLAY_COLUMNS]
     out = ordered.orderBy(position_col).select(*cols).coalesce(1)
     out.write.mode("overwrite" if overwrite else "errorifexists").options(**_CSV_OPTIONS).csv(path)
-    files = sorted(glob.glob(os.path.join(path, "part-*.csv")))
-    return files[0] if files else path
+    spark = ordered.sparkSession
+    written = spark.read.format("binaryFile").load(os.path.join(path, "part-*.csv")).select("path").collect()
+    if not written:
+        return path
+    first = sorted(r["path"] for r in written)[0]
+    # Local files come back as file: URIs; give them as plain paths.
+    for scheme in ("file://", "file:"):
+        if first.startswith(scheme):
+            return first[len(scheme):]
+    return first
 
 
 def read_export(spark: SparkSession, file_path: str) -> DataFrame:

@@ -105,10 +105,38 @@ TYPED_SCHEMAS: dict[str, StructType] = {
 _PASS_THROUGH = frozenset({"YEAR", "SRC_ROW"})
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``data_dir``: a Parquet file or folder."""
+def _is_local(path: str) -> bool:
+    return "://" not in path or path.startswith("file:")
+
+
+def table_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of table ``name`` under ``data_dir``: ``name.parquet`` if present, else ``name/``.
+
+    Local folders are checked on disk; other file systems by asking Spark to
+    list the file (a ``spark`` session is then needed).
+    """
     single = os.path.join(data_dir, f"{name}.parquet")
-    return single if os.path.exists(single) or "://" in data_dir else os.path.join(data_dir, name)
+    folder = os.path.join(data_dir, name)
+    if _is_local(data_dir):
+        local = single[len("file:"):] if single.startswith("file:") else single
+        return single if os.path.exists(local) else folder
+    if spark is None:
+        return single
+    try:
+        spark.read.format("binaryFile").load(single).select("path").limit(1).collect()
+        return single
+    except Exception:
+        return folder
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    if _is_local(path):
+        return os.path.exists(path[len("file:"):] if path.startswith("file:") else path)
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1).collect()
+        return True
+    except Exception:
+        return False
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,8 +146,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     or table still to arrive is simply empty.
     """
     schema = RAW_SCHEMAS.get(name) or CATALOG_SCHEMAS.get(name)
-    path = table_path(data_dir, name)
-    if schema is not None and "://" not in path and not os.path.exists(path):
+    path = table_path(data_dir, name, spark)
+    if schema is not None and not _path_exists(spark, path):
         return spark.createDataFrame([], schema)
     if name in TYPED_SCHEMAS and _stored_as_typed(spark, path, name):
         schema = TYPED_SCHEMAS[name]

@@ -40,10 +40,6 @@ _DIRTY = StructType(
 _MANIFEST = StructType([StructField("YEAR", IntegerType()), StructField("REFRESH", LongType())])
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)
-
-
 @dataclass
 class StandingSearch:
     """A saved search over release files landing in ``source_dir``, with state in ``state_dir``."""
@@ -83,10 +79,14 @@ class StandingSearch:
             q.awaitTermination()
 
     def _read(self, folder: str, schema: StructType) -> DataFrame:
-        path = self._path(folder)
-        if not _exists(path) or not os.listdir(path):
+        """A state folder's Parquet files (one subfolder each), or an empty table before the first write."""
+        path = os.path.join(self._path(folder), "*")
+        try:
+            df = self.spark.read.schema(schema).parquet(path)
+            df.inputFiles()  # resolves the listing: a missing folder raises here
+            return df
+        except Exception:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(os.path.join(path, "*"))
 
     def pending_years(self) -> list[int]:
         """Release years with stored batches not yet applied to the result."""
@@ -119,10 +119,10 @@ class StandingSearch:
         """The current result: each year's rows from its latest published refresh."""
         manifest = self._read("manifest", _MANIFEST)
         current = manifest.groupBy("YEAR").agg(F.max("REFRESH").alias("REFRESH"))
-        results_path = self._path("results")
-        if not _exists(results_path):
+        try:
+            results = self.spark.read.parquet(self._path("results"))
+        except Exception:
             return self.spark.createDataFrame([], self._result_schema())
-        results = self.spark.read.parquet(results_path)
         # One row per release year: the current refresh of each.
         return results.join(F.broadcast(current), ["YEAR", "REFRESH"]).select(*RESULT_COLUMNS)
 
