@@ -25,13 +25,16 @@ def _arrivals(table):
     return [pc.filter(table, late_2019), pc.filter(table, others), pc.filter(table, pc.or_(early_2019, pc.equal(years, 2018)))]
 
 
-def _land(source, landing, tables, step):
+def _land(source, landing, tables, step, files=1):
     for name in tables:
         folder = os.path.join(landing, name)
         os.makedirs(folder, exist_ok=True)
         part = _arrivals(pq.read_table(os.path.join(source, f"{name}.parquet")))[step]
-        if part.num_rows:
-            pq.write_table(part, os.path.join(folder, f"part-{step}.parquet"))
+        size = -(-part.num_rows // files) if part.num_rows else 0
+        for i in range(files):
+            piece = part.slice(i * size, size)
+            if piece.num_rows:
+                pq.write_table(piece, os.path.join(folder, f"part-{step}-{i}.parquet"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001"])
@@ -72,3 +75,15 @@ def test_standing_search_matches_batch_search(spark, scratch):
     final = again.run().collect()
     expected = vehicle_search(Release(spark, source), params).collect()
     assert as_multiset(final) == as_multiset(expected)
+
+
+def test_standing_search_with_many_micro_batches(spark, scratch):
+    source = data_dir("sf0.001")
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    params = SearchParams(make=20, plane="B", contacts_only=True)
+    for step in range(3):
+        _land(source, landing, STREAM_TABLES, step, files=2)
+        StandingSearch(spark, landing, state, params, max_files_per_trigger=1).run()
+    final = StandingSearch(spark, landing, state, params).result().collect()
+    expected = vehicle_search(Release(spark, source), params).collect()
+    assert as_multiset(final) == as_multiset(expected)
