@@ -16,22 +16,23 @@ K = list(VEHICLE_KEY)
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and release year with rows: ROW_COUNT, COLUMN_COUNT and COLUMN_NAMES.
 
-    Column facts come from each table's stored schema; row counts are one
-    grouped count per table (aggregated map-side).
+    Column facts come from each table's stored schema; the rows of all tables
+    are counted by one grouped count over their union (aggregated map-side).
     """
-    parts = []
-    for name, df in tables.items():
-        cols = df.columns
-        parts.append(
-            df.groupBy("YEAR").agg(F.count(F.lit(1)).alias("ROW_COUNT")).select(
-                F.lit(name).alias("TABLE_NAME"),
-                F.col("YEAR").cast("int").alias("YEAR"),
-                "ROW_COUNT",
-                F.lit(len(cols)).cast("int").alias("COLUMN_COUNT"),
-                F.lit(", ".join(cols)).alias("COLUMN_NAMES"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    spark = next(iter(tables.values())).sparkSession
+    years = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("TABLE_NAME"), F.col("YEAR").cast("int").alias("YEAR")) for name, df in tables.items()],
+    )
+    counts = years.groupBy("TABLE_NAME", "YEAR").agg(F.count(F.lit(1)).alias("ROW_COUNT"))
+    facts = spark.createDataFrame(
+        [(name, len(df.columns), ", ".join(df.columns)) for name, df in tables.items()],
+        "TABLE_NAME string, COLUMN_COUNT int, COLUMN_NAMES string",
+    )
+    # One row per table.
+    return counts.join(F.broadcast(facts), "TABLE_NAME").select(
+        "TABLE_NAME", "YEAR", "ROW_COUNT", "COLUMN_COUNT", "COLUMN_NAMES"
+    )
 
 
 def first_rows_per_year(df: DataFrame, n: int) -> DataFrame:
@@ -47,26 +48,29 @@ def first_rows_per_year(df: DataFrame, n: int) -> DataFrame:
 def key_quality(tables: Mapping[str, DataFrame], gv: DataFrame) -> DataFrame:
     """Per table and year: ROWS, NULL_KEYS, REPEATED_KEY_ROWS and ORPHAN_ROWS.
 
-    Each table is first counted per vehicle key, then the key counts are joined
-    to gv's distinct keys and summed per year: no window, no row-level join.
+    Each table is counted per vehicle key (map-side), the key counts of all
+    tables are joined to gv's distinct keys in one join, and summed per table
+    and year: no window, no row-level join.
     """
     gv_keys = gv.select(*K).where(F.col("CASEID").isNotNull() & F.col("VEHNO").isNotNull()).distinct()
     gv_keys = gv_keys.withColumn("IN_GV", F.lit(True))
-    parts = []
-    for name, df in tables.items():
-        counts = df.groupBy(*K).agg(F.count(F.lit(1)).alias("N"))
-        joined = counts.join(gv_keys, K, "left")
-        null_key = F.col("CASEID").isNull() | F.col("VEHNO").isNull()
-        parts.append(
-            joined.groupBy("YEAR").agg(
-                F.sum("N").alias("ROWS"),
-                F.sum(F.when(null_key, F.col("N")).otherwise(0)).alias("NULL_KEYS"),
-                F.sum(F.when(~null_key & (F.col("N") >= 2), F.col("N")).otherwise(0)).alias("REPEATED_KEY_ROWS"),
-                F.sum(F.when(~null_key & F.col("IN_GV").isNull(), F.col("N")).otherwise(0)).alias("ORPHAN_ROWS"),
-            ).select(
-                F.lit(name).alias("TABLE_NAME"),
-                F.col("YEAR").cast("int").alias("YEAR"),
-                *[F.col(c).cast("bigint").alias(c) for c in ("ROWS", "NULL_KEYS", "REPEATED_KEY_ROWS", "ORPHAN_ROWS")],
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    counts = reduce(
+        DataFrame.unionByName,
+        [
+            df.groupBy(*K).agg(F.count(F.lit(1)).alias("N")).withColumn("TABLE_NAME", F.lit(name))
+            for name, df in tables.items()
+        ],
+    )
+    joined = counts.join(gv_keys, K, "left")
+    null_key = F.col("CASEID").isNull() | F.col("VEHNO").isNull()
+    sums = joined.groupBy("TABLE_NAME", "YEAR").agg(
+        F.sum("N").alias("ROWS"),
+        F.sum(F.when(null_key, F.col("N")).otherwise(0)).alias("NULL_KEYS"),
+        F.sum(F.when(~null_key & (F.col("N") >= 2), F.col("N")).otherwise(0)).alias("REPEATED_KEY_ROWS"),
+        F.sum(F.when(~null_key & F.col("IN_GV").isNull(), F.col("N")).otherwise(0)).alias("ORPHAN_ROWS"),
+    )
+    return sums.select(
+        "TABLE_NAME",
+        F.col("YEAR").cast("int").alias("YEAR"),
+        *[F.col(c).cast("bigint").alias(c) for c in ("ROWS", "NULL_KEYS", "REPEATED_KEY_ROWS", "ORPHAN_ROWS")],
+    )
