@@ -31,7 +31,7 @@ LOOKUP_BLOCKS = (
 
 _FILE_NAME = r"^release_([0-9]{4})/FORMAT([0-9]{2})\.sas$"
 _RELEASE_YEAR = r"release_([0-9]{4})"
-_BLOCK_START = r"(?m)^VALUE "
+_BLOCK_START = r"(?md)^VALUE "  # a line starts after \n only
 _ENTRY = r"(?s)^([0-9]+)='(.+)'"
 _EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
