@@ -283,3 +283,16 @@ def test_union_years_keeps_repeats(spark, small):
     rows = release.union_years(spark, small).collect()
     assert {r["YEAR"] for r in rows} <= {2019, 2021, 2024}
     assert len(rows) == Release(spark, small).raw("gv").where(F.col("YEAR").isin(2019, 2021, 2024)).count()
+
+
+def test_ingest_after_an_interrupted_run_equals_a_clean_run(spark, small, scratch):
+    clean, resumed = os.path.join(scratch, "clean"), os.path.join(scratch, "resumed")
+    ingest_release(spark, small, clean)
+    # A run stopped after loading two tables for two years only.
+    ingest_release(spark, small, resumed, years=[2019, 2020], tables=("gv", "cdc"))
+    ingest_release(spark, small, resumed)
+    for name in ("gv", "cdc", "crash_event", "edrevent"):
+        a = spark.read.parquet(os.path.join(clean, name))
+        b = spark.read.parquet(os.path.join(resumed, name)).select(*a.columns)
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
