@@ -71,3 +71,16 @@ def test_repeated_event_rows_do_not_repeat_vehicles(spark, release):
     rows = vehicle_search(release, SearchParams(make=49, plane="F", years=[2023])).collect()
     keys = [(r["CASEID"], r["VEHNO"]) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_year_flags_behind_fail_open(release):
+    from crashsift.operators.contacts import event_coverage
+
+    rows = event_coverage(release.typed("crash_event"), years=(2020, 2021, 2022, 2023, 2024), planes=("F", "R")).collect()
+    flags = {(r["YEAR"], r["PLANE"]): (r["HAS_EVENTS"], r["HAS_CONTACTS"]) for r in rows}
+    assert flags[(2021, "F")] == (False, False)  # no event rows at all
+    assert flags[(2022, "F")] == (True, False)  # events, but no vehicle contact on the front
+    assert flags[(2023, "F")] == (True, True)
+    assert flags[(2024, "F")] == (True, True)  # object-class coding
+    assert flags[(2020, "F")] == (True, False)
+    assert flags[(2023, "R")] == (True, True)  # struck on the right by vehicle 1 in case 24
