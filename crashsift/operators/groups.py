@@ -1,13 +1,7 @@
 """Connected groups of vehicles within a case (chains of vehicle-to-vehicle events).
 
 Groups are connected components of an undirected graph whose nodes are
-vehicle keys and whose edges are vehicle-to-vehicle event rows. They are
-found by min-label propagation: every node starts with its own vehicle number
-as label and repeatedly takes the smallest label among itself and its
-neighbours, until no label changes. Each round is a join and a grouped min on
-the vehicle key, so a large case spreads over many tasks; the labels are
-checkpointed every round to cut the growing lineage. The number of rounds is
-bounded by the longest chain in any case.
+vehicle keys and whose edges are vehicle-to-vehicle event rows.
 """
 
 from __future__ import annotations
@@ -17,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crashsift.constants import VEHICLE_KEY
 from crashsift.operators.contacts import vehicle_test
-from crashsift.session import checkpoint_root
+from crashsift.operators.components import connected_components
 
 K = list(VEHICLE_KEY)
 
@@ -38,46 +32,20 @@ def vehicle_edges(event: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: key, GROUP_VEHNO (smallest VEHNO in the group), GROUP_SIZE.
 
-    ``nodes`` holds vehicle keys; edge ends are added as nodes. Each round
-    takes the smallest label among a node and its neighbours and then jumps
-    to the label of that label (both stay within the component), so chains
-    settle in a few rounds. Raises when labels still change after
-    ``max_rounds`` rounds.
+    ``nodes`` holds vehicle keys; edge ends are added as nodes. Only linked vehicles take part in
+    the rounds; a vehicle without edges is a group of its own.
     """
-    checkpoint_root(nodes.sparkSession)
     case = ["YEAR", "CASEID"]
-    # Every round joins the edges again: materialise them once.
-    edges = edges.select(*case, "SRC", "DST").checkpoint(eager=True)
+    linked = connected_components(edges, case).select(*case, F.col("NODE").alias("VEHNO"), "LABEL")
     ends = edges.select(*case, F.col("SRC").alias("VEHNO"))
-    all_nodes = nodes.select(*K).unionByName(ends).distinct()
-    labels = all_nodes.withColumn("LABEL", F.col("VEHNO")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("VEHNO", "SRC"), [*case, "SRC"]).select(
-            *case, F.col("DST").alias("VEHNO"), "LABEL"
-        )
-        own = labels.withColumn("OLD", F.col("LABEL"))
-        nearest = (
-            own.unionByName(offered.withColumn("OLD", F.lit(None).cast("bigint")))
-            .groupBy(*K)
-            .agg(F.min("LABEL").alias("LABEL"), F.max("OLD").alias("OLD"))
-        )
-        # Jump: a node's label is a node of the same group; take that node's
-        # label too (from the materialised labels of the previous round).
-        hop = labels.select(*case, F.col("VEHNO").alias("LABEL"), F.col("LABEL").alias("HOP"))
-        updated = (
-            nearest.join(hop, [*case, "LABEL"], "left")
-            .select(*K, F.least("LABEL", F.coalesce("HOP", "LABEL")).alias("LABEL"), "OLD")
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("LABEL") < F.col("OLD")).limit(1).count()
-        labels = updated.drop("OLD")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"vehicle groups did not settle within {max_rounds} rounds")
+    labels = (
+        nodes.select(*K).unionByName(ends).distinct()
+        .join(linked, K, "left")
+        .select(*K, F.coalesce("LABEL", "VEHNO").alias("LABEL"))
+    )
     sizes = labels.groupBy(*case, "LABEL").agg(F.count(F.lit(1)).alias("GROUP_SIZE"))
     return labels.join(sizes, [*case, "LABEL"]).select(
         *K, F.col("LABEL").alias("GROUP_VEHNO"), F.col("GROUP_SIZE").cast("bigint").alias("GROUP_SIZE")
