@@ -23,7 +23,7 @@ from crashsift.llm.text import LOWER, mix, slices
 
 #: n-grams are counted in 2**BUCKET_BITS buckets.
 BUCKET_BITS = 15
-#: Labelled texts used to weigh the bits, at most. The n-gram counts cover every labelled text.
+#: About so many labelled texts, drawn at random, weigh the bits. The n-gram counts cover every labelled text.
 WEIGHING_ROWS = 4000
 #: A text is ambiguous if its two nearest codewords' losses differ by less than this share.
 AMBIGUOUS = 0.05
@@ -125,9 +125,9 @@ def train(labelled: DataFrame) -> Model:
     shares = np.array([(counts[k] + 0.5) / (counts[k].sum() + 0.5 * _N) for k in languages])
     weights = np.stack([_log_odds(shares, codes[:, b]) for b in range(codes.shape[1])], axis=1).astype(np.float32)
     # How well each bit is told, on a bounded number of texts.
-    rows = labelled.select("text", "lang", F.xxhash64("text").alias("h")).orderBy("h").limit(WEIGHING_ROWS)
-    sample = rows.mapInArrow(_score_batches(weights), "lang string, output array<float>").collect()
-    outputs = np.array([r.output for r in sample]).reshape(len(sample), -1)
+    total = sum(r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect())
+    sample = labelled.sample(min(1.0, WEIGHING_ROWS / total), seed=7).mapInArrow(_score_batches(weights), "lang string, output array<float>").collect()
+    outputs = np.array([r.output for r in sample]).reshape(len(sample), codes.shape[1])
     true = codes[np.searchsorted(languages, [r.lang for r in sample])]
     right = ((outputs * true > 0).sum(axis=0) + 1) / (len(sample) + 2)
     trust = np.log(np.clip(right, 0.51, 0.999) / (1 - np.clip(right, 0.51, 0.999)))
