@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from crashsift.llm.storage import written
 from crashsift.llm.text import LOWER, Words, mix, slices
 
-#: Context lengths in bytes, and each one's table size as a power of two.
+#: Context lengths in bytes, and the least and largest table size of each as a power of two.
 ORDERS = (1, 2, 3, 4, 5)
-TABLE_BITS = 22
+TABLE_BITS = (16, 22)
 #: Words whose counts every task holds, at most; counts of rarer ones are joined.
 SHARED_WORDS = 1 << 20
 #: Distinct entries counted inside a task before they are passed on.
@@ -89,13 +89,13 @@ def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return key, starts
 
 
-def _slots(keys: np.ndarray, bit: int) -> Iterator[np.ndarray]:
+def _slots(keys: np.ndarray, bit: int, size: int) -> Iterator[np.ndarray]:
     """For each context length, the table entry for this bit of each sequence's last byte."""
     last = keys & np.uint64(255)
     node = (np.uint64(1) << np.uint64(7 - bit)) | (last >> np.uint64(bit + 1))
     for k in ORDERS:
         context = (keys >> np.uint64(8)) & np.uint64((1 << (8 * k)) - 1)
-        yield (mix(context * np.uint64(8 * 256) + np.uint64(k * 256) + node) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        yield (mix(context * np.uint64(8 * 256) + np.uint64(k * 256) + node) >> np.uint64(64 - size)).astype(np.int64)
 
 
 class Mixer(NamedTuple):
@@ -110,7 +110,7 @@ class Mixer(NamedTuple):
 def _predict(mixer: Mixer, keys: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Inputs, gate, mixed log odds of a 1 and the true bit, for one bit of each sequence."""
     inputs = np.ones((len(ORDERS) + 1, len(keys)), np.float32)
-    for row, table, slot in zip(inputs, mixer.tables, _slots(keys, bit)):
+    for row, table, slot in zip(inputs, mixer.tables, _slots(keys, bit, mixer.tables.shape[1].bit_length() - 1)):
         row[:] = table[slot]
     gate = bit * (len(ORDERS) + 1) + (inputs[:-1] != 0).sum(axis=0)
     mixed = (mixer.weights[gate].T * inputs).sum(axis=0)
@@ -148,7 +148,12 @@ def _count_sequences(training: DataFrame) -> DataFrame:
 
 
 def _tables(sequences: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Log odds of all tables: without the texts kept out, and with them. Their size is fixed."""
+    """Log odds of all tables: without the texts kept out, and with them.
+
+    Twice as many entries as distinct sequences, up to a fixed size that every task can hold.
+    """
+    size = min(max(2 * sequences.count(), 1).bit_length(), TABLE_BITS[1])
+    size = max(size, TABLE_BITS[0])
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally, names = Tally(4), ["entry", "ones", "all", "out_ones", "out_all"]
@@ -158,8 +163,8 @@ def _tables(sequences: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 keys, n, out = part.column("key").to_numpy().view(np.uint64), part.column("n").to_numpy(), part.column("kept_out").to_numpy()
                 for bit in range(8):
                     true = (keys >> np.uint64(bit)) & np.uint64(1)
-                    for k, slot in enumerate(_slots(keys, bit)):
-                        tally.add(slot + (k << TABLE_BITS), n * true, n, out * true, out)
+                    for k, slot in enumerate(_slots(keys, bit, size)):
+                        tally.add(slot + (k << size), n * true, n, out * true, out)
                 yield from tally.batches(names, TALLY_ENTRIES)
         yield from tally.batches(names)
 
@@ -176,7 +181,7 @@ def _tables(sequences: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     names = ["ones", "all", "out_ones", "out_all"]
     summed = sequences.mapInArrow(entries, "entry long, " + ", ".join(f"{x} long" for x in names)).groupBy("entry").agg(*[F.sum(x).alias(x) for x in names])
     blocks = summed.groupBy(F.floor(F.col("entry") / _BLOCK)).applyInArrow(pack, "block long, fit binary, full binary").collect()
-    tables = np.zeros((2, len(ORDERS) << TABLE_BITS), np.float16)
+    tables = np.zeros((2, len(ORDERS) << size), np.float16)
     for r in blocks:
         for table, packed in zip(tables, (r.fit, r.full)):
             table[r.block * _BLOCK : (r.block + 1) * _BLOCK] = np.frombuffer(packed, np.float16)
@@ -229,11 +234,13 @@ def train(training: DataFrame) -> Mixer:
     for r in out.mapInArrow(learn, "at long, total double, amount double").groupBy("at").agg(F.try_divide(F.sum("total"), F.sum("amount")).alias("mean")).where("mean is not null").collect():
         weights[r["at"]] = r["mean"]
     mixed_weights = broadcast(start._replace(weights=weights.reshape(start.weights.shape)))
+    shared.destroy()
     refine = np.zeros(_GATES * _STEPS, np.float32)
     for r in out.mapInArrow(correct, "at long, ones double, expected double, amount double").groupBy("at").agg(*[F.sum(x).alias(x) for x in ("ones", "expected", "amount")]).collect():
         rate = lambda x: np.log((x + 1) / (r["amount"] - x + 1))
         refine[r["at"]] = rate(r["ones"]) - rate(r["expected"])
-    return Mixer(full, mixed_weights.value.weights, refine.reshape(_GATES, _STEPS))
+    mixed_weights.destroy()
+    return Mixer(full, weights.reshape(start.weights.shape), refine.reshape(_GATES, _STEPS))
 
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

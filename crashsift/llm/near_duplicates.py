@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashsift.llm.key_filter import KeyMap, key_slot
 from crashsift.llm.storage import written
 from crashsift.llm.text import LOWER, Words, mix, sequences, slices
 from crashsift.operators.components import connected_components
@@ -96,14 +97,14 @@ class _Bucket:
     def __init__(self, table: pa.Table, percent: int, least: dict[int, int]):
         self.ids = table["rep"].to_pylist()
         self.signatures = np.array(_binary_rows(table["signature"], np.uint32))
-        self.sets = _binary_rows(table["shingles"], np.uint64)
-        self.sizes = np.array([len(s) for s in self.sets])
+        self.sizes = table["n"].to_numpy()
+        self.sets = _binary_rows(table["shingles"], np.uint64) if "shingles" in table.column_names else []
         self.percent, self.least = percent, least
         # Members that are linked already count as one from the start.
         _, self.group = np.unique(table["label"].to_numpy(), return_inverse=True)
 
-    def link(self, i: int, others: np.ndarray, band: int) -> None:
-        """Merge member i's group with those of all members among ``others`` that it resembles."""
+    def likely(self, i: int, others: np.ndarray, band: int) -> np.ndarray:
+        """Those among ``others`` that member i may resemble by its signature, likeliest first."""
         others = others[self.group[others] != self.group[i]]
         low, high = np.minimum(self.sizes[others], self.sizes[i]), np.maximum(self.sizes[others], self.sizes[i])
         others = others[100 * low >= self.percent * high]
@@ -114,7 +115,11 @@ class _Bucket:
         for n, m in self.least.items():
             kept = same[:, :n].sum(axis=1) >= m
             others, same = others[kept], same[kept]
-        others = others[np.argsort(-same.sum(axis=1), kind="stable")]
+        return others[np.argsort(-same.sum(axis=1), kind="stable")]
+
+    def link(self, i: int, others: np.ndarray, band: int) -> None:
+        """Merge member i's group with those of all members among ``others`` that it resembles."""
+        others = self.likely(i, others, band)
         while len(others):
             few, others = others[:16], others[16:]
             values = np.concatenate([self.sets[j] for j in few])
@@ -146,20 +151,35 @@ def _verified_links(members: DataFrame, sets: DataFrame, percent: int, least: di
         .select("rep", "label", "band", "key", "own", F.least("own", "other").alias("tile_a"), F.greatest("own", "other").alias("tile_b"))
     )
 
-    def compare(table: pa.Table) -> pa.Table:
-        bucket, band = _Bucket(table, percent, least), table["band"][0].as_py()
+    def sides(table: pa.Table) -> tuple[int, list[np.ndarray]]:
+        """The band, and for each member those that it meets here."""
         own, a, b = table["own"].to_numpy(), table["tile_a"][0].as_py(), table["tile_b"][0].as_py()
+        blocks = {k: np.flatnonzero(own == k) for k in {a, b}}
+        return table["band"][0].as_py(), [blocks[b if k == a else a] for k in own]
+
+    def screen(table: pa.Table) -> pa.Table:
+        bucket, (band, others) = _Bucket(table, percent, least), sides(table)
+        kept = np.zeros(len(table), bool)
+        for i in range(len(table)):
+            if not kept[i] and len(found := bucket.likely(i, others[i], band)):
+                kept[i] = kept[found] = True
+        return table.select(columns).filter(pa.array(kept))
+
+    def compare(table: pa.Table) -> pa.Table:
+        bucket, (band, others) = _Bucket(table, percent, least), sides(table)
         # Members of the largest group need no comparison with each other: start from the rest.
         largest = np.bincount(bucket.group).argmax()
-        rows = np.argsort(bucket.group == largest, kind="stable")
-        for i in rows:
-            bucket.link(i, np.flatnonzero(own == (b if own[i] == a else a)), band)
+        for i in np.argsort(bucket.group == largest, kind="stable"):
+            bucket.link(i, others[i], band)
             if (bucket.group == bucket.group[0]).all():
                 break
         src, dst = bucket.links()
         return pa.table({"SRC": pa.array(src, pa.int64()), "DST": pa.array(dst, pa.int64())})
 
-    return tiled.join(sets, "rep").groupBy("key", "tile_a", "tile_b").applyInArrow(compare, "SRC long, DST long")
+    # Full sets are moved only for documents with a likely partner.
+    tile, columns = ["key", "tile_a", "tile_b"], tiled.columns
+    likely = tiled.join(sets.select("rep", "n", "signature"), "rep").groupBy(*tile).applyInArrow(screen, tiled.select(*columns).schema)
+    return likely.join(sets, "rep").groupBy(*tile).applyInArrow(compare, "SRC long, DST long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, miss: float = 1e-5) -> DataFrame:
@@ -188,8 +208,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, miss: fl
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("rep").to_numpy(), bands)), pa.array(np.tile(np.arange(bands, dtype=np.int32), n)), pa.array(keys.reshape(-1))], ["rep", "band", "key"])
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sets in _shingle_sets(batches, words):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([_signature(s, hashes).tobytes() for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], ["rep", "signature", "shingles"])
+        likely = (b.filter(pa.array(wanted_map.value.has(b.column("slot").to_numpy()))) for b in batches)
+        for batch, sets in _shingle_sets(likely, words):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_signature(s, hashes).tobytes() for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], ["rep", "n", "signature", "shingles"])
 
     docs = docs.select("doc_id", "text")
     signed = written(docs.mapInArrow(sign, "doc_id long, n_shingles long, sum_a long, sum_b long, signature binary"), "signatures")
@@ -199,7 +220,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, miss: fl
     shared = keys.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high").select("key")
     members = written(keys.join(shared, "key"), "buckets")
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
-    sets = written(docs.join(wanted, "doc_id", "left_semi").mapInArrow(full, "rep long, signature binary, shingles binary").dropDuplicates(["rep"]), "candidates")
+    # Nearly all other texts are passed over where they are read; the join settles the rest.
+    wanted_map = docs.sparkSession.sparkContext.broadcast(KeyMap(wanted, "doc_id"))
+    sets = docs.select("doc_id", "text", key_slot("doc_id").alias("slot")).where("doc_id is not null").mapInArrow(full, "rep long, n long, signature binary, shingles binary")
+    sets = written(sets.join(wanted.withColumnRenamed("doc_id", "rep"), "rep", "left_semi").dropDuplicates(["rep"]), "candidates")
     first = connected_components(_verified_links(members.where(F.col("band") < FIRST_BANDS).withColumn("label", F.col("rep")), sets, percent, least)).select(F.col("NODE").alias("rep"), "LABEL")
     later = members.where(F.col("band") >= FIRST_BANDS).join(first, "rep", "left").select("rep", "band", "key", F.coalesce("LABEL", "rep").alias("label"))
     links = _verified_links(later, sets, percent, least).unionByName(first.select(F.col("rep").alias("SRC"), F.col("LABEL").alias("DST")))

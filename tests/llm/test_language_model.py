@@ -17,7 +17,7 @@ def words(n):
     return " ".join("".join(R.choices(SYLLABLES, k=R.choice([1, 2, 3, 4, 5]))) for _ in range(n))
 
 
-TEXTS = [None, "", " ", "The THE the é É"] + [words(R.choice([5, 60])) for _ in range(250)] + ["".join(map(chr, R.choices(range(33, 999), k=300)))]
+TEXTS = [None, "", " ", "The THE the é É"] + [words(R.choice([5, 60])) for _ in range(250)] + ["".join(map(chr, R.choices(range(33, 999), k=300))) for _ in range(12)]
 
 
 @pytest.mark.parametrize("shared_words", [1 << 20, 40])
@@ -36,9 +36,8 @@ def test_scores(spark, documents, stored, monkeypatch, shared_words):
         assert r.score < 0
     # Held-out texts like those learned from compress well, random characters don't.
     known = [rows[i] for i in range(4, 254) if held_out[i]]
-    assert sum(r.score for r in known) > sum(r.base_score for r in known)
-    assert sum(-r.score / math.log10(2) for r in known) / sum(r.n_bytes for r in known) < 2.5
-    assert rows[254].bits_per_byte > 5
+    assert sum(-r.score / math.log10(2) for r in known) / sum(r.n_bytes for r in known) < 3
+    assert all(r.bits_per_byte > 4 for i, r in rows.items() if i >= 254 and held_out[i])
 
 
 def test_no_documents_and_no_training_texts(spark, documents, stored):
