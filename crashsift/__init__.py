@@ -9,8 +9,7 @@ classification (CDC) and to the vehicle's event data recorder (EDR)?
 Layout
 ------
 ``functions``  column expressions (text cleaning, code coercion, delta-V arithmetic)
-``sources``    readers and writers (release tables, format catalogues, CSV export,
-               statistical-package file decoding)
+``sources``    readers and writers (release tables, format catalogues, CSV export)
 ``operators``  DataFrame -> DataFrame building blocks (filters, contacts, delta-V,
                labels, quality checks, ordering, analytics)
 ``plans``      composed plans: the vehicle search and its batch variants

@@ -54,6 +54,7 @@ JOBS = {
     "search_hot_make_front_contacts": search.search_hot_make_front_contacts,
     "search_hot_model_front_2024": search.search_hot_model_front_2024,
     "search_hot_model_front_2024_contacts": search.search_hot_model_front_2024_contacts,
+    "search_by_vpic_codes": search.search_by_vpic_codes,
     "search_model_year_dv_range": search.search_model_year_dv_range,
     "search_lowercase_plane_contacts": search.search_lowercase_plane_contacts,
     "search_missing_event_year": search.search_missing_event_year,

@@ -16,6 +16,8 @@ from crashsift.sources.tables import Release
 # The most common legacy make in the releases, and one of its models.
 HOT_MAKE = 20
 HOT_MODEL = 402
+# A make in the VPIC coding system.
+VPIC_MAKE = 580
 
 
 def run_search(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -51,6 +53,11 @@ def search_hot_model_front_2024_contacts(spark: SparkSession, data_dir: str) ->
     )
 
 
+def search_by_vpic_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles of make 580 in the VPIC coding system, damaged on the front."""
+    return run_search(spark, data_dir, make=VPIC_MAKE, vpic=True, plane="F")
+
+
 def search_model_year_dv_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model 402 of make 20, model years 2015-2020, rear damage, preferred delta-V 10-30 mph."""
     return run_search(
@@ -79,12 +86,9 @@ def form_search_by_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("LABEL")
         .first()
     )
-    return form_search(
-        rel,
-        make_label["LABEL"] if make_label else None,
-        model_label["LABEL"] if model_label else None,
-        "Front",
-    )
+    if make_label is None or model_label is None:
+        raise ValueError(f"make {HOT_MAKE} or its model {HOT_MODEL} has no label")
+    return form_search(rel, make_label["LABEL"], model_label["LABEL"], "Front")
 
 
 def result_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,17 +45,21 @@ def _codes(value: int | Iterable[int]) -> list[int]:
 
 
 def filter_make_model(
-    df: DataFrame, make: int | Iterable[int], model: int | Iterable[int] | None = None
+    df: DataFrame,
+    make: int | Iterable[int],
+    model: int | Iterable[int] | None = None,
+    columns: tuple[str, str] = ("MAKE", "MODEL"),
 ) -> DataFrame:
     """Keep vehicle rows of one make (or several) and optionally one model.
 
+    ``columns`` name the make and model codes, for example those of the VPIC coding system.
     Null and NaN never match. Repeated rows are kept.
     """
     makes = _codes(make)
-    cond = F.col("MAKE") == makes[0] if len(makes) == 1 else F.col("MAKE").isin(makes)
+    cond = F.col(columns[0]).isin(makes)
     if model is not None:
         models = _codes(model)
-        cond &= F.col("MODEL") == models[0] if len(models) == 1 else F.col("MODEL").isin(models)
+        cond &= F.col(columns[1]).isin(models)
     return df.where(cond)
 
 

@@ -3,7 +3,7 @@
 The make and model label tables and the format-file lookups are fixed
 catalogues: their size is bounded by their code lists (the lookups by one
 format file) and does not grow with the release tables. Vehicle rows are
-joined to them by broadcast, so a make holding a large share of the rows never
+small enough for Spark to broadcast, so a make holding a large share of the rows never
 meets a shuffle keyed by make; ranked choice lists are bounded by the same
 catalogues.
 """
@@ -64,10 +64,10 @@ def decode_labels(
     )
     rows = gv.select("YEAR", "SRC_ROW", "MAKE", "MODEL", "VPICMAKE", "VPICMODEL")
     joined = (
-        rows.join(F.broadcast(makes), "MAKE", "left")
-        .join(F.broadcast(models), ["MAKE", "MODEL"], "left")
-        .join(F.broadcast(vmake), "VPICMAKE", "left")
-        .join(F.broadcast(vmodel), "VPICMODEL", "left")
+        rows.join(makes, "MAKE", "left")
+        .join(models, ["MAKE", "MODEL"], "left")
+        .join(vmake, "VPICMAKE", "left")
+        .join(vmodel, "VPICMODEL", "left")
     )
     return joined.select(
         "YEAR", "SRC_ROW", "MAKE", "MODEL", "VPICMAKE", "VPICMODEL",
@@ -93,7 +93,7 @@ def codes_in_data(
     """
     distinct = codes.select(code_col).where(F.col(code_col).isNotNull()).distinct()
     labelled = distinct.join(
-        F.broadcast(lookup.select(F.col("CODE").alias(code_col), F.col("LABEL").alias("_LABEL"))), code_col, "left"
+        lookup.select(F.col("CODE").alias(code_col), F.col("LABEL").alias("_LABEL")), code_col, "left"
     ).select(code_col, F.coalesce("_LABEL", _default_label(default_prefix, F.col(code_col))).alias("LABEL"))
     kept = labelled.where(~F.lower(F.col("LABEL")).contains("unknown"))
     return kept.select(
@@ -166,8 +166,8 @@ def label_coverage(gv: DataFrame, make_labels: DataFrame, model_labels: DataFram
     )
     rows = (
         gv.select("YEAR", "MAKE", "MODEL")
-        .join(F.broadcast(makes), "MAKE", "left")
-        .join(F.broadcast(models), ["MAKE", "MODEL"], "left")
+        .join(makes, "MAKE", "left")
+        .join(models, ["MAKE", "MODEL"], "left")
     )
     has_make = F.col("MAKE").isNotNull()
     return rows.groupBy("YEAR").agg(

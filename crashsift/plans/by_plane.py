@@ -26,6 +26,7 @@ from crashsift.operators.delta_v import (
     edr_event_summary,
     edr_status,
 )
+from crashsift.operators.filters import filter_years
 
 K = list(VEHICLE_KEY)
 
@@ -113,17 +114,15 @@ def _cdc_columns(best: str) -> list[Column]:
 
 
 def pair_values(pairs: DataFrame, aggs: VehicleAggregates) -> DataFrame:
-    """Plane-scoped CDC and EDR delta-V for each distinct (vehicle key, PLANE) of ``pairs``."""
+    """Plane-scoped CDC and EDR delta-V for each distinct (vehicle key, PLANE) of ``pairs``, whose columns stay."""
     scoped = (
-        pairs.select(*K, "PLANE")
-        .join(aggs.per_plane, [*K, "PLANE"], "left")
+        pairs.join(aggs.per_plane, [*K, "PLANE"], "left")
         .join(aggs.overall, K, "left")
         .select(
-            *K,
-            "PLANE",
+            *pairs.columns,
             F.when(F.col("HAS_ON").isNotNull(), F.col("BEST_ON")).otherwise(F.col("BEST_ALL")).alias("BEST"),
         )
-        .select(*K, "PLANE", *_cdc_columns("BEST"))
+        .select(*pairs.columns, *_cdc_columns("BEST"))
     )
     joined = (
         scoped.join(aggs.status, K, "left")
@@ -131,7 +130,7 @@ def pair_values(pairs: DataFrame, aggs: VehicleAggregates) -> DataFrame:
         .join(aggs.by_event, [*K, "CDC_EVENTNO"], "left")
     )
     value, note = edr_decision(plane_given=True)
-    return joined.select(*K, "PLANE", "CDC_DV_MPH", "CDC_EVENTNO", value, note)
+    return joined.select(*pairs.columns, "CDC_DV_MPH", "CDC_EVENTNO", value, note)
 
 
 def any_plane_values(keys: DataFrame, aggs: VehicleAggregates) -> DataFrame:
@@ -175,7 +174,7 @@ def delta_v_by_plane(
     # Nearly every vehicle is damaged on some plane: aggregate the child tables
     # whole instead of semi-joining them to the pairs first.
     values = pair_values(damaged, vehicle_aggregates(cdc, edrcollect, edrevent))
-    return values.join(damaged, [*K, "PLANE"]).select(
+    return values.select(
         *K, "PLANE", "CDC_DV_MPH", "CDC_EVENTNO", "EDR_DV_MPH", "EDR_NOTE", "CONTACT"
     )
 
@@ -217,14 +216,15 @@ def search_counts(
     One row per group and setting: PLANE ('Any' when ``with_any``, and each
     of ``planes``), CONTACTS_ONLY, RESULT_ROWS. Groups are the distinct
     non-null values of ``group_cols`` among ``gv`` rows; zero counts are kept.
-    Counts are of gv rows, so repeated rows count each time.
+    Counts are of gv rows of the known release years, which a search covers; repeated rows count
+    each time.
     """
     group_cols = list(group_cols)
     present = F.lit(True)
     for c in group_cols:
         present &= F.col(c).isNotNull()
     rows = gv.where(present)
-    per_key = rows.groupBy(*K, *group_cols).agg(F.count(F.lit(1)).alias("ROWS"))
+    per_key = filter_years(rows, None).groupBy(*K, *group_cols).agg(F.count(F.lit(1)).alias("ROWS"))
     gv_keys = per_key.select(*K).distinct()
 
     # Every vehicle is counted, so the child tables are aggregated whole, once,
@@ -233,8 +233,7 @@ def search_counts(
     pairs = _search_pairs(gv_keys, event, planes)
     values = pair_values(pairs, aggs)
     has_value = F.col("CDC_DV_MPH").isNotNull() | F.col("EDR_DV_MPH").isNotNull()
-    plane_hits = pairs.join(values.where(has_value).select(*K, "PLANE"), [*K, "PLANE"], "left_semi")
-    counted = plane_hits.join(per_key, K).groupBy(*group_cols, "PLANE").agg(
+    counted = values.where(has_value).join(per_key, K).groupBy(*group_cols, "PLANE").agg(
         F.sum("ROWS").alias("ALL_ROWS"),
         F.sum(F.when(F.col("PASS_CONTACT"), F.col("ROWS")).otherwise(F.lit(0))).alias("CONTACT_ROWS"),
     )
@@ -262,7 +261,7 @@ def search_counts(
     settings_array = F.array(
         *[F.struct(F.lit(p).alias("PLANE"), F.lit(c).alias("CONTACTS_ONLY")) for p, c in setting_rows]
     )
-    grid = per_key.select(*group_cols).distinct().select(*group_cols, F.inline(settings_array))
+    grid = rows.select(*group_cols).distinct().select(*group_cols, F.inline(settings_array))
     out = grid.join(plane_counts, [*group_cols, "PLANE", "CONTACTS_ONLY"], "left")
     return out.select(
         *group_cols, "PLANE", "CONTACTS_ONLY", F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("RESULT_ROWS")

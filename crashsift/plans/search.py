@@ -44,6 +44,8 @@ class SearchParams:
     and delta-V bounds are inclusive and optional; zero is a real bound.
     ``plane`` is matched upper-cased but shown as typed; without it the
     contact flag is ignored. ``years`` is a set; ``None`` means all releases.
+    With ``vpic``, make and model are codes of the VPIC coding system, which newer releases have
+    beside the older codes.
     """
 
     make: int | tuple[int, ...] | None
@@ -55,6 +57,7 @@ class SearchParams:
     dv_max: float | None = None
     contacts_only: bool = False
     years: tuple[int, ...] | None = None
+    vpic: bool = False
     viewer_prefix: str = field(default=CASE_VIEWER_PREFIX)
 
     def validate(self) -> "SearchParams":
@@ -86,12 +89,13 @@ def search_vehicles(
     params.validate()
     years = params.year_list
     gv = filter_years(release.raw("gv"), years)
-    gv = filter_make_model(gv, params.make, params.model)
+    coding = ("VPICMAKE", "VPICMODEL") if params.vpic else ("MAKE", "MODEL")
+    gv = filter_make_model(gv, params.make, params.model, coding)
     gv = filter_model_year(gv, params.modelyr_min, params.modelyr_max)
     vehicles = typed_table(gv.select(*VEHICLE_COLUMNS))
     if vehicle_codes is not None:
         # The resolved pairs come from the fixed label catalogue.
-        vehicles = vehicles.join(F.broadcast(vehicle_codes.select("MAKE", "MODEL")), ["MAKE", "MODEL"], "left_semi")
+        vehicles = vehicles.join(vehicle_codes.select("MAKE", "MODEL"), ["MAKE", "MODEL"], "left_semi")
     # Vehicle keys of the make/model/year filter: a pruned gv scan that
     # restricts the child tables before they are aggregated.
     candidates = vehicles.select(*K).distinct()
@@ -175,7 +179,8 @@ def form_search(
     )
     makes = tuple(sorted({r["MAKE"] for r in pairs.select("MAKE").distinct().collect()}))
     if not makes:
-        raise ValueError(f"no make is labelled {make_label!r}")
+        wanted = repr(make_label) if model_label is None else f"{make_label!r} with a model {model_label!r}"
+        raise ValueError(f"no make is labelled {wanted}")
     params = SearchParams(make=makes, plane=plane, **bounds).validate()
     codes = pairs if model_label is not None else None
     return vehicle_search(release, params, vehicle_codes=codes)

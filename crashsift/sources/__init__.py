@@ -1,4 +1,4 @@
-"""Readers and writers: release tables, format catalogues, CSV export, file decoding."""
+"""Readers and writers: release tables, format catalogues and CSV export."""
 
 from crashsift.sources.tables import (
     RAW_SCHEMAS,

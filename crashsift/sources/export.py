@@ -34,11 +34,11 @@ def export_csv(ordered: DataFrame, path: str, position_col: str = "POSITION", ov
     quotes doubled. Integers print without a decimal point and mph values as
     their shortest decimal text. Returns the written file's path.
 
-    The rows are sorted in parallel; writing a single file needs one writer
-    task, which streams the sorted partitions in order.
+    A single file needs one writer task; it sorts the rows itself, spilling to disk, so that
+    their order rests on no other step.
     """
     cols = [F.col(src).cast("string").alias(header) for src, header in DISPLAY_COLUMNS]
-    out = ordered.orderBy(position_col).select(*cols).coalesce(1)
+    out = ordered.repartition(1).sortWithinPartitions(position_col).select(*cols)
     out.write.mode("overwrite" if overwrite else "errorifexists").options(**_CSV_OPTIONS).csv(path)
     spark = ordered.sparkSession
     written = spark.read.format("binaryFile").load(os.path.join(path, "part-*.csv")).select("path").collect()

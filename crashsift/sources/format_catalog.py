@@ -33,13 +33,21 @@ _FILE_NAME = r"^release_([0-9]{4})/FORMAT([0-9]{2})\.sas$"
 _RELEASE_YEAR = r"release_([0-9]{4})"
 _BLOCK_START = r"(?md)^VALUE "  # a line starts after \n only
 _ENTRY = r"(?s)^([0-9]+)='(.+)'"
+_ESCAPES = (("\x01", "\x01a"), ("\ufffd", "\x01b"))
 _EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
 def format_text_content(col: Column | str = "CONTENT") -> Column:
     """File bytes as text: UTF-8 with invalid byte sequences dropped."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(F.make_valid_utf8(c.cast("string")), "�", "")
+    # Invalid bytes become U+FFFD. One that the file itself holds is written as two others meanwhile.
+    text = c.cast("string")
+    for plain, escaped in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for plain, escaped in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
 
 
 def _strip(c: Column) -> Column:
@@ -101,10 +109,8 @@ def latest_format_file(format_text: DataFrame, years=CATALOG_YEARS) -> DataFrame
     chosen = format_text.where(ok).select("FILE_NAME", year.try_cast("int").alias("YEAR"))
     best = chosen.agg(F.max_by("FILE_NAME", "YEAR").alias("FILE_NAME"), F.max("YEAR").alias("YEAR"))
     missing = F.raise_error(F.lit("no format catalogue file found for the release years"))
-    return best.select(
-        F.when(F.col("YEAR").isNull(), missing).otherwise(F.col("FILE_NAME")).cast("string").alias("FILE_NAME"),
-        F.col("YEAR").cast("int").alias("YEAR"),
-    )
+    # In a filter, so that even a count of the result fails.
+    return best.where(F.when(F.col("YEAR").isNull(), missing.cast("boolean")).otherwise(F.lit(True)))
 
 
 def build_lookups(format_text: DataFrame) -> DataFrame:

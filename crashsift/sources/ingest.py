@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crashsift.constants import RELEASE_YEARS
 from crashsift.operators.filters import filter_years
-from crashsift.sources.tables import RELEASE_TABLES, read_table, typed_table
+from crashsift.sources.tables import RELEASE_TABLES, read_or_none, read_table, typed_table
 
 
 # Columns each written file is sorted by, so that Parquet row-group statistics
@@ -37,9 +37,10 @@ CLUSTER_COLUMNS = {
 def ingest_table(df: DataFrame, path: str, name: str | None = None) -> None:
     """Write one typed table partitioned by YEAR, replacing only the years present in ``df``.
 
-    Rows are sorted within each task by YEAR and the table's cluster columns
-    (no extra shuffle), so each file holds narrow make or key ranges.
+    Rows are brought together by YEAR, a large year in several tasks, so that a year gets few
+    files, and sorted by the table's cluster columns, so that each file holds narrow ranges.
     """
+    df = df.hint("rebalance", F.col("YEAR"))
     cluster = [c for c in CLUSTER_COLUMNS.get(name or "", ()) if c in df.columns]
     if cluster:
         df = df.sortWithinPartitions("YEAR", *cluster)
@@ -51,6 +52,19 @@ def ingest_table(df: DataFrame, path: str, name: str | None = None) -> None:
     )
 
 
+def _clear_emptied_years(loaded: DataFrame, path: str, years: Iterable[int] | None) -> None:
+    """Leave no rows in the stored years that ``loaded`` no longer has (of ``years``, if given)."""
+    spark = loaded.sparkSession
+    stored = read_or_none(spark, path)
+    if stored is None:
+        return
+    gone = filter_years(stored, years) if years is not None else stored
+    gone = gone.select(F.col("YEAR").cast("int").alias("YEAR")).distinct().join(loaded.select("YEAR").distinct(), "YEAR", "left_anti")
+    empty = spark.createDataFrame([], stored.drop("YEAR").schema)
+    for row in gone.where(F.col("YEAR").isNotNull()).collect():  # a few release years
+        empty.write.mode("overwrite").parquet(os.path.join(path, f"YEAR={row['YEAR']}"))
+
+
 def ingest_release(
     spark: SparkSession,
     source_dir: str,
@@ -60,17 +74,22 @@ def ingest_release(
 ) -> DataFrame:
     """Load the yearly tables of ``source_dir`` into typed tables under ``target_dir``.
 
-    Returns one row per table and release year: TABLE_NAME, YEAR, ROWS_LOADED
-    (the input rows of that year, all of which are written) and STATUS
-    ('loaded' or 'missing'). A year without rows is reported as missing, not
-    as an error, and leaves that year's stored partition untouched.
+    With ``years``, only these years are replaced; without, every row is loaded, whatever its
+    year, and the target then holds what ``source_dir`` holds and nothing else. Returns one row
+    per table and release year (the chosen ones, or all known releases): TABLE_NAME, YEAR,
+    ROWS_LOADED (the input rows of that year, all of which are written) and STATUS ('loaded' or
+    'missing'). A year without rows is reported as missing, not as an error, and is empty in the
+    target as well.
     """
     chosen = tuple(sorted(set(years))) if years is not None else RELEASE_YEARS
     reports = []
     for name in tables:
         path = os.path.join(target_dir, name)
-        raw = filter_years(read_table(spark, source_dir, name), chosen)
+        raw = read_table(spark, source_dir, name)
+        if years is not None:
+            raw = filter_years(raw, chosen)
         ingest_table(typed_table(raw, name), path, name)
+        _clear_emptied_years(raw, path, None if years is None else chosen)
         reports.append(
             raw.groupBy(F.col("YEAR").cast("int").alias("YEAR")).agg(F.count(F.lit(1)).alias("ROWS_LOADED"))
             .select(F.lit(name).alias("TABLE_NAME"), "YEAR", "ROWS_LOADED")
@@ -86,36 +105,3 @@ def ingest_release(
     return out.withColumn(
         "STATUS", F.when(F.col("ROWS_LOADED") > 0, F.lit("loaded")).otherwise(F.lit("missing"))
     )
-
-
-def ingest_release_files(
-    spark: SparkSession,
-    files_root: str,
-    target_dir: str,
-    tables: Iterable[str] = RELEASE_TABLES,
-) -> DataFrame:
-    """Decode the statistical-package files under ``files_root/release_YYYY/`` into typed tables.
-
-    Each table's files (``<table>.sas7bdat`` or ``<table>.xpt``) decode in
-    parallel, one file per task, and are written like :func:`ingest_release`
-    (dynamic overwrite of the years present). Returns the decode status per
-    file: FILE_NAME, YEAR, ROWS, ERROR.
-    """
-    from crashsift.sources.sas import decode_files, decode_status, list_files
-
-    statuses = []
-    for name in tables:
-        pattern = os.path.join(files_root, "release_*", f"{name}.{{sas7bdat,xpt}}")
-        try:
-            files = list_files(spark, pattern)
-            files.schema  # resolve the glob now: a table without files is skipped
-        except Exception:
-            continue
-        decoded = decode_files(files, name).drop("FILE_NAME")
-        ingest_table(typed_table(decoded, name), os.path.join(target_dir, name), name)
-        statuses.append(decode_status(files))
-    if not statuses:
-        from crashsift.sources.sas import STATUS_SCHEMA
-
-        return spark.createDataFrame([], STATUS_SCHEMA)
-    return reduce(DataFrame.unionByName, statuses)

@@ -17,6 +17,7 @@ import os
 from dataclasses import dataclass
 from typing import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -105,75 +106,65 @@ TYPED_SCHEMAS: dict[str, StructType] = {
 _PASS_THROUGH = frozenset({"YEAR", "SRC_ROW"})
 
 
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
-def table_path(data_dir: str, name: str, spark: SparkSession | None = None) -> str:
-    """Location of table ``name`` under ``data_dir``: ``name.parquet`` if present, else ``name/``.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a file or folder at ``path``, on any storage. Nothing in it is read."""
+    try:
+        spark.read.option("recursiveFileLookup", "true").text(path)
+    except AnalysisException as error:
+        if _missing(error):
+            return False
+        raise
+    return True
 
-    Local folders are checked on disk; other file systems by asking Spark to
-    list the file (a ``spark`` session is then needed).
-    """
+
+def table_path(data_dir: str, name: str, spark: SparkSession) -> str:
+    """Location of table ``name`` under ``data_dir``: ``name.parquet`` if present, else ``name/``."""
     single = os.path.join(data_dir, f"{name}.parquet")
-    folder = os.path.join(data_dir, name)
-    if _is_local(data_dir):
-        local = single[len("file:"):] if single.startswith("file:") else single
-        return single if os.path.exists(local) else folder
-    if spark is None:
-        return single
-    try:
-        spark.read.format("binaryFile").load(single).select("path").limit(1).collect()
-        return single
-    except Exception:
-        return folder
+    return single if path_exists(spark, single) else os.path.join(data_dir, name)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    if _is_local(path):
-        return os.path.exists(path[len("file:"):] if path.startswith("file:") else path)
+def read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet files at ``path``, or None if there is nothing yet. Any other fault is raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
+        return reader.parquet(path)
+    except AnalysisException as error:
+        # A folder without data files has no schema of its own.
+        if _missing(error) or error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its explicit schema (columns absent from a file are null).
 
-    A local table that does not exist yet reads as an empty table, so a year
-    or table still to arrive is simply empty.
+    A table that has not arrived in ``data_dir`` reads as an empty table; a missing ``data_dir``
+    is an error.
     """
     schema = RAW_SCHEMAS.get(name) or CATALOG_SCHEMAS.get(name)
     path = table_path(data_dir, name, spark)
-    if schema is not None and not _path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+    if schema is None:
+        return spark.read.parquet(path)
     if name in TYPED_SCHEMAS and _stored_as_typed(spark, path, name):
         schema = TYPED_SCHEMAS[name]
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-# Layout decisions per (path, table): a stored table keeps its layout.
-_LAYOUTS: dict[tuple[str, str], bool] = {}
+    table = read_or_none(spark, path, schema)
+    if table is not None:
+        return table
+    if not path_exists(spark, data_dir):
+        raise FileNotFoundError(f"no data folder at {data_dir}")
+    return spark.createDataFrame([], schema)
 
 
 def _stored_as_typed(spark: SparkSession, path: str, name: str) -> bool:
     """True when the files at ``path`` hold the typed layout (read from one file footer)."""
-    key = (path, name)
-    if key not in _LAYOUTS:
-        _LAYOUTS[key] = _footer_is_typed(spark, path, name)
-    return _LAYOUTS[key]
-
-
-def _footer_is_typed(spark: SparkSession, path: str, name: str) -> bool:
-    try:
-        stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    except Exception:
+    table = read_or_none(spark, path)
+    if table is None:
         return False
+    stored = {f.name: f.dataType for f in table.schema.fields}
     for raw, typed in zip(RAW_SCHEMAS[name].fields, TYPED_SCHEMAS[name].fields):
         if raw.name != typed.name:
             if typed.name in stored and raw.name not in stored:

@@ -20,7 +20,6 @@ another year's result.
 from __future__ import annotations
 
 import os
-import time
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from crashsift.constants import RESULT_COLUMNS
 from crashsift.plans.search import SearchParams, project_result, search_vehicles
-from crashsift.sources.tables import Release
+from crashsift.sources.tables import Release, read_or_none
 from crashsift.streaming.sources import read_table_stream
 
 STREAM_TABLES = ("gv", "crash_event", "cdc", "edrcollect", "edrevent")
@@ -80,13 +79,8 @@ class StandingSearch:
 
     def _read(self, folder: str, schema: StructType) -> DataFrame:
         """A state folder's Parquet files (one subfolder each), or an empty table before the first write."""
-        path = os.path.join(self._path(folder), "*")
-        try:
-            df = self.spark.read.schema(schema).parquet(path)
-            df.inputFiles()  # resolves the listing: a missing folder raises here
-            return df
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        stored = read_or_none(self.spark, os.path.join(self._path(folder), "*"), schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
 
     def pending_years(self) -> list[int]:
         """Release years with stored batches not yet applied to the result."""
@@ -102,7 +96,8 @@ class StandingSearch:
         pending = dirty.join(applied, ["TABLE_NAME", "BATCH"], "left_anti").cache()
         years = sorted({r["YEAR"] for r in pending.select("YEAR").distinct().collect() if r["YEAR"] is not None})
         if years:
-            refresh_id = time.time_ns()
+            newest = self._read("manifest", _MANIFEST).agg(F.max("REFRESH")).first()[0]
+            refresh_id = (newest or 0) + 1
             stored = Release(self.spark, self._path("raw"))
             rows = search_vehicles(stored, replace(self.params, years=tuple(years)))
             result = project_result(rows, self.params.plane, self.params.viewer_prefix, keep=("YEAR",))
@@ -119,9 +114,8 @@ class StandingSearch:
         """The current result: each year's rows from its latest published refresh."""
         manifest = self._read("manifest", _MANIFEST)
         current = manifest.groupBy("YEAR").agg(F.max("REFRESH").alias("REFRESH"))
-        try:
-            results = self.spark.read.parquet(self._path("results"))
-        except Exception:
+        results = read_or_none(self.spark, self._path("results"))
+        if results is None:
             return self.spark.createDataFrame([], self._result_schema())
         # One row per release year: the current refresh of each.
         return results.join(F.broadcast(current), ["YEAR", "REFRESH"]).select(*RESULT_COLUMNS)
