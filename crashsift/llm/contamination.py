@@ -44,6 +44,9 @@ class Passages(NamedTuple):
     #: Item of each passage, and hashes of its telling words: common ones prove nothing.
     items: np.ndarray
     words: list[np.ndarray]
+    #: The same words as places in the vocabulary, filled up with its length, and how many there are.
+    terms: np.ndarray
+    lengths: np.ndarray
     #: Ascending hashes of all their words, each one's weight and direction in the latent space.
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -146,7 +149,10 @@ def _prepare(passages: DataFrame, docs: DataFrame) -> Passages:
     rare = min(RARE, np.log(n + 1) / 2)
     telling = [w[weights[np.searchsorted(vocabulary, w)] > rare] for w in words]
     words = [some if len(some) >= 3 else w for some, w in zip(telling, words)]
-    return Passages(items, words, vocabulary, weights, directions.astype(np.float32), vectors.astype(np.float32), rare)
+    lengths = np.array([len(w) for w in words])
+    terms = np.full((len(words), PASSAGE), len(vocabulary), np.int32)
+    terms[np.arange(PASSAGE) < lengths[:, None]] = np.searchsorted(vocabulary, np.concatenate(words))
+    return Passages(items, words, terms, lengths, vocabulary, weights, directions.astype(np.float32), vectors.astype(np.float32), rare)
 
 
 def common_in_order(a: np.ndarray, b: np.ndarray) -> int:
@@ -166,7 +172,8 @@ def _leaks(p: Passages, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple
     if not len(hashes):
         return
     at = np.minimum(np.searchsorted(p.vocabulary, hashes), len(p.vocabulary) - 1)
-    weight = np.where(p.vocabulary[at] == hashes, p.weights[at], 0.0)
+    known = p.vocabulary[at] == hashes
+    weight, here = np.where(known, p.weights[at], 0.0), np.zeros(len(p.vocabulary) + 1, bool)
     half, counts = PASSAGE // 2, np.diff(first)
     # Windows over each text: starts at every half passage, so that any passage lies mostly in one.
     n = np.maximum(1, -(-counts // half) - 1) * (counts > 0)
@@ -181,16 +188,23 @@ def _leaks(p: Passages, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple
         for k in range(PASSAGE):
             place = starts[some] + k
             inside = place < ends[some]
+            inside[inside] = known[place[inside]]
             place = place[inside]
             vectors[inside] += p.directions[at[place]] * weight[place, None].astype(np.float32)
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         near = vectors @ p.vectors.T >= COSINE
-        for row, passage in zip(*np.nonzero(near)):
-            text, words = owner[some[row]], p.words[passage]
-            region = hashes[max(first[text], starts[some[row]] - half) : min(first[text + 1], ends[some[row]] + half)]
-            share = common_in_order(words, region) / len(words)
-            if share >= ORDERED or share >= ORDERED_WITH_ANSWER and np.isin(words[-ANSWER:], region).all():
-                yield int(text), int(passage), share
+        for row in np.flatnonzero(near.any(axis=1)):
+            text, passages = owner[some[row]], np.flatnonzero(near[row])
+            region = slice(max(first[text], starts[some[row]] - half), min(first[text + 1], ends[some[row]] + half))
+            # No more of a passage's words can stand in order than stand there at all.
+            here[at[region][known[region]]] = True
+            present = here[p.terms[passages]].sum(axis=1)
+            here[at[region]] = False
+            for passage in passages[present >= ORDERED_WITH_ANSWER * p.lengths[passages]]:
+                words = p.words[passage]
+                share = common_in_order(words, hashes[region]) / len(words)
+                if share >= ORDERED or share >= ORDERED_WITH_ANSWER and np.isin(words[-ANSWER:], hashes[region]).all():
+                    yield int(text), int(passage), share
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
