@@ -173,7 +173,7 @@ def _leaks(p: Passages, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple
         return
     at = np.minimum(np.searchsorted(p.vocabulary, hashes), len(p.vocabulary) - 1)
     known = p.vocabulary[at] == hashes
-    weight, here = np.where(known, p.weights[at], 0.0), np.zeros(len(p.vocabulary) + 1, bool)
+    weight, here = np.where(known, p.weights[at], 0.0).astype(np.float32), np.zeros(len(p.vocabulary) + 1, bool)
     half, counts = PASSAGE // 2, np.diff(first)
     # Windows over each text: starts at every half passage, so that any passage lies mostly in one.
     n = np.maximum(1, -(-counts // half) - 1) * (counts > 0)
@@ -184,13 +184,18 @@ def _leaks(p: Passages, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple
     rare = np.concatenate(([0], np.cumsum(weight > p.rare)))
     likely = np.flatnonzero(rare[ends] - rare[starts] >= 3)
     for some in np.array_split(likely, len(likely) // 2048 + 1):
-        vectors = np.zeros((len(some), p.directions.shape[1]), np.float32)
-        for k in range(PASSAGE):
-            place = starts[some] + k
-            inside = place < ends[some]
+        # Neighbouring windows share a half: each half is projected once.
+        halves = np.concatenate((starts[some], starts[some] + half))
+        stops = np.minimum(halves + half, np.tile(ends[some], 2))
+        begins, one, which = np.unique(np.where(halves < stops, halves, len(hashes)), return_index=True, return_inverse=True)
+        sums = np.zeros((len(begins), p.directions.shape[1]), np.float32)
+        for k in range(half):
+            place = begins + k
+            inside = place < stops[one]
             inside[inside] = known[place[inside]]
             place = place[inside]
-            vectors[inside] += p.directions[at[place]] * weight[place, None].astype(np.float32)
+            sums[inside] += p.directions[at[place]] * weight[place, None]
+        vectors = sums[which[: len(some)]] + sums[which[len(some) :]]
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         near = vectors @ p.vectors.T >= COSINE
         for row in np.flatnonzero(near.any(axis=1)):
