@@ -1,7 +1,7 @@
 """Encode texts with a SentencePiece BPE vocabulary, and decode them again.
 
-Ordinary texts go through the library, word by word with a cache, as no piece reaches over the
-start of a word. Giant texts are cut into chunks that separate tasks encode. A sequence of pieces
+Ordinary texts go through the library, many in one call. Giant texts are cut into chunks that
+separate tasks encode. A sequence of pieces
 is the encoding exactly if every two neighbours would stay as they are when encoded together; a
 step between such neighbours weighs 0, any other minus infinity. Each chunk gives the max-plus
 matrix from the pieces that can lie across its first border to those across its last. The
@@ -12,10 +12,8 @@ traces its own pieces back between two known ones.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +22,6 @@ from pyspark.sql import functions as F
 #: Characters from which a text is giant, and those in one chunk of it.
 GIANT = 50_000
 CHUNK = 16_384
-_UNIT = re.compile(r" *[^ ]+| +")
 _CACHE = 1 << 18
 
 
@@ -37,22 +34,9 @@ class Vocabulary:
         self.library = p = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.ids = {p.id_to_piece(i): i for i in range(len(p)) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i))}
         self.longest = max(map(len, self.ids))
-        self.apart = not any(re.search("[^▁]▁", x) for x in self.ids)
         self.scores = {x: p.get_score(i) for x, i in self.ids.items()}
-        self.units: dict[str, list[int]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
-    def encode(self, text: str) -> list[int]:
-        """As the library does, which puts a space before every text but the empty one."""
-        if not self.apart or not text:
-            return self.library.encode(text)
-        if len(self.units) > _CACHE:
-            self.units.clear()
-        units = _UNIT.findall(" " + text.replace("▁", " "))
-        for unit in set(units) - self.units.keys():
-            self.units[unit] = self.library.encode(unit[1:]) if len(unit) > 1 else [self.ids["▁"]]
-        return list(chain.from_iterable(map(self.units.__getitem__, units)))
-
     def merged(self, text: str) -> list[str]:
         """Byte-pair merges from characters, best score first, then leftmost."""
         parts = list(text)
@@ -153,7 +137,7 @@ def encode(docs: DataFrame, model: bytes, giant: int = GIANT, size: int = CHUNK)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([v.encode(t) for t in part.column("text").to_pylist()], pa.list_(pa.int32()))], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(v.library.encode(part.column("text").to_pylist(), num_threads=1), pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     # Each chunk sees as much of its neighbours as a piece can reach over.
     margin = 64
@@ -215,7 +199,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = v.library.decode([x or [] for x in part.column("ids").to_pylist()])
+                texts = v.library.decode([x or [] for x in part.column("ids").to_pylist()], num_threads=1)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(spell, "doc_id long, ids array<int>, text string")
