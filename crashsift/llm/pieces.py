@@ -1,17 +1,18 @@
 """Encode texts with a SentencePiece BPE vocabulary, and decode them again.
 
 Ordinary texts go through the library, many in one call. Giant texts are cut into chunks that
-separate tasks encode. A sequence of pieces
-is the encoding exactly if every two neighbours would stay as they are when encoded together; a
-step between such neighbours weighs 0, any other minus infinity. Each chunk gives the max-plus
-matrix from the pieces that can lie across its first border to those across its last. The
-matrices are multiplied in order, which fixes the piece at each border, and every chunk then
-traces its own pieces back between two known ones.
+separate tasks encode. A sequence of pieces is the encoding exactly if every two neighbours would
+stay as they are when encoded together; a step between such neighbours weighs 0, any other minus
+infinity. Each chunk gives the max-plus matrix from the pieces that can lie across its first border
+to those across its last. The matrices are multiplied in order, which fixes the piece at each
+border, and every chunk then finds its own pieces between two known ones. Where no piece of the
+vocabulary reaches over the start of a word, only the words at the borders need tracing.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 GIANT = 50_000
 CHUNK = 16_384
 _CACHE = 1 << 18
+_WORD_START = re.compile("[^▁]▁")
 
 
 class Vocabulary:
@@ -34,9 +36,16 @@ class Vocabulary:
         self.library = p = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.ids = {p.id_to_piece(i): i for i in range(len(p)) if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i) or p.is_unused(i))}
         self.longest = max(map(len, self.ids))
+        #: Whether no piece reaches over the start of a word.
+        self.apart = not any(_WORD_START.search(x) for x in self.ids)
         self.scores = {x: p.get_score(i) for x, i in self.ids.items()}
         self.pairs: dict[tuple[str, str], bool] = {}
 
+    def word_after(self, text: str, place: int, end: int) -> int | None:
+        """The first start of a word after ``place`` and before ``end`` that no piece reaches over."""
+        found = self.apart and _WORD_START.search(text, place, end)
+        return found.end() - 1 if found else None
+
     def merged(self, text: str) -> list[str]:
         """Byte-pair merges from characters, best score first, then leftmost."""
         parts = list(text)
@@ -96,9 +105,20 @@ def _vocabulary(model: bytes) -> Vocabulary:
 def chunk_matrix(v: Vocabulary, text: str, begin: int, end: int, first: bool, last: bool) -> list[tuple[list[int], list[int]]]:
     """The pairs of border pieces with weight 0: those that one encoding can join. Places count in ``text``."""
     out, known = [], None
+    # Any encoding has a piece that ends before a word: it only has to get to one, and out from a later one.
+    reach = end - v.longest - 1
+    head = v.word_after(text, begin + v.longest, reach)
+    tail = head and next((w for at in range(reach - v.longest, head, -v.longest) if (w := v.word_after(text, at, reach))), head)
+    if tail:
+        known = [-1] * tail + [x + tail if x >= 0 else -1 for x in v.trace(text[tail:], None, end - tail)]
     for entry in [None] if first else v.across(text, begin):
         ends = last and [(-1, end)] or v.across(text, end)
-        trace = known = v.trace(text, entry, end, known)
+        if not tail:
+            trace = known = v.trace(text, entry, end, known)
+        elif v.trace(text, entry, head)[head] >= 0:
+            trace = known
+        else:
+            continue
         for a, b in ends:
             if a == -1:
                 joined = trace[end] >= 0
@@ -171,16 +191,20 @@ def encode(docs: DataFrame, model: bytes, giant: int = GIANT, size: int = CHUNK)
                 text, (_, end) = r["text"], border(r)
                 a, b, c, d = (x - r["offset"] if x >= 0 else None for x in r["pieces"])
                 found, stop = [], end if c is None else c
-                trace = v.trace(text, None if a is None else (a, b), max(stop, b or 0))
-                k = stop
+                word = v.word_after(text, b or 0, stop)
+                k = max(stop, b or 0) if word is None else word
+                trace = v.trace(text, None if a is None else (a, b), k)
+                k = stop if word is None else word
                 while k > (b or 0):
                     found.append(text[trace[k] : k])
                     k = trace[k]
-                found.reverse()
+                ids = [i for piece in reversed(found) for i in v.numbers(piece)]
+                if word is not None:
+                    # The library puts back the space that it is not given.
+                    ids += v.library.encode(text[word + 1 : stop].replace("▁", " ")) if stop > word + 1 else v.numbers("▁")
                 # The piece across the last border belongs to this chunk, unless it came in over the first.
                 if c is not None and (c, d) != (a, b):
-                    found.append(text[c:d])
-                ids = [i for piece in found for i in v.numbers(piece)]
+                    ids += v.numbers(text[c:d])
                 yield pa.RecordBatch.from_pylist([{"row": r["row"], "doc_id": r["doc_id"], "at": r["at"], "ids": ids}], pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("ids", pa.list_(pa.int32()))]))
 
     steps = chunks.repartition("row", "at").mapInArrow(matrices, "row long, at int, steps array<int>")
