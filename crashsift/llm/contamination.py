@@ -2,9 +2,12 @@
 
 Benchmark items are cut into passages, weighted by TF-IDF with frequencies from all documents, and
 reduced by a randomised singular value decomposition whose products are summed over the tasks.
-Overlapping windows of every document are projected into the same space; a window close to a
-passage is a candidate. It counts as a leak if the passage's words stand there in the same order
-for the most part, or for a good part with the words of the passage's ending, where the answer is.
+Copies of a passage don't count in the frequencies: one that many documents share would make its
+own words look common. Overlapping windows of every document are projected into the same space; a
+window close to a passage is a candidate, as is a place with half of a passage's short runs of
+words, however common they are. It counts as a leak if the passage's words stand there in the same
+order for the most part, or for a good part with the words of the passage's ending, where the
+answer is.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashsift.llm.text import LOWER, Words, mix, slices
+from crashsift.llm.text import LOWER, Words, mix, sequences, slices
 
 #: Words in a passage, and in a document's window; windows start at every half.
 PASSAGE = 64
@@ -35,6 +39,9 @@ RARE = 2.0
 #: Telling words at a passage's end that hold the answer, and the fewest words of a passage.
 ANSWER = 5
 LEAST = 8
+#: Words in a short run, and how many of a benchmark's runs close together show a copy of a passage.
+RUN = 3
+COPY_RUNS = 3
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[i for i in range(128) if not chr(i).isalnum()]] = True
@@ -55,6 +62,11 @@ class Passages(NamedTuple):
     vectors: np.ndarray
     #: Weight from which a word is telling.
     rare: float
+    #: Ascending hashes of all passages' short runs, with each one's passage and place in it; runs by passage.
+    runs: np.ndarray
+    run_passage: np.ndarray
+    run_place: np.ndarray
+    run_counts: np.ndarray
 
 
 def _hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Words]:
@@ -78,17 +90,39 @@ def _passages(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", "text").mapInArrow(cut, "item_id long, words array<long>").distinct()
 
 
-def _frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
-    """The number of documents, and of those that have each word of the vocabulary."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _shared_runs(hashes: np.ndarray, known: np.ndarray, first: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the texts one of the ascending ``runs`` starts, and its hash."""
+    whole = known[: max(0, len(known) - RUN + 1)].copy()
+    for k in range(1, RUN):
+        whole &= known[k : k + len(whole)]
+        # No run goes on into the next text.
+        ends = first[1:] - k
+        whole[ends[(ends >= 0) & (ends < len(whole))]] = False
+    at = np.flatnonzero(whole)
+    found = sequences(hashes, RUN)[at]
+    here = runs[np.minimum(np.searchsorted(runs, found), len(runs) - 1)] == found if len(runs) else np.zeros(len(at), bool)
+    return at[here], found[here]
+
+
+def _frequencies(docs: DataFrame, vocabulary: np.ndarray, runs: np.ndarray) -> tuple[int, np.ndarray]:
+    """The number of documents, and of those that have each word of the vocabulary outside copies of passages."""
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, runs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = shared.value, np.zeros(len(shared.value) + 1, np.int64)
+        known, runs = shared.value
+        total = np.zeros(len(known) + 1, np.int64)
         for batch, data, offsets in slices(batches):
             hashes, words = _hashes(data, offsets)
             at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             here = known[at] == hashes
-            seen = np.unique(words.owner()[here] * len(known) + at[here])
+            starts, _ = _shared_runs(hashes, here, words.first, runs)
+            # A copy reaches half a passage around any place with enough runs.
+            near = np.concatenate(([0], np.cumsum(np.bincount(starts, minlength=len(hashes)))))
+            owner, place, half = words.owner(), np.flatnonzero(here), PASSAGE // 2
+            begin, end = words.first[owner[place]], words.first[owner[place] + 1]
+            copied = near[np.minimum(place + half, end)] - near[np.maximum(place - half, begin)] >= COPY_RUNS
+            here[place[copied]] = False
+            seen = np.unique(owner[here] * len(known) + at[here])
             total[:-1] += np.bincount(seen % len(known), minlength=len(known))
             total[-1] += batch.num_rows
         found = np.flatnonzero(total)
@@ -140,7 +174,12 @@ def _prepare(passages: DataFrame, docs: DataFrame) -> Passages:
     rows = passages.toArrow()
     items, words = rows["item_id"].to_numpy(), [np.array(x).view(np.uint64) for x in rows["words"].to_pylist()]
     vocabulary = np.unique(np.concatenate(words))
-    n, seen = _frequencies(docs, vocabulary)
+    found = [sequences(w, RUN) for w in words]
+    run_counts = np.array([len(x) for x in found])
+    runs, run_passage = np.concatenate(found), np.repeat(np.arange(len(found)), run_counts)
+    run_place, order = np.concatenate([np.arange(len(x)) for x in found]), np.argsort(runs, kind="stable")
+    runs = runs[order]
+    n, seen = _frequencies(docs, vocabulary, np.unique(runs))
     weights = np.log((n + 1) / (seen + 1)) + 1e-3
     directions = _latent(passages, vocabulary, weights)
     vectors = np.stack([value @ directions[terms] for terms, value in (_weighted(w, vocabulary, weights) for w in words)])
@@ -152,7 +191,7 @@ def _prepare(passages: DataFrame, docs: DataFrame) -> Passages:
     lengths = np.array([len(w) for w in words])
     terms = np.full((len(words), PASSAGE), len(vocabulary), np.int32)
     terms[np.arange(PASSAGE) < lengths[:, None]] = np.searchsorted(vocabulary, np.concatenate(words))
-    return Passages(items, words, terms, lengths, vocabulary, weights, directions.astype(np.float32), vectors.astype(np.float32), rare)
+    return Passages(items, words, terms, lengths, vocabulary, weights, directions.astype(np.float32), vectors.astype(np.float32), rare, runs, run_passage[order], run_place[order], run_counts)
 
 
 def common_in_order(a: np.ndarray, b: np.ndarray) -> int:
@@ -167,12 +206,45 @@ def common_in_order(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def _copies(p: Passages, hashes: np.ndarray, known: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, slice]]:
+    """Text, passage and surroundings of every place with half of a passage's short runs."""
+    at, found = _shared_runs(hashes, known, first, p.runs)
+    low, high = np.searchsorted(p.runs, found), np.searchsorted(p.runs, found, "right")
+    n, half = high - low, PASSAGE // 2
+    entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+    text = np.searchsorted(first, np.repeat(at, n), "right") - 1
+    # Runs of one copy agree on where the passage starts, but for words put in or left out.
+    start = np.repeat(at, n) - p.run_place[entry] + PASSAGE
+    seen = set()
+    for shift in (0, half // 2):
+        cells = np.stack((text, p.run_passage[entry], (start + shift) // half))
+        order = np.lexsort(cells)
+        cells = cells[:, order]
+        heads = np.flatnonzero(np.concatenate(([True], (np.diff(cells) != 0).any(axis=0)))) if len(order) else order
+        counts = np.diff(np.append(heads, len(order)))
+        for t, passage, cell in cells[:, heads[2 * counts >= p.run_counts[cells[1, heads]]]].T.tolist():
+            begin = cell * half - shift - PASSAGE
+            if (t, passage, begin // PASSAGE) not in seen:
+                seen.add((t, passage, begin // PASSAGE))
+                yield t, passage, slice(max(first[t], begin - half), min(first[t + 1], begin + PASSAGE + 2 * half))
+
+
+def _share(p: Passages, passage: int, region: np.ndarray) -> float:
+    """The part of a passage's words that stands in order in a region, or 0 if that proves no leak."""
+    words = p.words[passage]
+    share = common_in_order(words, region) / len(words)
+    return share if share >= ORDERED or share >= ORDERED_WITH_ANSWER and np.isin(words[-ANSWER:], region).all() else 0.0
+
+
 def _leaks(p: Passages, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float]]:
     """Text, passage and share of its words in order, for every leak."""
     if not len(hashes):
         return
     at = np.minimum(np.searchsorted(p.vocabulary, hashes), len(p.vocabulary) - 1)
     known = p.vocabulary[at] == hashes
+    for text, passage, region in _copies(p, hashes, known, first):
+        if share := _share(p, passage, hashes[region]):
+            yield text, passage, share
     weight, here = np.where(known, p.weights[at], 0.0).astype(np.float32), np.zeros(len(p.vocabulary) + 1, bool)
     half, counts = PASSAGE // 2, np.diff(first)
     # Windows over each text: starts at every half passage, so that any passage lies mostly in one.
@@ -206,25 +278,29 @@ def _leaks(p: Passages, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple
             present = here[p.terms[passages]].sum(axis=1)
             here[at[region]] = False
             for passage in passages[present >= ORDERED_WITH_ANSWER * p.lengths[passages]]:
-                words = p.words[passage]
-                share = common_in_order(words, hashes[region]) / len(words)
-                if share >= ORDERED or share >= ORDERED_WITH_ANSWER and np.isin(words[-ANSWER:], hashes[region]).all():
+                if share := _share(p, passage, hashes[region]):
                     yield int(text), int(passage), share
 
 
+def _rounds(docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast[Passages]]:
+    """The benchmark's passages, as many at once as every task can hold."""
+    passages = _passages(benchmark).cache()
+    rounds = -(-passages.count() // ROUND)
+    for k in range(rounds):
+        some = passages.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(rounds)) == k)
+        if not some.isEmpty():
+            yield docs.sparkSession.sparkContext.broadcast(_prepare(some, docs))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id and share: the largest part of one of the item's passages found in order.
 
     One row for each document and each benchmark item it has a passage of. Null, empty and very
     short texts hold no passage. A benchmark without usable items gives no rows.
     """
-    docs, passages = docs.select("doc_id", "text"), _passages(benchmark).cache()
-    rounds, found = -(-passages.count() // ROUND), docs.sparkSession.createDataFrame([], "doc_id long, item_id long, share double")
-    for k in range(rounds):
-        some = passages.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(rounds)) == k)
-        if some.isEmpty():
-            continue
-        shared = docs.sparkSession.sparkContext.broadcast(_prepare(some, docs))
+    docs = docs.select("doc_id", "text")
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, share double")
+    for shared in _rounds(docs, benchmark):
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             p = shared.value
@@ -243,5 +319,16 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark passage, with all their columns. Each row's text decides, whatever its doc_id."""
+    clean = docs
+    for shared in _rounds(docs.select("text"), benchmark):
+
+        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch, data, offsets in slices(batches):
+                hashes, words = _hashes(data, offsets)
+                kept = np.ones(batch.num_rows, bool)
+                kept[[text for text, _, _ in _leaks(shared.value, hashes, words.first)]] = False
+                yield batch.filter(pa.array(kept))
+
+        clean = clean.mapInArrow(keep, docs.schema)
+    return clean

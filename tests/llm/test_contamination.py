@@ -45,3 +45,23 @@ def test_longest_common_subsequence():
             for j, y in enumerate(b):
                 table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
         assert common_in_order(a, b) == table[-1, -1]
+
+
+def test_a_passage_in_many_documents_is_still_found(spark, documents):
+    item, page = words(40), words(120)
+    common = "the of and the and of of the the and and of".split()
+    texts = [" ".join(page + item + page)] * 60
+    texts += [" ".join(words(80) + [f"x{k}_{i}" if i % 7 == k % 7 else w for i, w in enumerate(item)] + words(50)) for k in range(60)]
+    texts += [" ".join([f"y{i}" for i in range(20)] + common)]
+    leaks = len(texts)
+    texts += [" ".join(f"z{k}_{i}" for i in range(60)) for k in range(100)]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(common))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(texts), benchmark).collect()}
+    assert {(i, 1) for i in range(120)} | {(120, 2)} <= found and all(i < leaks for i, _ in found)
+
+
+def test_each_row_is_judged_by_its_own_text(spark, documents):
+    item = " ".join(words(30))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents([(None, item), (None, "clean"), (5, item), (5, "clean too")])
+    assert sorted(r.text for r in without_leaks(docs, benchmark).collect()) == ["clean", "clean too"]
