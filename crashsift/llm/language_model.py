@@ -1,14 +1,16 @@
 """Score texts with a context-mixing language model.
 
-A text is a sequence of bytes, A-Z in lower case, with an end mark, a byte a sequence of bits. For each bit, several
-predictors look up how often a 1 followed the last one to five bytes; contexts are hashed into
-tables of fixed size. A gate, the bit's place in its byte and the number of contexts seen before,
-chooses the weights that mix the predictions on the logistic scale. Weights are learned online on
-texts kept out of the counts, then an adaptive map corrects what the mix gets wrong on average.
-The bits' costs add up to the text's probability.
+A text is a sequence of bytes, A-Z in lower case, with an end mark, a byte a sequence of bits. For
+each bit, several predictors look up how often a 1 followed the last one to five bytes. A gate, the
+bit's place in its byte and the number of contexts seen before, chooses the weights that mix the
+predictions on the logistic scale. Weights are learned online on texts kept out of the counts, then
+an adaptive map corrects what the mix gets wrong on average. The bits' costs add up to the text's
+probability.
 
 Counts come from every training text: equal six-byte sequences are counted inside each task
-first, and whatever follows works on distinct sequences.
+first, and whatever follows works on distinct sequences. Those whose last byte follows the same
+three bytes meet in one group, which so has the exact counts of all longer contexts; shorter ones
+are few. Costs of common sequences are held by every task, those of the others are joined.
 """
 
 from __future__ import annotations
@@ -18,15 +20,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from crashsift.llm.storage import written
 from crashsift.llm.text import LOWER, Words, mix, slices
 
-#: Context lengths in bytes, and the least and largest table size of each as a power of two.
+#: Context lengths in bytes. Every task holds the counts of contexts up to SHORT bytes, of which an alphabet has few.
 ORDERS = (1, 2, 3, 4, 5)
-TABLE_BITS = (16, 22)
+SHORT = 2
+#: About so many distinct sequences in a group.
+GROUP_SEQUENCES = 1 << 17
+#: Sequences whose costs every task holds, at most; those of rarer ones are joined.
+SHARED_SEQUENCES = 1 << 21
 #: Words whose counts every task holds, at most; counts of rarer ones are joined.
 SHARED_WORDS = 1 << 20
 #: Distinct entries counted inside a task before they are passed on.
@@ -35,9 +42,10 @@ TALLY_ENTRIES = 1 << 21
 STEP_SEQUENCES = 512
 LEARNING_RATE = 0.2
 
-_BLOCK = 1 << 14
 _GATES = 8 * (len(ORDERS) + 1)
 _STEPS = 33
+#: What a row of a scanned text is about.
+TEXT, WORD, SEQUENCE = range(3)
 #: The hash that stands for the end of a text among its words.
 END = int(mix(np.array([0xE0D], np.uint64)).view(np.int64)[0])
 
@@ -89,29 +97,36 @@ def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return key, starts
 
 
-def _slots(keys: np.ndarray, bit: int, size: int) -> Iterator[np.ndarray]:
-    """For each context length, the table entry for this bit of each sequence's last byte."""
-    last = keys & np.uint64(255)
-    node = (np.uint64(1) << np.uint64(7 - bit)) | (last >> np.uint64(bit + 1))
-    for k in ORDERS:
-        context = (keys >> np.uint64(8)) & np.uint64((1 << (8 * k)) - 1)
-        yield (mix(context * np.uint64(8 * 256) + np.uint64(k * 256) + node) >> np.uint64(64 - size)).astype(np.int64)
+def _log_odds(keys: np.ndarray, n: np.ndarray, length: int) -> np.ndarray:
+    """For each bit of the sequences' last bytes, the log odds of a 1 after ``length`` bytes; 0 where nothing was seen."""
+    ends = keys & np.uint64((1 << 8 * (length + 1)) - 1)
+    order = np.argsort(ends)
+    ends, n = ends[order], n[order]
+    out = np.zeros((8, len(keys)), np.float32)
+    for bit in range(8 if len(keys) else 0):
+        heads = np.flatnonzero(np.concatenate(([True], np.diff(ends >> np.uint64(bit + 1)) != 0)))
+        ones, seen = (np.add.reduceat(x, heads) for x in (np.where(ends >> np.uint64(bit) & np.uint64(1), n, 0), n))
+        odds = np.log((ones + 0.4) / (seen - ones + 0.4))
+        out[bit, order] = np.repeat(odds, np.diff(np.append(heads, len(ends))))
+    return out
+
+
+def _inputs(keys: np.ndarray, n: np.ndarray, short_keys: np.ndarray, short_n: np.ndarray) -> np.ndarray:
+    """Log odds by context length, bit and sequence of a group; the short sequences count for all groups."""
+    both, counts = np.concatenate((short_keys, keys)), np.concatenate((short_n, np.zeros_like(n)))
+    return np.stack([_log_odds(both, counts, k)[:, len(short_keys) :] if k <= SHORT else _log_odds(keys, n, k) for k in ORDERS])
 
 
 class Mixer(NamedTuple):
-    #: Log odds by context length and table entry; 0 where nothing was seen.
-    tables: np.ndarray
     #: By gate: a weight per context length, and a constant.
     weights: np.ndarray
     #: By gate and step of the mixed log odds: what to add to them.
     refine: np.ndarray
 
 
-def _predict(mixer: Mixer, keys: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _predict(mixer: Mixer, odds: np.ndarray, keys: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Inputs, gate, mixed log odds of a 1 and the true bit, for one bit of each sequence."""
-    inputs = np.ones((len(ORDERS) + 1, len(keys)), np.float32)
-    for row, table, slot in zip(inputs, mixer.tables, _slots(keys, bit, mixer.tables.shape[1].bit_length() - 1)):
-        row[:] = table[slot]
+    inputs = np.concatenate((odds[:, bit], np.ones((1, len(keys)), np.float32)))
     gate = bit * (len(ORDERS) + 1) + (inputs[:-1] != 0).sum(axis=0)
     mixed = (mixer.weights[gate].T * inputs).sum(axis=0)
     return inputs, gate, mixed, ((keys >> np.uint64(bit)) & np.uint64(1)).astype(np.float32)
@@ -121,11 +136,11 @@ def _step(mixed: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(2 * mixed) + _STEPS // 2, 0, _STEPS - 1).astype(np.int64)
 
 
-def bits(mixer: Mixer, keys: np.ndarray) -> np.ndarray:
+def bits(mixer: Mixer, odds: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """What the last byte of each sequence costs, in bits."""
     total = np.zeros(len(keys))
     for bit in range(8):
-        _, gate, mixed, true = _predict(mixer, keys, bit)
+        _, gate, mixed, true = _predict(mixer, odds, keys, bit)
         refined = np.clip(mixed + mixer.refine[gate, _step(mixed)], -16, 16)
         total += np.logaddexp(0, np.where(true > 0, -refined, refined))
     return total / np.log(2)
@@ -147,100 +162,92 @@ def _count_sequences(training: DataFrame) -> DataFrame:
     return written(counted.groupBy("key").agg(F.sum("n").alias("n"), F.sum("kept_out").alias("kept_out")), "sequences")
 
 
-def _tables(sequences: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Log odds of all tables: without the texts kept out, and with them.
+def _short(sequences: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ends of the sequences, as long as the short contexts need, with n and kept_out."""
+    end = F.col("key").bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+    found = sequences.groupBy(end.alias("key")).agg(F.sum("n").alias("n"), F.sum("kept_out").alias("kept_out")).toArrow()
+    return found["key"].to_numpy().view(np.uint64), found["n"].to_numpy(), found["kept_out"].to_numpy()
 
-    Twice as many entries as distinct sequences, up to a fixed size that every task can hold.
-    """
-    size = min(max(2 * sequences.count(), 1).bit_length(), TABLE_BITS[1])
-    size = max(size, TABLE_BITS[0])
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally, names = Tally(4), ["entry", "ones", "all", "out_ones", "out_all"]
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1 << 16):
-                part = batch.slice(at, 1 << 16)
-                keys, n, out = part.column("key").to_numpy().view(np.uint64), part.column("n").to_numpy(), part.column("kept_out").to_numpy()
-                for bit in range(8):
-                    true = (keys >> np.uint64(bit)) & np.uint64(1)
-                    for k, slot in enumerate(_slots(keys, bit, size)):
-                        tally.add(slot + (k << size), n * true, n, out * true, out)
-                yield from tally.batches(names, TALLY_ENTRIES)
-        yield from tally.batches(names)
 
-    def pack(table: pa.Table) -> pa.Table:
-        at = table["entry"].to_numpy() % _BLOCK
-        ones, n, out_ones, out = (table[c].to_numpy() for c in ("ones", "all", "out_ones", "out_all"))
-        packed = []
-        for a, b in ((ones - out_ones, n - out), (ones, n)):
-            odds = np.zeros(_BLOCK, np.float16)
-            odds[at] = np.where(b > 0, np.log((a + 0.4) / (b - a + 0.4)), 0)
-            packed.append(odds.tobytes())
-        return pa.table({"block": pa.array([int(table["entry"][0].as_py()) // _BLOCK], pa.int64()), "fit": pa.array([packed[0]], pa.binary()), "full": pa.array([packed[1]], pa.binary())})
-
-    names = ["ones", "all", "out_ones", "out_all"]
-    summed = sequences.mapInArrow(entries, "entry long, " + ", ".join(f"{x} long" for x in names)).groupBy("entry").agg(*[F.sum(x).alias(x) for x in names])
-    blocks = summed.groupBy(F.floor(F.col("entry") / _BLOCK)).applyInArrow(pack, "block long, fit binary, full binary").collect()
-    tables = np.zeros((2, len(ORDERS) << size), np.float16)
-    for r in blocks:
-        for table, packed in zip(tables, (r.fit, r.full)):
-            table[r.block * _BLOCK : (r.block + 1) * _BLOCK] = np.frombuffer(packed, np.float16)
-    return tuple(t.reshape(len(ORDERS), -1) for t in tables)
-
-
-def train(training: DataFrame) -> Mixer:
-    """Learn from doc_id and text. Without texts, every bit is a coin toss."""
-    sequences = _count_sequences(training)
-    fit, full = _tables(sequences)
-    start = Mixer(fit, np.full((_GATES, len(ORDERS) + 1), 0.3, np.float32), np.zeros((_GATES, _STEPS), np.float32))
+def _grouped(sequences: DataFrame, total: int) -> GroupedData:
+    """Sequences by the three bytes before their last one, in as many groups as ``total`` needs."""
+    before = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+    return sequences.groupBy(F.pmod(F.xxhash64(before), F.lit(-(-total // GROUP_SEQUENCES) or 1)))
+
+
+def train(sequences: DataFrame, short: tuple[np.ndarray, np.ndarray, np.ndarray], total: int) -> Mixer:
+    """Learn from counted sequences. Without any, every bit is a coin toss."""
+    start = Mixer(np.full((_GATES, len(ORDERS) + 1), 0.3, np.float32), np.zeros((_GATES, _STEPS), np.float32))
     start.weights[:, -1] = 0
     broadcast = sequences.sparkSession.sparkContext.broadcast
-    shared = broadcast(start)
-
-    def kept_out(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, size):
-                part = batch.slice(at, size)
-                yield part.column("key").to_numpy().view(np.uint64), part.column("kept_out").to_numpy().astype(np.float64)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Online updates over this task's sequences, in small steps."""
-        mixer, seen = shared.value._replace(weights=shared.value.weights.copy()), np.zeros(_GATES)
-        for keys, times in kept_out(batches, STEP_SEQUENCES):
+    shared = broadcast((short[0], short[1] - short[2]))
+
+    def kept_out(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log odds from the other texts, key and times of the sequences kept out, in mixed order."""
+        keys, n, out = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), table["kept_out"].to_numpy()
+        some = np.flatnonzero(out)
+        some = some[np.argsort(mix(keys[some]))]
+        return _inputs(keys, n - out, *shared.value)[:, :, some], keys[some], out[some].astype(np.float64)
+
+    def learn(table: pa.Table) -> pa.Table:
+        """Online updates over this group's sequences, in small steps."""
+        mixer, seen = start._replace(weights=start.weights.copy()), np.zeros(_GATES)
+        all_odds, all_keys, all_times = kept_out(table)
+        for at in range(0, len(all_keys), STEP_SEQUENCES):
+            part = slice(at, at + STEP_SEQUENCES)
+            odds, keys, times = all_odds[:, :, part], all_keys[part], all_times[part]
             for bit in range(8):
-                inputs, gate, mixed, true = _predict(mixer, keys, bit)
+                inputs, gate, mixed, true = _predict(mixer, odds, keys, bit)
                 error = times * (true - 1 / (1 + np.exp(-mixed)))
                 amount = np.bincount(gate, times, _GATES)
                 seen += amount
                 for k, row in enumerate(inputs):
                     mixer.weights[:, k] += LEARNING_RATE * np.bincount(gate, error * row, _GATES) / np.maximum(amount, 1)
         rows = np.repeat(seen, len(ORDERS) + 1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(rows.size)), pa.array(mixer.weights.reshape(-1) * rows), pa.array(rows)], ["at", "total", "amount"])
+        return pa.table({"at": np.arange(rows.size), "total": mixer.weights.reshape(-1) * rows, "amount": rows})
 
-    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def correct(table: pa.Table) -> pa.Table:
         """For each gate and step: the ones that came, those expected, and all."""
         sums = np.zeros((3, _GATES * _STEPS))
-        for keys, times in kept_out(batches, 1 << 16):
-            for bit in range(8):
-                _, gate, mixed, true = _predict(mixed_weights.value, keys, bit)
-                cell = gate * _STEPS + _step(mixed)
-                for row, values in zip(sums, (times * true, times / (1 + np.exp(-mixed)), times)):
-                    row += np.bincount(cell, values, row.size)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.shape[1])), *map(pa.array, sums)], ["at", "ones", "expected", "amount"])
-
-    # Sequences hold no order, so every task sees a fair mixture; their weights are averaged.
-    out = sequences.where("kept_out > 0").select("key", "kept_out")
-    weights = start.weights.reshape(-1).copy()
-    for r in out.mapInArrow(learn, "at long, total double, amount double").groupBy("at").agg(F.try_divide(F.sum("total"), F.sum("amount")).alias("mean")).where("mean is not null").collect():
+        odds, keys, times = kept_out(table)
+        for bit in range(8):
+            _, gate, mixed, true = _predict(learned, odds, keys, bit)
+            cell = gate * _STEPS + _step(mixed)
+            for row, values in zip(sums, (times * true, times / (1 + np.exp(-mixed)), times)):
+                row += np.bincount(cell, values, row.size)
+        return pa.table({"at": np.arange(sums.shape[1]), "ones": sums[0], "expected": sums[1], "amount": sums[2]})
+
+    # Groups are dealt by a hash, so each sees a fair mixture; their weights are averaged.
+    groups, weights = _grouped(sequences, total), start.weights.reshape(-1).copy()
+    for r in groups.applyInArrow(learn, "at long, total double, amount double").groupBy("at").agg(F.try_divide(F.sum("total"), F.sum("amount")).alias("mean")).where("mean is not null").collect():
         weights[r["at"]] = r["mean"]
-    mixed_weights = broadcast(start._replace(weights=weights.reshape(start.weights.shape)))
-    shared.destroy()
+    learned = start._replace(weights=weights.reshape(start.weights.shape))
     refine = np.zeros(_GATES * _STEPS, np.float32)
-    for r in out.mapInArrow(correct, "at long, ones double, expected double, amount double").groupBy("at").agg(*[F.sum(x).alias(x) for x in ("ones", "expected", "amount")]).collect():
+    for r in groups.applyInArrow(correct, "at long, ones double, expected double, amount double").groupBy("at").agg(*[F.sum(x).alias(x) for x in ("ones", "expected", "amount")]).collect():
         rate = lambda x: np.log((x + 1) / (r["amount"] - x + 1))
         refine[r["at"]] = rate(r["ones"]) - rate(r["expected"])
-    mixed_weights.destroy()
-    return Mixer(full, weights.reshape(start.weights.shape), refine.reshape(_GATES, _STEPS))
+    shared.destroy()
+    return learned._replace(refine=refine.reshape(_GATES, _STEPS))
+
+
+def _costs(sequences: DataFrame, short: Broadcast, mixer: Mixer, total: int) -> DataFrame:
+    """key and cost in bits of the sequences that are ``asked`` for; all of them count."""
+
+    def cost(table: pa.Table) -> pa.Table:
+        keys, asked = table["key"].to_numpy().view(np.uint64), table["asked"].to_numpy()
+        odds = _inputs(keys, table["n"].to_numpy(), *short.value)[:, :, asked]
+        return pa.table({"key": keys[asked].view(np.int64), "cost": bits(mixer, odds, keys[asked])})
+
+    return _grouped(sequences.select("key", "n", "asked"), total).applyInArrow(cost, "key long, cost double")
+
+
+def _common_level(counts: DataFrame, most: int) -> int:
+    """The least level for which at most ``most`` rows have n of 2**level or more."""
+    levels, level, held = {r.level: r["count"] for r in counts.where("n > 0").groupBy(F.floor(F.log2("n")).alias("level")).count().collect()}, 64, 0
+    while level and held + levels.get(level - 1, 0) <= most:
+        level -= 1
+        held += levels.get(level, 0)
+    return level
 
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -273,20 +280,21 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     counts = count_words(training)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    # Words seen at least 2**level times are few enough for every task to hold.
-    levels, level, held = {r.level: r["count"] for r in counts.groupBy(F.floor(F.log2("n")).alias("level")).count().collect()}, 64, 0
-    while level and held + levels.get(level - 1, 0) <= SHARED_WORDS:
-        level -= 1
-        held += levels.get(level, 0)
+    # Words and sequences seen at least 2**level times are few enough for every task to hold.
+    level = _common_level(counts, SHARED_WORDS)
     frequent = counts.where(F.col("n") >= F.lit(2.0**level)).toArrow()
     words, times = frequent["word"].to_numpy(), frequent["n"].to_numpy()
     order = np.argsort(words)
-    shared = spark.sparkContext.broadcast((words[order], times[order], train(training)))
+    sequences = _count_sequences(training)
+    n_sequences, ends = sequences.count(), _short(sequences)
+    mixer, short = train(sequences, ends, n_sequences), spark.sparkContext.broadcast(ends[:2])
+    common = F.col("n") >= F.lit(2.0 ** _common_level(sequences, SHARED_SEQUENCES))
+    costs = _costs(sequences.withColumn("asked", common), short, mixer, n_sequences).toArrow().sort_by("key")
+    shared = spark.sparkContext.broadcast((words[order], times[order], costs["key"].to_numpy(), costs["cost"].to_numpy()))
     below = np.log10(total.tokens + 0.5 * (total.distinct + 1))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, times, mixer = shared.value
-        mixer = mixer._replace(tables=mixer.tables.astype(np.float32))
+        words, times, common, costs = shared.value
         for batch, data, offsets in slices(batches):
             n, (found, owner) = batch.num_rows, _word_hashes(data, offsets)
             found, owner = np.concatenate((found, np.full(n, END))), np.concatenate((owner, np.arange(n)))
@@ -295,42 +303,53 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             known, lookup = np.bincount(owner[here], minlength=n), ~here
             base = np.bincount(owner[here], np.log10(times[at[here]] + 0.5) - below, n) if len(words) else np.zeros(n)
             keys, starts = _sequences(data, offsets)
-            distinct, at = np.unique(keys, return_inverse=True)
-            cost = np.add.reduceat(bits(mixer, distinct)[at], starts)
+            distinct, at = np.unique(keys.view(np.int64), return_inverse=True)
+            place = np.minimum(np.searchsorted(common, distinct), max(0, len(common) - 1))
+            held = common[place] == distinct if len(common) else np.zeros(len(distinct), bool)
+            cost = np.zeros(len(distinct))
+            cost[held] = costs[place[held]]
+            cost = np.add.reduceat(cost[at], starts)
             rows, ids = batch.column("row").to_numpy(), batch.column("doc_id")
-            # One row for the text itself, under a key of its own, and one for each word to look up.
-            rest = np.flatnonzero(lookup)
-            none = np.zeros(len(rest))
+            # One row for the text itself, under a key of its own, and one for each word and each distinct sequence to look up.
+            rest, other = np.flatnonzero(lookup), np.flatnonzero(~held[at])
+            pairs, repeats = np.unique(np.repeat(np.arange(n), np.diff(offsets) + 1)[other] * len(distinct) + at[other], return_counts=True)
+            source = np.concatenate((np.arange(n), owner[rest], pairs // len(distinct)))
+            none = np.zeros(len(source) - n)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate((rows, rows[owner[rest]]))),
-                    pa.concat_arrays([ids, ids.take(pa.array(owner[rest]))]),
-                    pa.array(np.concatenate((mix(rows.view(np.uint64)).view(np.int64), found[rest]))),
-                    pa.array(np.concatenate((np.zeros(n, bool), np.ones(len(rest), bool)))),
+                    pa.array(rows[source]),
+                    ids.take(pa.array(source)),
+                    pa.array(np.concatenate((mix(rows.view(np.uint64)).view(np.int64), found[rest], distinct[pairs % len(distinct)]))),
+                    pa.array(np.repeat(np.array([TEXT, WORD, SEQUENCE], np.int32), (n, len(rest), len(pairs)))),
+                    pa.array(np.concatenate((np.ones(n + len(rest), np.int64), repeats))),
                     pa.array(np.concatenate((np.bincount(owner, minlength=n), none)).astype(np.int64)),
                     pa.array(np.concatenate((known, none)).astype(np.int64)),
                     pa.array(np.concatenate((base, none))),
                     pa.array(np.concatenate((cost, none))),
                     pa.array(np.concatenate((np.diff(offsets), none)).astype(np.int64)),
                 ],
-                ["row", "doc_id", "word", "lookup", "n_tokens", "n_known", "base", "bits", "n_bytes"],
+                ["row", "doc_id", "key", "kind", "times", "n_tokens", "n_known", "base", "bits", "n_bytes"],
             )
 
-    schema = "row long, doc_id long, word long, lookup boolean, n_tokens long, n_known long, base double, bits double, n_bytes long"
-    scanned = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(scan, schema)
-    rare = counts.where(F.col("n") < F.lit(2.0**level))
-    n = F.when(F.col("lookup"), F.coalesce("n", F.lit(0)))
+    schema = "row long, doc_id long, key long, kind int, times long, n_tokens long, n_known long, base double, bits double, n_bytes long"
+    scanned = written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(scan, schema), "scanned")
+    asked = written(scanned.where(F.col("kind") == SEQUENCE).select("key").distinct(), "rare-sequences")
+    counted = sequences.select("key", "n", F.lit(False).alias("asked")).unionByName(asked.select("key", F.lit(0).cast("long").alias("n"), F.lit(True).alias("asked")))
+    rare_words = counts.where(F.col("n") < F.lit(2.0**level)).select(F.lit(WORD).alias("kind"), F.col("word").alias("key"), F.col("n").cast("double").alias("value"))
+    rare_costs = _costs(counted, short, mixer, n_sequences + asked.count()).select(F.lit(SEQUENCE).alias("kind"), "key", F.col("cost").alias("value"))
+    n = F.when(F.col("kind") == WORD, F.coalesce("value", F.lit(0.0)))
+    total_bits = F.sum(F.col("bits") + F.when(F.col("kind") == SEQUENCE, F.col("times") * F.col("value")).otherwise(0.0))
     return (
-        scanned.join(rare, "word", "left")
+        scanned.join(rare_words.unionByName(rare_costs), ["kind", "key"], "left")
         .groupBy("row", "doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
             (F.sum("n_known") + F.count_if(n > 0)).alias("n_known"),
             F.lit(total.tokens).cast("long").alias("train_tokens"),
             (F.sum("base") + F.coalesce(F.sum(F.log10(n + 0.5) - F.lit(float(below))), F.lit(0.0))).alias("base_score"),
-            (F.sum("bits") * -float(np.log10(2))).alias("score"),
+            (total_bits * -float(np.log10(2))).alias("score"),
             F.sum("n_bytes").alias("n_bytes"),
-            (F.sum("bits") / F.greatest(F.sum("n_bytes"), F.lit(1))).alias("bits_per_byte"),
+            (total_bits / F.greatest(F.sum("n_bytes"), F.lit(1))).alias("bits_per_byte"),
         )
         .drop("row")
     )

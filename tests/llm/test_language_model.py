@@ -45,3 +45,19 @@ def test_no_documents_and_no_training_texts(spark, documents, stored):
     only = [i for i in range(200) if zlib.crc32(str(i).encode()) % 5 == 1][0]
     row = score_texts(spark, stored(documents=documents([(only, "abc")]))).first()
     assert row.base_score == pytest.approx(0) and row.bits_per_byte == pytest.approx(8 * 4 / 3)
+
+
+def test_costs_of_rare_sequences_are_joined(spark, documents, stored, monkeypatch):
+    folder = stored(documents=documents(TEXTS))
+    scores = []
+    for shared in (1 << 21, 300):
+        monkeypatch.setattr(language_model, "SHARED_SEQUENCES", shared)
+        scores.append({r.doc_id: r.score for r in score_texts(spark, folder).collect()})
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
+def test_millions_of_sequences_keep_their_own_counts(spark, documents, stored):
+    """Random texts, each there four times: only long contexts can tell what comes next."""
+    texts = ["".join(R.choices("abcdefghijklmnopqrstuvwxyz0123456789!?;:+-*/", k=50_000)) for _ in range(60)]
+    rows = score_texts(spark, stored(documents=documents(texts * 4))).collect()
+    assert sum(r.bits_per_byte for r in rows) / len(rows) < 1
