@@ -203,7 +203,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_language(docs: DataFrame, model: Model | None = None) -> DataFrame:
     """Keep the documents whose text has some language, with their columns; learns from ``lang`` if given no model.
 
-    Texts without any letter, and null ones, go. A text between two languages stays: it is text.
+    Texts without any letter, and null ones, go, also if no language is known. A missing ``lang``
+    is filled in, unless the text is between two languages: it stays without one.
     """
-    found = identify(docs, model or train(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    found = identify(docs, model or train(docs)).where(F.col("text").rlike(r"\p{L}"))
+    if "lang" in docs.columns:
+        sure = (F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")
+        found = found.withColumn("lang", F.coalesce("lang", F.when(sure, F.col("lang_pred"))))
+    return found.select(*docs.columns)

@@ -44,3 +44,14 @@ def test_filter_keeps_columns_and_all_texts_with_letters(documents):
     docs = documents(["the people", None, "...", "der und das", "the und le"])
     kept = known_language(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3, 4]
+
+
+def test_filter_without_known_languages_drops_only_texts_without_letters(documents):
+    kept = known_language(documents(["the people", None, "...", "été"], lang=None))
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(0, None), (3, None)]
+
+
+def test_filter_fills_in_a_missing_language(spark):
+    docs = spark.createDataFrame([*rows(200), (900, "the people and the water", None), (901, "der und das nicht mit", None), (902, "the people", "xx")], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in known_language(docs).collect()}
+    assert len(kept) == 203 and [kept[i] for i in (900, 901, 902)] == ["en", "de", "xx"]
