@@ -239,6 +239,14 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns: the smallest doc_id."""
-    kept = near_duplicates(docs, percent).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates, with all its columns: the smallest doc_id.
+
+    Only texts decide: rows that share a doc_id, or have none, go only if their text is a
+    near-duplicate of a kept one. A row without doc_id is kept if its whole group has none.
+    """
+    # Written, so that every step below sees the same row numbers.
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -60,3 +60,9 @@ def test_one_document_of_each_group_stays(documents):
 
 def test_no_documents(documents):
     assert near_duplicates(documents([])).count() == 0
+
+
+def test_rows_without_or_with_the_same_doc_id_are_judged_by_their_texts(documents):
+    docs = documents([(None, "a b c d e f"), (None, "other words"), (None, "Other words"), (3, "a b c d e f"), (4, "first text"), (4, "second text"), (4, "first text")])
+    kept = [(r.doc_id, r.text.lower()) for r in without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == [(3, "a b c d e f"), (4, "first text"), (4, "second text"), (None, "other words")]
