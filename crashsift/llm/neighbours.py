@@ -80,8 +80,8 @@ def nearest(embeddings: DataFrame, is_query, k: int = 5) -> DataFrame:
     """The ``k`` nearest other vectors of every query row, by cosine: query_id, rank, vec_id, score.
 
     ``is_query`` is a condition on the table's columns. Rows whose vector is null, empty, zero or
-    holds a null or non-finite number take no part, nor do vectors of another length than the
-    longest. Equal scores go to the smaller ``vec_id``. Fewer than k candidates give fewer rows.
+    holds a null or non-finite number take no part. Vectors are compared with those of their own
+    length. Equal scores go to the smaller ``vec_id``. Fewer than k candidates give fewer rows.
     """
     value = F.col("embedding")
     usable = embeddings.select("vec_id", value.cast("array<double>").alias("embedding"), is_query.alias("asks")).where(
@@ -90,13 +90,12 @@ def nearest(embeddings: DataFrame, is_query, k: int = 5) -> DataFrame:
         & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         & F.exists(value, lambda x: x != 0)
     )
-    size = usable.agg(F.count("*").alias("n"), F.count_if("asks").alias("q"), F.max(F.size("embedding")).alias("width")).first()
-    usable = usable.where(F.size("embedding") == (size.width or 0))
+    size = usable.agg(F.count("*").alias("n"), F.count_if("asks").alias("q")).first()
     columns, rows = -(-size.n // CANDIDATE_BLOCK) or 1, -(-size.q // QUERY_BLOCK) or 1
 
     def spread(df, own, blocks, other, others):
         """Puts each vector in a block of its own side and copies that block to every tile it is in."""
-        return df.select("vec_id", "embedding", F.lit(own == "tile_row").alias("asks"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks).cast("long")).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
+        return df.select("vec_id", "embedding", F.size("embedding").alias("width"), F.lit(own == "tile_row").alias("asks"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks).cast("long")).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
 
     queries = spread(usable.where("asks"), "tile_row", rows, "tile_column", columns)
     candidates = spread(usable, "tile_column", columns, "tile_row", rows)
@@ -112,7 +111,7 @@ def nearest(embeddings: DataFrame, is_query, k: int = 5) -> DataFrame:
         n = len(best)
         return pa.table({"query_id": pa.array([table["query_id"][0].as_py()] * n, pa.int64()), "rank": pa.array(range(1, n + 1), pa.int32()), "vec_id": pa.array([v for _, v in best], pa.int64()), "score": pa.array([-s for s, _ in best], pa.float64())})
 
-    tiles = queries.unionByName(candidates).groupBy("tile_row", "tile_column").applyInArrow(tile, FOUND)
+    tiles = queries.unionByName(candidates).groupBy("width", "tile_row", "tile_column").applyInArrow(tile, FOUND)
     return tiles.groupBy("query_id").applyInArrow(merge, "query_id long, rank int, vec_id long, score double")
 
 

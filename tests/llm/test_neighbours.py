@@ -38,3 +38,9 @@ def test_few_and_no_vectors(spark, stored):
     check(spark, stored, [(0, [1.0, 0.0], 0), (1, [1.0, 1.0], 0), (2, [0.0, 1.0], 0)])
     check(spark, stored, [(0, [1.0, 0.0], 0)])
     check(spark, stored, [])
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(spark, stored):
+    rows = [(0, [1.0, 0.0], 0), (1, [1.0, 1.0], 0), (2, [0.0, 1.0], 0), (3, [1.0, 0.0, 1.0], 0), (50, [1.0, 0.0, 0.0], 0)]
+    found = nearest_vectors(spark, stored(embeddings=spark.createDataFrame(rows, SCHEMA))).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [(0, 1, 1), (0, 2, 2), (50, 1, 3)]
