@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from crashsift.sources.tables import typed_table
+from crashsift.sources.tables import TYPED_SCHEMAS, typed_table
 from crashsift.streaming.sources import read_table_stream
 
 VEHICLE_TABLE_COLUMNS = ("YEAR", "SRC_ROW", "CASEID", "VEHNO", "MAKE", "MODEL", "MODELYR", "VIN")
@@ -49,8 +50,6 @@ def start_vehicle_ingest(
 
 
 def read_vehicle_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested vehicle table (only committed micro-batches are visible)."""
-    from pyspark.sql import functions as F
-
-    df = spark.read.parquet(table_dir)
-    return df.select(F.col("YEAR").cast("int").alias("YEAR"), *VEHICLE_TABLE_COLUMNS[1:])
+    """The ingested vehicle table (only committed micro-batches are visible), empty before the first row."""
+    typed = TYPED_SCHEMAS["gv"]
+    return spark.read.schema(StructType([typed[c] for c in VEHICLE_TABLE_COLUMNS])).parquet(table_dir).select(*VEHICLE_TABLE_COLUMNS)

@@ -24,7 +24,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from crashsift.constants import RESULT_COLUMNS
 from crashsift.plans.search import SearchParams, project_result, search_vehicles
@@ -37,6 +37,13 @@ _DIRTY = StructType(
     [StructField("TABLE_NAME", StringType()), StructField("BATCH", LongType()), StructField("YEAR", IntegerType())]
 )
 _MANIFEST = StructType([StructField("YEAR", IntegerType()), StructField("REFRESH", LongType())])
+_RESULT_TYPES = {
+    "CASEID": LongType(), "VEHNO": LongType(), "MAKE": LongType(), "MODEL": LongType(),
+    "MODELYR": LongType(), "CDC_DV_MPH": DoubleType(), "EDR_DV_MPH": DoubleType(),
+}
+_RESULT = StructType(
+    [StructField(c, _RESULT_TYPES.get(c, StringType())) for c in RESULT_COLUMNS] + list(_MANIFEST.fields)
+)
 
 
 @dataclass
@@ -55,7 +62,7 @@ class StandingSearch:
     def _store(self, table: str):
         def store(batch: DataFrame, batch_id: int) -> None:
             rows = self._path("raw", table, f"BATCH={batch_id}")
-            batch.write.mode("overwrite").partitionBy("YEAR").parquet(rows)
+            batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("YEAR").parquet(rows)
             years = batch.select(
                 F.lit(table).alias("TABLE_NAME"), F.lit(batch_id).cast("bigint").alias("BATCH"), "YEAR"
             ).distinct()
@@ -101,7 +108,10 @@ class StandingSearch:
             stored = Release(self.spark, self._path("raw"))
             rows = search_vehicles(stored, replace(self.params, years=tuple(years)))
             result = project_result(rows, self.params.plane, self.params.viewer_prefix, keep=("YEAR",))
-            result.write.mode("overwrite").partitionBy("YEAR").parquet(self._path("results", f"REFRESH={refresh_id}"))
+            # Static: a refresh that broke off leaves no rows behind in years that are empty now.
+            result.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("YEAR").parquet(
+                self._path("results", f"REFRESH={refresh_id}")
+            )
             manifest = self.spark.createDataFrame([(y, refresh_id) for y in years], _MANIFEST)
             manifest.write.mode("overwrite").parquet(self._path("manifest", str(refresh_id)))
         pending.select("TABLE_NAME", "BATCH", "YEAR").write.mode("append").parquet(
@@ -111,24 +121,20 @@ class StandingSearch:
         return years
 
     def result(self) -> DataFrame:
-        """The current result: each year's rows from its latest published refresh."""
+        """The current result: each year's rows from its latest published refresh.
+
+        Empty before the first refresh. Published results that are no longer there are an error.
+        """
         manifest = self._read("manifest", _MANIFEST)
         current = manifest.groupBy("YEAR").agg(F.max("REFRESH").alias("REFRESH"))
-        results = read_or_none(self.spark, self._path("results"))
-        if results is None:
-            return self.spark.createDataFrame([], self._result_schema())
-        # One row per release year: the current refresh of each.
+        # At most one refresh per release year.
+        refreshes = sorted({r["REFRESH"] for r in current.collect()})
+        if not refreshes:
+            return self.spark.createDataFrame([], _RESULT).select(*RESULT_COLUMNS)
+        folders = [self._path("results", f"REFRESH={r}") for r in refreshes]
+        results = self.spark.read.schema(_RESULT).option("basePath", self._path("results")).parquet(*folders)
         return results.join(F.broadcast(current), ["YEAR", "REFRESH"]).select(*RESULT_COLUMNS)
 
-    def _result_schema(self) -> StructType:
-        from pyspark.sql.types import DoubleType
-
-        types = {
-            "CASEID": LongType(), "VEHNO": LongType(), "MAKE": LongType(), "MODEL": LongType(),
-            "MODELYR": LongType(), "CDC_DV_MPH": DoubleType(), "EDR_DV_MPH": DoubleType(),
-        }
-        return StructType([StructField(c, types.get(c, StringType())) for c in RESULT_COLUMNS])
-
     def run(self) -> DataFrame:
         """Store what has landed, refresh the touched years and return the current result."""
         self.params.validate()

@@ -5,11 +5,13 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from crashsift.plans.search import SearchParams, vehicle_search
 from crashsift.sources.tables import Release, typed_table
 from crashsift.streaming.ingest import read_vehicle_table, start_vehicle_ingest
 from crashsift.streaming.standing import STREAM_TABLES, StandingSearch
+from tests.builders import write_release
 from tests.helpers import as_multiset, data_dir
 
 
@@ -87,3 +89,71 @@ def test_standing_search_with_many_micro_batches(spark, scratch):
     final = StandingSearch(spark, landing, state, params).result().collect()
     expected = vehicle_search(Release(spark, source), params).collect()
     assert as_multiset(final) == as_multiset(expected)
+
+
+def _write_folders(source, target):
+    """The tables of ``source`` as Spark writes them: folders named ``name.parquet``."""
+    for name in STREAM_TABLES:
+        os.makedirs(os.path.join(target, f"{name}.parquet"))
+        pq.write_table(pq.read_table(os.path.join(source, f"{name}.parquet")), os.path.join(target, f"{name}.parquet", "part-0.parquet"))
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    source, folders = data_dir("sf0.001"), os.path.join(scratch, "release")
+    _write_folders(source, folders)
+    params = SearchParams(make=20, plane="F")
+    got = StandingSearch(spark, folders, os.path.join(scratch, "state"), params).run().collect()
+    assert got and as_multiset(got) == as_multiset(vehicle_search(Release(spark, source), params).collect())
+    start_vehicle_ingest(spark, folders, os.path.join(scratch, "table"), os.path.join(scratch, "ck")).awaitTermination()
+    assert read_vehicle_table(spark, os.path.join(scratch, "table")).count() == Release(spark, source).raw("gv").count()
+
+
+def test_ingest_of_an_empty_stream_gives_an_empty_table(spark, scratch):
+    os.makedirs(os.path.join(scratch, "landing", "gv"))
+    table = os.path.join(scratch, "table")
+    start_vehicle_ingest(spark, os.path.join(scratch, "landing"), table, os.path.join(scratch, "ck")).awaitTermination()
+    assert read_vehicle_table(spark, table).collect() == []
+
+
+def _front_hit(year):
+    """A make-20 vehicle with a front damage value in ``year``; without events every search plane passes."""
+    return dict(CASEID=year, VEHNO=1, MAKE=20, YEAR=year), dict(CASEID=year, VEHNO=1, EVENTNO=1, DVTOTAL=30, YEAR=year)
+
+
+def test_refresh_redone_after_a_break_keeps_no_old_rows(spark, scratch, monkeypatch):
+    vehicle, damage = _front_hit(2023)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    write_release(landing, gv=[vehicle], cdc=[damage])
+    standing = StandingSearch(spark, landing, os.path.join(scratch, "state"), SearchParams(make=20, plane="F"))
+    standing.ingest_available()
+
+    real = spark.createDataFrame
+
+    def broken(rows, schema):
+        if rows:  # the manifest of the written results
+            raise RuntimeError("stopped before publishing")
+        return real(rows, schema)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "createDataFrame", broken)
+        with pytest.raises(RuntimeError):
+            standing.refresh()
+    assert os.listdir(os.path.join(scratch, "state", "results"))
+    # An event on another side arrives before the refresh is redone: the vehicle no longer matches.
+    os.makedirs(os.path.join(scratch, "later"))
+    write_release(os.path.join(scratch, "later"), crash_event=[dict(CASEID=2023, VEHNUM=1, EVENTNO=1, GAD1="B", OBJCONT=50)])
+    os.replace(os.path.join(scratch, "later", "crash_event.parquet"), os.path.join(landing, "crash_event-2.parquet"))
+    assert standing.run().collect() == []
+
+
+def test_deleted_results_are_an_error(spark, scratch):
+    vehicle, damage = _front_hit(2023)
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+    write_release(landing, gv=[vehicle], cdc=[damage])
+    standing = StandingSearch(spark, landing, state, SearchParams(make=20, plane="F"))
+    assert standing.run().count() == 1
+    os.rename(os.path.join(state, "results"), os.path.join(scratch, "moved"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        standing.result()
