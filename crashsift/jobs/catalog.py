@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashsift.constants import PLANE_LABELS
-from crashsift.operators import labels
+from crashsift.operators import coding, labels
 from crashsift.sources import format_catalog as fc
 from crashsift.sources.tables import Release
 
@@ -89,3 +89,17 @@ def label_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     rel = Release(spark, data_dir)
     out = labels.label_coverage(rel.typed("gv"), rel.catalog("make_labels"), rel.catalog("model_labels"))
     return out.select(F.col("YEAR").cast("int").alias("YEAR"), "VEHICLE_ROWS", "NO_MAKE", "MAKE_UNLABELLED", "MODEL_UNLABELLED")
+
+
+def release_coding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coded columns that one release uses differently from the one before."""
+    rel = Release(spark, data_dir)
+    return coding.release_coding_changes({name: rel.typed(name) for name in coding.CODED_COLUMNS})
+
+
+def label_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar VPIC model labels for each legacy model label, and what stays unmatched."""
+    rel = Release(spark, data_dir)
+    lookups = fc.build_lookups(rel.catalog("format_text")).where(F.col("FORMAT") == "vpic_model")
+    vpic = lookups.select(F.col("CODE").alias("VPICMODEL"), F.col("LABEL").alias("VPIC_LABEL"))
+    return coding.label_crosswalk(rel.catalog("model_labels"), vpic)

@@ -16,6 +16,7 @@ from crashsift.operators.filters import filter_has_delta_v as has_value_filter
 from crashsift.plans import by_plane
 from crashsift.plans.search import project_result
 from crashsift.session import work_dir
+from crashsift.sources.ingest import ingest_table
 from crashsift.sources.tables import Release
 
 K = list(VEHICLE_KEY)
@@ -99,15 +100,9 @@ def edr_delta_v_front(spark: SparkSession, data_dir: str) -> DataFrame:
     return dv.edr_delta_v(_gv_keys(rel), rel.typed("edrcollect"), rel.typed("edrevent"), chosen)
 
 
-def _front_values(rel: Release) -> DataFrame:
-    return dv.vehicle_delta_v(
-        _gv_keys(rel), rel.typed("cdc"), rel.typed("edrcollect"), rel.typed("edrevent"), FRONT, restrict=False
-    )
-
-
 def _attached(rel: Release) -> DataFrame:
     gv = rel.typed("gv").select("YEAR", "SRC_ROW", "CASEID", "VEHNO", "MAKE", "MODEL", "MODELYR", "VIN")
-    return gv.join(_front_values(rel), K, "left")
+    return dv.attach_vehicle_delta_v(gv, rel.typed("cdc"), rel.typed("edrcollect"), rel.typed("edrevent"), FRONT)
 
 
 _ATTACHED = ("YEAR", "SRC_ROW", "CASEID", "VEHNO", "CDC_DV_MPH", "EDR_DV_MPH", "EDR_NOTE")
@@ -147,7 +142,7 @@ def delta_v_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_delta_v_table(df: DataFrame, path: str) -> None:
     """Write the per-vehicle delta-V table partitioned by YEAR (years in ``df`` are replaced)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YEAR").parquet(path)
+    ingest_table(df, path)
 
 
 def delta_v_all_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

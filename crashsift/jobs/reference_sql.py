@@ -539,7 +539,132 @@ FROM j WHERE NO_OLD OR NO_NEW OR OLD_LABEL <> NEW_LABEL
 """
 
 # Job name -> reference SQL.
+# Event rows with clean planes and the year's vehicle test.
+_IMPACT_EVENTS = f"""
+ie AS (
+  SELECT YEAR, SRC_ROW, CASEID, EVENTNO, VEHNUM AS V1, {_code('OBJCONT')} AS V2, {_code('OBJCLASS')} AS OCL,
+    {_clean('GAD1')} AS P1, {_clean('GAD2')} AS P2
+  FROM crash_event
+), impacts AS (
+  SELECT * FROM ie WHERE V1 IS NOT NULL AND V2 IS NOT NULL AND CASE WHEN YEAR >= 2024 THEN OCL = 1 ELSE V2 BETWEEN 1 AND 30 END
+)"""
+
+_FIRST_GV = f"""
+fgv AS (
+  SELECT YEAR, CASEID, VEHNO, {_code('MAKE')} AS MAKE, {_code('MODEL')} AS MODEL, {_code('MODELYR')} AS MODELYR, {_clean('VIN')} AS VIN
+  FROM gv QUALIFY row_number() OVER (PARTITION BY YEAR, CASEID, VEHNO ORDER BY SRC_ROW) = 1
+)"""
+
+COLLISION_PARTNERS_SQL = f"""
+WITH {_IMPACT_EVENTS}, {_FIRST_GV}, dv AS (
+  SELECT YEAR, CASEID, VEHNO, EVENTNO, {_mph('max(DVTOTAL)')} AS DV
+  FROM cdc WHERE DVTOTAL IS NOT NULL AND NOT isnan(DVTOTAL) AND DVTOTAL <> 999 GROUP BY ALL
+)
+SELECT i.YEAR, i.SRC_ROW, i.CASEID, i.EVENTNO,
+  i.V1 AS STRIKING_VEHNO, i.P1 AS STRIKING_PLANE, a.MAKE AS STRIKING_MAKE, a.MODEL AS STRIKING_MODEL, a.MODELYR AS STRIKING_MODELYR, da.DV AS STRIKING_DV_MPH,
+  i.V2 AS STRUCK_VEHNO, i.P2 AS STRUCK_PLANE, b.MAKE AS STRUCK_MAKE, b.MODEL AS STRUCK_MODEL, b.MODELYR AS STRUCK_MODELYR, db.DV AS STRUCK_DV_MPH
+FROM impacts i
+LEFT JOIN fgv a ON a.YEAR = i.YEAR AND a.CASEID = i.CASEID AND a.VEHNO = i.V1
+LEFT JOIN fgv b ON b.YEAR = i.YEAR AND b.CASEID = i.CASEID AND b.VEHNO = i.V2
+LEFT JOIN dv da ON da.YEAR = i.YEAR AND da.CASEID = i.CASEID AND da.VEHNO = i.V1 AND da.EVENTNO = i.EVENTNO
+LEFT JOIN dv db ON db.YEAR = i.YEAR AND db.CASEID = i.CASEID AND db.VEHNO = i.V2 AND db.EVENTNO = i.EVENTNO
+"""
+
+COMPLETE_VPIC_CODES_SQL = f"""
+WITH g AS (
+  SELECT YEAR, SRC_ROW, CASEID, VEHNO, {_code('MAKE')} AS MAKE, {_code('MODEL')} AS MODEL, {_code('VPICMAKE')} AS VMA, {_code('VPICMODEL')} AS VMO FROM gv
+), votes AS (
+  SELECT MAKE, MODEL, VMA, VMO, count(DISTINCT (YEAR, CASEID, VEHNO)) AS N FROM g
+  WHERE MAKE IS NOT NULL AND MODEL IS NOT NULL AND VMA IS NOT NULL AND VMO IS NOT NULL GROUP BY ALL
+), best AS (SELECT * FROM votes QUALIFY row_number() OVER (PARTITION BY MAKE, MODEL ORDER BY N DESC, VMA, VMO) = 1)
+SELECT g.YEAR, g.SRC_ROW,
+  CASE WHEN g.VMA IS NOT NULL OR g.VMO IS NOT NULL THEN g.VMA ELSE b.VMA END AS VPICMAKE,
+  CASE WHEN g.VMA IS NOT NULL OR g.VMO IS NOT NULL THEN g.VMO ELSE b.VMO END AS VPICMODEL,
+  CASE WHEN g.VMA IS NOT NULL OR g.VMO IS NOT NULL THEN 'recorded' WHEN b.MAKE IS NOT NULL THEN 'inferred' ELSE 'none' END AS VPIC_SOURCE
+FROM g LEFT JOIN best b ON b.MAKE = g.MAKE AND b.MODEL = g.MODEL
+"""
+
+CASE_DOSSIERS_SQL = f"""
+WITH {_edr(False)}, {_FIRST_GV}, cases AS (
+  SELECT YEAR, CASEID, {_clean('CASENUMBER')} AS CASENUMBER, {_code('CRASHYEAR')} AS CRASHYEAR
+  FROM crash QUALIFY row_number() OVER (PARTITION BY YEAR, CASEID ORDER BY SRC_ROW) = 1
+)
+SELECT c.YEAR, c.CASEID, c.CASENUMBER, c.CRASHYEAR,
+  ARRAY(SELECT (f.VEHNO, f.MAKE, f.MODEL, f.MODELYR, f.VIN, e.CDC_DV_MPH, e.EDR_DV_MPH, e.EDR_NOTE)
+    FROM fgv f JOIN edr e ON e.YEAR = f.YEAR AND e.CASEID = f.CASEID AND e.VEHNO = f.VEHNO
+    WHERE f.YEAR = c.YEAR AND f.CASEID = c.CASEID ORDER BY f.VEHNO) AS VEHICLES,
+  ARRAY(SELECT (EVENTNO, VEHNUM, {_clean('GAD1')}, {_code('OBJCONT')}, {_code('OBJCLASS')}, {_clean('GAD2')})
+    FROM crash_event x WHERE x.YEAR = c.YEAR AND x.CASEID = c.CASEID ORDER BY SRC_ROW) AS EVENTS,
+  ARRAY(SELECT (VEHNO, EVENTNO, {_clean('CDCPLANE')}, CASE WHEN NOT isnan(DVTOTAL) AND DVTOTAL <> 999 THEN {_mph('DVTOTAL')} END)
+    FROM cdc x WHERE x.YEAR = c.YEAR AND x.CASEID = c.CASEID ORDER BY SRC_ROW) AS DAMAGE,
+  ARRAY(SELECT (VEHNO, EDRSUMMNO, EDREVENTNO, {_code('CDCEVENT')}, {_mph(_RESULTANT)})
+    FROM edrevent x WHERE x.YEAR = c.YEAR AND x.CASEID = c.CASEID ORDER BY SRC_ROW) AS RECORDED
+FROM cases c
+"""
+
+DAMAGE_CONFLICTS_SQL = f"""
+WITH {_IMPACT_EVENTS}, ep AS (
+  SELECT YEAR, CASEID, EVENTNO, V AS VEHNO, list_sort(list(DISTINCT P)) AS E FROM (
+    SELECT YEAR, CASEID, EVENTNO, V1 AS V, P1 AS P FROM ie UNION ALL SELECT YEAR, CASEID, EVENTNO, V2, P2 FROM ie
+  ) WHERE V IS NOT NULL AND P IN ('F', 'B', 'L', 'R', 'T', 'U') GROUP BY ALL
+), dp AS (
+  SELECT YEAR, CASEID, EVENTNO, VEHNO, list_sort(list(DISTINCT {_clean('CDCPLANE')})) AS D
+  FROM cdc WHERE {_clean('CDCPLANE')} IN ('F', 'B', 'L', 'R', 'T', 'U') GROUP BY ALL
+), x AS (SELECT * FROM ep JOIN dp USING (YEAR, CASEID, EVENTNO, VEHNO) WHERE NOT list_has_any(E, D))
+SELECT YEAR, CASEID, EVENTNO, VEHNO, E AS EVENT_PLANES, D AS DAMAGE_PLANES,
+  EXISTS (SELECT 1 FROM x o WHERE o.YEAR = x.YEAR AND o.CASEID = x.CASEID AND o.EVENTNO = x.EVENTNO AND o.VEHNO <> x.VEHNO
+    AND list_has_all(o.E, x.D) AND list_has_all(x.E, o.D)) AS SWAPPED
+FROM x
+"""
+
+
+def _coded(table: str, column: str, value: str) -> str:
+    return f"SELECT '{table}' AS T, '{column}' AS C, YEAR, CAST({value} AS VARCHAR) AS V FROM {table}"
+
+
+_CODED = "\nUNION ALL\n".join(
+    [_coded(t, c, _code(c)) for t, c in (
+        ("gv", "MAKE"), ("gv", "MODEL"), ("gv", "VPICMAKE"), ("gv", "VPICMODEL"), ("crash_event", "CLASS1"), ("crash_event", "CLASS2"),
+        ("crash_event", "OBJCONT"), ("crash_event", "OBJCLASS"), ("cdc", "DVBASIS"), ("edrcollect", "EDROBTAINED"), ("edrcollect", "EDRMETHOD"), ("edrevent", "CDCEVENT"))]
+    + [_coded(t, c, _clean(c)) for t, c in (("gv", "DAMPLANE"), ("crash_event", "GAD1"), ("crash_event", "GAD2"), ("cdc", "CDCPLANE"))]
+)
+
+RELEASE_CODING_CHANGES_SQL = f"""
+WITH v AS ({_CODED}),
+n AS (SELECT T, C, YEAR, V, count(*) AS N FROM v GROUP BY ALL),
+s AS (SELECT *, N / sum(N) OVER (PARTITION BY T, C, YEAR) AS S FROM n),
+y AS (SELECT *, lag(YEAR) OVER (PARTITION BY T, C ORDER BY YEAR) AS P FROM (SELECT DISTINCT T, C, YEAR FROM v)),
+pairs AS (
+  SELECT y.T, y.C, y.YEAR, y.P, s.V, sum(CASE WHEN s.YEAR = y.YEAR THEN s.S ELSE 0 END) AS A, sum(CASE WHEN s.YEAR = y.P THEN s.S ELSE 0 END) AS B
+  FROM y JOIN s ON s.T = y.T AND s.C = y.C AND s.YEAR IN (y.YEAR, y.P) WHERE y.P IS NOT NULL GROUP BY ALL
+)
+SELECT T AS TABLE_NAME, C AS COLUMN_NAME, YEAR, P AS PREV_YEAR,
+  coalesce(sum(A) FILTER (WHERE V IS NULL), 0) AS MISSING_SHARE, coalesce(sum(B) FILTER (WHERE V IS NULL), 0) AS PREV_MISSING_SHARE,
+  count(*) FILTER (WHERE V IS NOT NULL AND B = 0) AS NEW_CODES, count(*) FILTER (WHERE V IS NOT NULL AND A = 0) AS GONE_CODES,
+  sum(abs(A - B)) / 2 AS SHIFT
+FROM pairs GROUP BY ALL
+"""
+
+LABEL_CROSSWALK_SQL = rf"""
+WITH {_LOOKUPS}, legacy AS (SELECT MAKE, MODEL, LABEL, regexp_replace(lower(LABEL), '[^\p{{L}}\p{{N}}]', '', 'g') AS X FROM model_labels),
+vpic AS (SELECT CODE, LABEL, regexp_replace(lower(LABEL), '[^\p{{L}}\p{{N}}]', '', 'g') AS X FROM lookups WHERE FORMAT = 'vpic_model'),
+lp AS (SELECT MAKE, MODEL, LABEL, CASE WHEN X = '' THEN [] ELSE list_distinct([substr(X, i, 3) FOR i IN range(1, greatest(length(X) - 1, 2))]) END AS A FROM legacy),
+vp AS (SELECT CODE, LABEL AS VL, CASE WHEN X = '' THEN [] ELSE list_distinct([substr(X, i, 3) FOR i IN range(1, greatest(length(X) - 1, 2))]) END AS B FROM vpic),
+m AS (
+  SELECT *, len(list_intersect(A, B)) / len(list_distinct(list_concat(A, B))) AS S FROM lp, vp WHERE list_has_any(A, B)
+), best AS (SELECT * FROM m WHERE S >= 0.5 QUALIFY S = max(S) OVER (PARTITION BY MAKE, MODEL))
+SELECT MAKE, MODEL, LABEL, CODE AS VPICMODEL, VL AS VPIC_LABEL, S AS SCORE FROM best
+UNION ALL SELECT MAKE, MODEL, LABEL, NULL, NULL, NULL FROM lp WHERE NOT EXISTS (SELECT 1 FROM best b WHERE b.MAKE = lp.MAKE AND b.MODEL = lp.MODEL)
+UNION ALL SELECT NULL, NULL, NULL, CODE, VL, NULL FROM vp WHERE CODE NOT IN (SELECT CODE FROM best)
+"""
+
 REFERENCE_SQL = {
+    "collision_partners": COLLISION_PARTNERS_SQL,
+    "complete_vpic_codes": COMPLETE_VPIC_CODES_SQL,
+    "case_dossiers": CASE_DOSSIERS_SQL,
+    "damage_conflicts": DAMAGE_CONFLICTS_SQL,
+    "release_coding_changes": RELEASE_CODING_CHANGES_SQL,
+    "label_crosswalk": LABEL_CROSSWALK_SQL,
     "mask_sentinels": MASK_SENTINELS_SQL,
     "edr_resultant": EDR_RESULTANT_SQL,
     "kmh_to_mph": KMH_TO_MPH_SQL,

@@ -1,6 +1,6 @@
 """Every job by name, for the command line and for tests."""
 
-from crashsift.jobs import analytics, catalog, delta_v, release, search, streaming
+from crashsift.jobs import analytics, cases, catalog, delta_v, release, search, streaming
 
 JOBS = {
     "latest_catalog": catalog.latest_catalog,
@@ -70,6 +70,16 @@ JOBS = {
     "approx_distinct_cases_by_make": analytics.approx_distinct_cases_by_make,
     "edr_to_cdc_calibration": analytics.edr_to_cdc_calibration,
     "collision_groups": analytics.collision_groups,
+    "collision_partners": cases.collision_partners,
+    "complete_vpic_codes": cases.complete_vpic_codes,
+    "case_dossiers": cases.case_dossiers,
+    "comparable_crashes": cases.comparable_crashes,
+    "damage_conflicts": cases.damage_conflicts,
+    "delta_v_intervals": cases.delta_v_intervals,
+    "publish_search_table": search.publish_search_table,
+    "range_count_index": search.range_count_index,
+    "release_coding_changes": catalog.release_coding_changes,
+    "label_crosswalk": catalog.label_crosswalk,
     "incremental_year_ingest": streaming.incremental_year_ingest,
     "standing_search_refresh": streaming.standing_search_refresh,
 }

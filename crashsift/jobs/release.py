@@ -14,7 +14,7 @@ from crashsift.functions.text import clean_text as clean_expr
 from crashsift.operators import contacts, filters, quality
 from crashsift.session import work_dir
 from crashsift.sources.ingest import ingest_release
-from crashsift.sources.tables import RELEASE_TABLES, Release, table_path, typed_table
+from crashsift.sources.tables import RELEASE_TABLES, Release, stored_table, typed_table
 
 K = list(VEHICLE_KEY)
 CODE_COLUMNS = ("MAKE", "MODEL", "MODELYR", "VPICMAKE", "VPICMODEL")
@@ -47,7 +47,8 @@ def union_years(spark: SparkSession, data_dir: str, years=(2019, 2021, 2024)) ->
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and column names (as stored, in stored order) of each yearly table per release year."""
-    stored = {t: spark.read.parquet(table_path(data_dir, t, spark)) for t in RELEASE_TABLES}
+    found = {t: stored_table(spark, data_dir, t) for t in RELEASE_TABLES}
+    stored = {t: table for t, (_, table) in found.items()}
     return quality.table_profile(stored)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashsift.constants import CASE_VIEWER_PREFIX, RESULT_COLUMNS, SEARCH_PLANES
 from crashsift.operators.ordering import display_order, with_position
-from crashsift.plans import by_plane
+from crashsift.plans import by_plane, search_table
 from crashsift.plans.search import SearchParams, form_search, vehicle_search
 from crashsift.session import work_dir
 from crashsift.sources.export import export_csv, read_export
@@ -129,3 +129,13 @@ def search_counts_by_model_plane(spark: SparkSession, data_dir: str) -> DataFram
         rel.typed("edrevent"), ["MAKE", "MODEL"], SEARCH_PLANES, with_any=False, with_contacts=False,
     )
     return counts.select("MAKE", "MODEL", "PLANE", "RESULT_ROWS")
+
+
+def publish_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table from which every search is a plain filter and return it."""
+    return search_table.publish_search_table(Release(spark, data_dir), work_dir(spark, "publish_search_table"))
+
+
+def range_count_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result counts of every make's search up to any model year and delta-V."""
+    return search_table.range_count_index(publish_search_table(spark, data_dir))

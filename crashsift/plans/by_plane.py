@@ -53,15 +53,13 @@ def plane_key_table(event: DataFrame, planes: Sequence[str] = SEARCH_PLANES) ->
     return plane_roles_all(event, planes).groupBy(*K, "PLANE").agg(F.bool_or("CONTACT").alias("CONTACT"))
 
 
-def year_plane_flags(event: DataFrame, planes: Sequence[str] = SEARCH_PLANES) -> DataFrame:
-    """Per (YEAR with events, PLANE): HAS_EVENTS and HAS_CONTACTS.
+def year_contacts(event: DataFrame, planes: Sequence[str] = SEARCH_PLANES) -> DataFrame:
+    """Per YEAR with events: CONTACTS, telling for each plane whether any row was a contact on it.
 
-    One row per release year and plane. A primary-role contact row counts even
-    without a vehicle number.
+    One row per release year. A primary-role contact row counts even without a vehicle number.
     """
-    per_year = event.groupBy("YEAR").agg(*[F.bool_or(is_contact_row(p)).alias(f"C_{p}") for p in planes])
-    stacked = F.inline(F.array(*[F.struct(F.lit(p).alias("PLANE"), F.col(f"C_{p}").alias("HAS_CONTACTS")) for p in planes]))
-    return per_year.select("YEAR", stacked).withColumn("HAS_EVENTS", F.lit(True))
+    flags = [c for p in planes for c in (F.lit(p), F.bool_or(is_contact_row(p)))]
+    return event.groupBy("YEAR").agg(F.create_map(*flags).alias("CONTACTS"))
 
 
 @dataclass(frozen=True)
@@ -179,7 +177,7 @@ def delta_v_by_plane(
     )
 
 
-def _search_pairs(gv_keys: DataFrame, event: DataFrame, planes: Sequence[str]) -> DataFrame:
+def search_pairs(gv_keys: DataFrame, event: DataFrame, planes: Sequence[str]) -> DataFrame:
     """(vehicle key, PLANE) pairs passing each plane's filter, fail-open per year.
 
     Returns key, PLANE, PASS_CONTACT: whether the pair also passes the contact
@@ -188,12 +186,11 @@ def _search_pairs(gv_keys: DataFrame, event: DataFrame, planes: Sequence[str]) -
     release years without any event row; the full key-by-plane grid is never
     materialised.
     """
-    flags = F.broadcast(year_plane_flags(event, planes))  # one row per (year with events, plane)
+    years = F.broadcast(year_contacts(event, planes))  # one row per release year with events
     hits = plane_key_table(event, planes).join(gv_keys, K, "left_semi")
-    contact_ok = ~F.coalesce(F.col("HAS_CONTACTS"), F.lit(False)) | F.coalesce(F.col("CONTACT"), F.lit(False))
-    hit_pairs = hits.join(flags, ["YEAR", "PLANE"], "left").select(*K, "PLANE", contact_ok.alias("PASS_CONTACT"))
-    event_years = F.broadcast(year_plane_flags(event, planes).select("YEAR").distinct())  # release years
-    open_keys = gv_keys.join(event_years, "YEAR", "left_anti")
+    contact_ok = ~F.coalesce(F.element_at("CONTACTS", F.col("PLANE")), F.lit(False)) | F.coalesce(F.col("CONTACT"), F.lit(False))
+    hit_pairs = hits.join(years, "YEAR", "left").select(*K, "PLANE", contact_ok.alias("PASS_CONTACT"))
+    open_keys = gv_keys.join(years, "YEAR", "left").where(F.col("CONTACTS").isNull())
     open_pairs = open_keys.select(
         *K, F.explode(F.array(*[F.lit(p) for p in planes])).alias("PLANE"), F.lit(True).alias("PASS_CONTACT")
     )
@@ -230,7 +227,7 @@ def search_counts(
     # Every vehicle is counted, so the child tables are aggregated whole, once,
     # and both the per-plane and the any-plane values come from the same aggregates.
     aggs = vehicle_aggregates(cdc, edrcollect, edrevent)
-    pairs = _search_pairs(gv_keys, event, planes)
+    pairs = search_pairs(gv_keys, event, planes)
     values = pair_values(pairs, aggs)
     has_value = F.col("CDC_DV_MPH").isNotNull() | F.col("EDR_DV_MPH").isNotNull()
     counted = values.where(has_value).join(per_key, K).groupBy(*group_cols, "PLANE").agg(

@@ -23,7 +23,7 @@ from crashsift.sources.tables import RELEASE_TABLES, read_or_none, read_table, t
 
 # Columns each written file is sorted by, so that Parquet row-group statistics
 # let searches skip row groups: vehicles by make and model, child tables by
-# vehicle key.
+# vehicle key, the published search table by search.
 CLUSTER_COLUMNS = {
     "gv": ("MAKE", "MODEL", "CASEID", "VEHNO"),
     "crash_event": ("CASEID", "VEHNO"),
@@ -31,6 +31,7 @@ CLUSTER_COLUMNS = {
     "edrcollect": ("CASEID", "VEHNO"),
     "edrevent": ("CASEID", "VEHNO"),
     "crash": ("CASEID",),
+    "search": ("DAMAGE_PLANE", "MAKE", "MODEL"),
 }
 
 

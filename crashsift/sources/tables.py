@@ -14,7 +14,7 @@ files and over tables already written by the ingest job.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Iterable
 
 from pyspark.errors import AnalysisException
@@ -121,12 +121,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def table_path(data_dir: str, name: str, spark: SparkSession) -> str:
-    """Location of table ``name`` under ``data_dir``: ``name.parquet`` if present, else ``name/``."""
-    single = os.path.join(data_dir, f"{name}.parquet")
-    return single if path_exists(spark, single) else os.path.join(data_dir, name)
-
-
 def read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet files at ``path``, or None if there is nothing yet. Any other fault is raised."""
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -139,31 +133,37 @@ def read_or_none(spark: SparkSession, path: str, schema: StructType | None = Non
         raise
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, DataFrame] | None:
+    """Where table ``name`` is stored, ``name.parquet`` or ``name/``, and its rows with one file's columns."""
+    for path in (os.path.join(data_dir, f"{name}.parquet"), os.path.join(data_dir, name)):
+        table = read_or_none(spark, path)
+        if table is not None:
+            return path, table
+    return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its explicit schema (columns absent from a file are null).
+    """Read table ``name`` with its explicit schema: columns absent from a file are null.
 
-    A table that has not arrived in ``data_dir`` reads as an empty table; a missing ``data_dir``
-    is an error.
+    A table that has not arrived in ``data_dir`` reads as an
+    empty table; a missing ``data_dir`` is an error.
     """
     schema = RAW_SCHEMAS.get(name) or CATALOG_SCHEMAS.get(name)
-    path = table_path(data_dir, name, spark)
+    stored = stored_table(spark, data_dir, name)
+    if stored is None:
+        if schema is None or not path_exists(spark, data_dir):
+            raise FileNotFoundError(f"no table {name} in {data_dir}" if schema is None else f"no data folder at {data_dir}")
+        return spark.createDataFrame([], schema)
+    path, table = stored
     if schema is None:
-        return spark.read.parquet(path)
-    if name in TYPED_SCHEMAS and _stored_as_typed(spark, path, name):
-        schema = TYPED_SCHEMAS[name]
-    table = read_or_none(spark, path, schema)
-    if table is not None:
         return table
-    if not path_exists(spark, data_dir):
-        raise FileNotFoundError(f"no data folder at {data_dir}")
-    return spark.createDataFrame([], schema)
+    if name in TYPED_SCHEMAS and _is_typed(table, name):
+        schema = TYPED_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(path)
 
 
-def _stored_as_typed(spark: SparkSession, path: str, name: str) -> bool:
-    """True when the files at ``path`` hold the typed layout (read from one file footer)."""
-    table = read_or_none(spark, path)
-    if table is None:
-        return False
+def _is_typed(table: DataFrame, name: str) -> bool:
+    """True when a table, read with the schema of one of its files, has the typed layout."""
     stored = {f.name: f.dataType for f in table.schema.fields}
     for raw, typed in zip(RAW_SCHEMAS[name].fields, TYPED_SCHEMAS[name].fields):
         if raw.name != typed.name:
@@ -198,17 +198,21 @@ def typed_table(df: DataFrame, name: str | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Release:
-    """Lazy handles on the release tables of one data folder.
+    """Lazy handles on the release tables of one data folder, as it is when a table is first used.
 
-    ``raw(name)`` gives the table as stored, so that filters on stored columns
+    A table is looked up once and its files are listed then; take a new ``Release`` to see files
+    that arrived later. ``raw(name)`` gives the table as stored, so that filters on stored columns
     reach the Parquet scan; ``typed(name)`` gives the cleaned view.
     """
 
     spark: SparkSession
     data_dir: str
+    _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
 
     def typed(self, name: str, years: Iterable[int] | None = None) -> DataFrame:
         df = self.raw(name)

@@ -35,6 +35,8 @@ def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, dict):  # a nested record
+        v = tuple(v.values())
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
