@@ -121,3 +121,21 @@ def sequences(hashes: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         total = total * np.uint64(_BASE) + hashes[k : k + n]
     return mix(total)
+
+
+def joined(words: Words, offsets: np.ndarray, dropped: np.ndarray) -> pa.Array:
+    """Each text's words joined by one space, without those that ``dropped`` marks."""
+    data, first = words.data.copy(), words.first
+    keep = np.zeros(len(data) + 1, np.int32)
+    left = np.flatnonzero(~dropped)
+    np.add.at(keep, words.starts[left], 1)
+    np.add.at(keep, words.ends[left], -1)
+    keep = np.cumsum(keep[:-1], dtype=np.int32).astype(bool)
+    # The byte before a word is a separator, unless the word opens its text.
+    opens = np.searchsorted(left, first[:-1])
+    inner = np.ones(len(left), bool)
+    inner[opens[opens < len(left)]] = False
+    gaps = words.starts[left[inner]] - 1
+    data[gaps], keep[gaps] = 0x20, True
+    ends = np.concatenate(([0], np.cumsum(keep, dtype=np.int64)))[offsets]
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(ends), pa.py_buffer(data[keep])).cast(pa.string())
