@@ -1,15 +1,17 @@
 """Remove passages that an earlier document has already: seed and extend.
 
-Every run of ``length`` words holds an anchor: the least hash among nearby five-word seeds. Anchors
-that occur in one document only rule out most of the text. Around shared anchors the match is
-extended word by word in both directions: every window of ``length`` words with only shared
-anchors is looked up, and the smallest document that has the same window decides. Neighbouring
-repeated windows join into maximal repeats.
+Every run of ``length`` words holds an anchor: the least hash among its five-word seeds, so equal
+runs have equal anchors. Anchors of a single document rule out most of the text. The others bring
+the words around them to one place: there each document's match is extended to both sides, word
+by word, as far as any document with a smaller id goes along. Extended matches overlap and join
+into maximal repeats.
+
+An anchor on very many documents is dealt out in blocks. Runs that are the first of their block
+then meet the other blocks' firsts, run by run, so no anchor gathers in one task.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,100 +19,175 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashsift.llm.key_filter import MAP_BITS, KeyMap
-from crashsift.llm.storage import written
-from crashsift.llm.text import Words, mix, sequences, slices
+from crashsift.llm.text import WHITE_SPACE, Words, joined, mix, sequences, slices
 
 #: Words in a seed.
 SEED = 5
+#: Documents of one anchor that are compared in one block.
+BLOCK = 4096
+#: Contexts in one Arrow batch.
+CONTEXTS = 1 << 15
 
-
-def _runs_inside(words: Words, length: int) -> np.ndarray:
-    """Where runs of ``length`` words start that stay within one text."""
-    starts = np.arange(max(0, len(words) - length + 1))
-    return starts[words.first[np.searchsorted(words.first, starts, "right")] >= starts + length] if len(starts) else starts
+_MATCHES = "doc_id long, mark long, start int, end int, run binary"
 
 
-def _anchors(hashes: np.ndarray, length: int) -> np.ndarray:
-    """For each window of ``length`` words, where its least seed starts."""
-    seeds, reach = mix(sequences(hashes, SEED)), length - SEED + 1
-    windows = len(hashes) - length + 1
-    if windows <= 0:
-        return np.zeros(0, np.int64)
-    best, at = seeds[:windows].copy(), np.arange(windows)
-    for k in range(1, reach):
-        other = seeds[k : k + windows]
-        less = other < best
-        best[less], at[less] = other[less], (np.flatnonzero(less) + k)
-    return at
-
+def anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the least seed of each run of ``length`` words starts, and the hashes of these seeds."""
+    seed = min(SEED, length)
+    starts = np.arange(max(0, len(words) - length + 1))
+    if not len(starts):
+        return starts, np.zeros(0, np.int64)
+    seeds = mix(sequences(words.hashes(), seed))
+    best, at = seeds[: len(starts)].copy(), starts.copy()
+    for k in range(1, length - seed + 1):
+        other = seeds[k : k + len(starts)]
+        less = np.flatnonzero(other < best)
+        best[less], at[less] = other[less], less + k
+    # Runs stay within one text.
+    at = np.unique(at[words.first[np.searchsorted(words.first, starts, "right")] >= starts + length])
+    return at, seeds[at].view(np.int64)
+
+
+def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """For each text, its anchors that other documents have too, and in how many blocks each is dealt."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in slices(batches):
+            words = Words(data, offsets)
+            at, seeds = anchors(words, length)
+            owner, seeds = np.unique(np.stack((words.owner()[at], seeds)), axis=1) if len(at) else (at, seeds)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), batch.column("mark").take(pa.array(owner)), pa.array(seeds)], ["doc_id", "mark", "seed"])
 
-def _bit(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(MAP_BITS)).astype(np.int64)
+    found = docs.where("doc_id is not null and text is not null").mapInArrow(find, "doc_id long, mark long, seed long")
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int")
+    shared = found.groupBy("seed").agg(blocks.alias("blocks"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed", "blocks")
+    return found.join(shared, "seed").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("seed", "blocks")).alias("anchors"))
 
 
-def repeated_words(docs: DataFrame, length: int = 13) -> DataFrame:
-    """doc_id and starts: where windows of ``length`` words start that a smaller doc_id has too.
+def _contexts(length: int):
+    """The words around each shared anchor, as far as a run of ``length`` words with it can reach."""
+    reach = length - min(SEED, length)
 
-    Only documents with such windows are listed. Words end at white space and are compared as
-    they are. A null text has no words.
-    """
-    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
+            if batch.column("anchors").null_count == batch.num_rows:
+                continue
             words = Words(data, offsets)
-            hashes, inside = words.hashes(), _runs_inside(words, length)
-            at = np.unique(_anchors(hashes, length)[inside]) if len(inside) else inside
+            at, seeds = anchors(words, length)
+            known, blocks = (x.to_numpy() for x in batch.column("anchors").flatten().flatten())
+            known, first = np.unique(known, return_index=True)
+            place = np.minimum(np.searchsorted(known, seeds), len(known) - 1)
             owner = words.owner()[at]
-            bits = _bit(sequences(hashes, SEED)[at]) if len(at) else at
-            yield pa.RecordBatch.from_arrays([pa.array(bits, pa.int64()), batch.column("doc_id").take(pa.array(owner))], ["seed", "doc_id"])
-
-    # Only whether a seed has two documents matters, so equal ones are added up before moving.
-    shared = docs.mapInArrow(seeds, "seed long, doc_id long").groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    seed_map = docs.sparkSession.sparkContext.broadcast(KeyMap(shared, "seed", hashed=True))
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in slices(batches):
-            words = Words(data, offsets)
-            hashes, inside = words.hashes(), _runs_inside(words, length)
-            if len(inside):
-                inside = inside[seed_map.value.has(_bit(sequences(hashes, SEED)[_anchors(hashes, length)[inside]]))]
-            owner = words.owner()[inside]
-            found = sequences(hashes, length)[inside] if len(inside) else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), batch.column("doc_id").take(pa.array(owner)), pa.array((inside - words.first[owner]).astype(np.int32))], ["window", "doc_id", "start"])
+            # A null list belongs to a text that takes no part.
+            shared = (known[place] == seeds) & batch.column("anchors").is_valid().to_numpy(zero_copy_only=False)[owner]
+            at, seeds, owner, blocks = at[shared], seeds[shared], owner[shared], blocks[first][place[shared]]
+            low = np.maximum(at - reach, words.first[owner])
+            high = np.minimum(at + length, words.first[owner + 1])
+            # One space after every word, so that equal words are equal bytes.
+            ends = np.concatenate(([0], np.cumsum(words.ends - words.starts + 1)))
+            spaced = np.full(ends[-1], 0x20, np.uint8)
+            letters = np.ones(len(spaced), bool)
+            letters[ends[1:] - 1] = False
+            spaced[letters] = data[~WHITE_SPACE[data]]
+            spaced = spaced.tobytes()
+            start = (low - words.first[owner]).astype(np.int32)
+            block = (mix(at.astype(np.uint64) + batch.column("mark").to_numpy().view(np.uint64)[owner]) % blocks.astype(np.uint64)).astype(np.int32)
+            for k in range(0, len(at), CONTEXTS):
+                part = slice(k, k + CONTEXTS)
+                rows = pa.array(owner[part])
+                texts = [spaced[a:b] for a, b in zip(ends[low[part]].tolist(), (ends[high[part]] - 1).tolist())]
+                columns = [pa.array(seeds[part]), pa.array(block[part]), pa.array(blocks[part] > 1), batch.column("doc_id").take(rows), batch.column("mark").take(rows), pa.array(start[part]), pa.array(texts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["seed", "block", "dealt", "doc_id", "mark", "start", "context"])
+
+    return cut_out, "seed long, block int, dealt boolean, doc_id long, mark long, start int, context binary"
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], ["doc_id", "mark", "start", "end", "run"])
+
+
+def _extend(length: int):
+    """Extend matches around each anchor; rows come sorted by anchor, block and doc_id.
+
+    Gives the stretches that a smaller doc_id has too. Where an anchor is dealt out, runs that are
+    the first of their block come along with their words.
+    """
 
-    candidates = docs.mapInArrow(windows, "window long, doc_id long, start int")
-    first = written(candidates.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("window", "low"), "repeats")
-    return candidates.join(first, "window").where("low < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, contexts, runs = None, {}, {}
+        for batch in batches:
+            out = []
+            for seed, block, dealt, doc, mark, start, context in zip(*(c.to_pylist() for c in batch.columns)):
+                if here != (seed, block):
+                    here, contexts, runs = (seed, block), {}, {}
+                words = context.split(b" ")
+                if contexts.setdefault(context, doc) < doc:
+                    out.append((doc, mark, start, start + len(words), None))
+                    continue
+                begin = end = -1
+                for k in range(len(words) - length + 1):
+                    run = b" ".join(words[k : k + length])
+                    if runs.setdefault(run, doc) < doc:
+                        if k > end:
+                            if end >= 0:
+                                out.append((doc, mark, start + begin, start + end, None))
+                            begin = k
+                        end = k + length
+                    elif dealt:
+                        out.append((doc, mark, start + k, start + k + length, run))
+                if end >= 0:
+                    out.append((doc, mark, start + begin, start + end, None))
+            yield _batch(out)
+
+    return extend
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of runs that were first in their blocks, those that a smaller doc_id has; sorted by run and doc_id."""
+    run, first = None, None
+    for batch in batches:
+        out = []
+        for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "mark", "start", "end", "run"))):
+            if row[4] is not None:
+                if row[4] != run:
+                    run, first = row[4], row[0]
+                if first == row[0]:
+                    continue
+            out.append((*row[:4], None))
+        yield _batch(out)
 
 
 def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     """doc_id, n_words, n_removed and the kept words joined by one space, for every document.
 
-    A word goes if any window over it also starts in a document with a smaller doc_id; windows are
-    judged on the texts as they came. A null text has no words. Of repeated rows none is the
-    smaller one, so they keep what they share.
+    A word goes if a run of ``length`` words over it also starts in a document with a smaller
+    doc_id; runs are judged on the texts as they came. Words end at white space and are compared as
+    they are. A null text has no words. Rows with the same doc_id, whether equal or not, are none
+    the smaller one, so they keep what only they share; a null doc_id takes no part.
     """
+    # Both joins below use these rows dealt by the same key, so Spark moves the texts once.
+    docs = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
+    key = ["doc_id", "mark"]
+    contexts = docs.join(_shared_anchors(docs, length), key, "left").mapInArrow(*_contexts(length))
+    near = contexts.repartition("seed", "block").sortWithinPartitions("seed", "block", "doc_id").mapInArrow(_extend(length), _MATCHES)
+    meeting = near.withColumn("place", F.when(F.col("run").isNull(), F.col("mark")).otherwise(F.xxhash64("run")))
+    repeats = meeting.repartition("place").sortWithinPartitions("run", "doc_id").mapInArrow(_meet, _MATCHES)
+    found = repeats.groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
-            words, lists = Words(data, offsets), batch.column("starts")
+            words, lists = Words(data, offsets), batch.column("repeats")
             change = np.zeros(len(words) + 1, np.int64)
-            counts = np.array([0 if x is None else len(x) for x in lists.to_pylist()]) if lists.null_count < len(lists) else np.zeros(len(lists), np.int64)
-            at = lists.flatten().to_numpy() + np.repeat(words.first[:-1], counts)
-            np.add.at(change, at, 1)
-            np.add.at(change, at + length, -1)
-            covered, blob = np.cumsum(change)[:-1] > 0, data.tobytes()
-            kept = []
-            for a, b in zip(words.first[:-1], words.first[1:]):
-                left = a + np.flatnonzero(~covered[a:b])
-                kept.append(b" ".join([blob[s:e] for s, e in zip(words.starts[left].tolist(), words.ends[left].tolist())]).decode())
+            starts, ends = (x.to_numpy() for x in lists.flatten().flatten())
+            base = np.repeat(words.first[:-1], lists.value_lengths().fill_null(0).to_numpy())
+            np.add.at(change, base + starts, 1)
+            np.add.at(change, base + ends, -1)
+            covered = np.cumsum(change)[:-1] > 0
             removed = np.diff(np.concatenate(([0], np.cumsum(covered)))[words.first])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words.counts.astype(np.int64)), pa.array(removed.astype(np.int64)), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words.counts.astype(np.int64)), pa.array(removed.astype(np.int64)), joined(words, offsets, covered)], ["doc_id", "n_words", "n_removed", "kept"])
 
-    found = repeated_words(docs, length)
-    return docs.select("doc_id", "text").join(found, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return docs.join(found, key, "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,5 +30,21 @@ def test_matches_a_search_of_every_window(spark, documents, stored):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == by_hand(texts)
 
 
+def test_an_anchor_on_many_documents_is_dealt_out(spark, documents, stored, monkeypatch):
+    monkeypatch.setattr("crashsift.llm.repeats.BLOCK", 3)
+    r = random.Random(5)
+    passage = [f"p{i}" for i in range(30)]
+    texts = {i: " ".join([f"a{r.randrange(3)}" for _ in range(6)] + passage[r.randrange(9) :] + [f"z{r.randrange(3)}" for _ in range(6)]) for i in range(80)}
+    rows = substring_dedup(spark, stored(documents=documents(list(texts.items())))).collect()
+    assert {x.doc_id: (x.n_words, x.n_removed, x.kept_sha256) for x in rows} == by_hand(texts)
+
+
+def test_rows_of_one_id_keep_what_only_they_share(documents):
+    passage, other = " ".join(f"p{i}" for i in range(20)), " ".join(f"q{i}" for i in range(15))
+    rows = [(4, f"one {passage}"), (4, f"{passage} two {other}"), (4, f"{passage} two {other}"), (7, f"{other} last"), (None, passage), (1, None)]
+    found = sorted((x.doc_id or 0, x.n_words, x.n_removed, x.kept) for x in remove_repeats(documents(rows)).collect())
+    assert found == [(0, 20, 0, passage), (1, 0, 0, ""), (4, 21, 0, f"one {passage}"), (4, 36, 0, f"{passage} two {other}"), (4, 36, 0, f"{passage} two {other}"), (7, 16, 15, "last")]
+
+
 def test_no_documents(documents):
     assert remove_repeats(documents([])).count() == 0
