@@ -6,7 +6,8 @@ the words around them to one place: there each document's match is extended to b
 by word, as far as any document with a smaller id goes along. Extended matches overlap and join
 into maximal repeats.
 
-An anchor on very many documents is dealt out in blocks. Runs that are the first of their block
+Exact copies of a text are settled first, so only its smallest doc_id takes part in this. An anchor on
+very many texts is dealt out in blocks. Runs that are the first of their block
 then meet the other blocks' firsts, run by run, so no anchor gathers in one task.
 """
 
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from crashsift.llm.text import WHITE_SPACE, Words, joined, mix, sequences, slice
 
 #: Words in a seed.
 SEED = 5
-#: Documents of one anchor that are compared in one block.
+#: Texts of one anchor that are compared in one block.
 BLOCK = 4096
 #: Contexts in one Arrow batch.
 CONTEXTS = 1 << 15
@@ -31,58 +33,52 @@ CONTEXTS = 1 << 15
 _MATCHES = "doc_id long, mark long, start int, end int, run binary"
 
 
-def anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the least seed of each run of ``length`` words starts, and the hashes of these seeds."""
-    seed = min(SEED, length)
+def anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of all runs of ``length`` words: their hashes, and each one's first and last run."""
     starts = np.arange(max(0, len(words) - length + 1))
     if not len(starts):
-        return starts, np.zeros(0, np.int64)
-    seeds = mix(sequences(words.hashes(), seed))
+        return np.zeros(0, np.int64), starts, starts
+    seeds = mix(sequences(words.hashes(), min(SEED, length)))
     best, at = seeds[: len(starts)].copy(), starts.copy()
-    for k in range(1, length - seed + 1):
+    for k in range(1, len(seeds) - len(starts) + 1):
         other = seeds[k : k + len(starts)]
         less = np.flatnonzero(other < best)
         best[less], at[less] = other[less], less + k
-    # Runs stay within one text.
-    at = np.unique(at[words.first[np.searchsorted(words.first, starts, "right")] >= starts + length])
-    return at, seeds[at].view(np.int64)
+    # Runs stay within one text. Their anchors never step back, so each has neighbouring runs.
+    starts = starts[words.first[np.searchsorted(words.first, starts, "right")] >= starts + length]
+    at, first, n = np.unique(at[starts], return_index=True, return_counts=True)
+    return seeds[at].view(np.int64), starts[first], starts[first + n - 1]
 
 
 def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """For each text, its anchors that other documents have too, and in how many blocks each is dealt."""
+    """For each doc_id, its anchors that other ones have too, and in how many blocks each is dealt."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
             words = Words(data, offsets)
-            at, seeds = anchors(words, length)
-            owner, seeds = np.unique(np.stack((words.owner()[at], seeds)), axis=1) if len(at) else (at, seeds)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), batch.column("mark").take(pa.array(owner)), pa.array(seeds)], ["doc_id", "mark", "seed"])
+            seeds, first, _ = anchors(words, length)
+            owner, seeds = np.unique(np.stack((words.owner()[first], seeds)), axis=1) if len(first) else (first, seeds)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), pa.array(seeds)], ["doc_id", "seed"])
 
-    found = docs.where("doc_id is not null and text is not null").mapInArrow(find, "doc_id long, mark long, seed long")
+    found = docs.where("not copy").select("doc_id", "text").mapInArrow(find, "doc_id long, seed long")
     blocks = F.ceil(F.count("*") / BLOCK).cast("int")
     shared = found.groupBy("seed").agg(blocks.alias("blocks"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed", "blocks")
-    return found.join(shared, "seed").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("seed", "blocks")).alias("anchors"))
+    return found.join(shared, "seed").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "blocks")).alias("anchors"))
 
 
 def _contexts(length: int):
-    """The words around each shared anchor, as far as a run of ``length`` words with it can reach."""
-    reach = length - min(SEED, length)
+    """The words of all runs around each shared anchor."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in slices(batches):
-            if batch.column("anchors").null_count == batch.num_rows:
-                continue
+        for batch, data, offsets in slices(b.filter(pc.and_(pc.invert(b.column("copy")), b.column("anchors").is_valid())) for b in batches):
             words = Words(data, offsets)
-            at, seeds = anchors(words, length)
+            seeds, low, high = anchors(words, length)
             known, blocks = (x.to_numpy() for x in batch.column("anchors").flatten().flatten())
             known, first = np.unique(known, return_index=True)
             place = np.minimum(np.searchsorted(known, seeds), len(known) - 1)
-            owner = words.owner()[at]
-            # A null list belongs to a text that takes no part.
-            shared = (known[place] == seeds) & batch.column("anchors").is_valid().to_numpy(zero_copy_only=False)[owner]
-            at, seeds, owner, blocks = at[shared], seeds[shared], owner[shared], blocks[first][place[shared]]
-            low = np.maximum(at - reach, words.first[owner])
-            high = np.minimum(at + length, words.first[owner + 1])
+            shared = known[place] == seeds
+            seeds, low, high, blocks = seeds[shared], low[shared], high[shared] + length, blocks[first][place[shared]]
+            owner = words.owner()[low]
             # One space after every word, so that equal words are equal bytes.
             ends = np.concatenate(([0], np.cumsum(words.ends - words.starts + 1)))
             spaced = np.full(ends[-1], 0x20, np.uint8)
@@ -91,8 +87,8 @@ def _contexts(length: int):
             spaced[letters] = data[~WHITE_SPACE[data]]
             spaced = spaced.tobytes()
             start = (low - words.first[owner]).astype(np.int32)
-            block = (mix(at.astype(np.uint64) + batch.column("mark").to_numpy().view(np.uint64)[owner]) % blocks.astype(np.uint64)).astype(np.int32)
-            for k in range(0, len(at), CONTEXTS):
+            block = (mix(low.astype(np.uint64) + batch.column("mark").to_numpy().view(np.uint64)[owner]) % blocks.astype(np.uint64)).astype(np.int32)
+            for k in range(0, len(low), CONTEXTS):
                 part = slice(k, k + CONTEXTS)
                 rows = pa.array(owner[part])
                 texts = [spaced[a:b] for a, b in zip(ends[low[part]].tolist(), (ends[high[part]] - 1).tolist())]
@@ -102,6 +98,13 @@ def _contexts(length: int):
     return cut_out, "seed long, block int, dealt boolean, doc_id long, mark long, start int, context binary"
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """For each doc_id, the marks of its texts that a smaller doc_id has from end to end."""
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "mark", F.sha2("text", 256).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("digest", "low")
+    return texts.join(first, "digest").where("low < doc_id").groupBy("doc_id").agg(F.collect_set("mark").alias("copies"))
+
+
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], ["doc_id", "mark", "start", "end", "run"])
@@ -166,28 +169,34 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     they are. A null text has no words. Rows with the same doc_id, whether equal or not, are none
     the smaller one, so they keep what only they share; a null doc_id takes no part.
     """
-    # Both joins below use these rows dealt by the same key, so Spark moves the texts once.
+    # All joins below need these rows dealt by doc_id, so Spark moves the texts once.
     docs = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
-    key = ["doc_id", "mark"]
-    contexts = docs.join(_shared_anchors(docs, length), key, "left").mapInArrow(*_contexts(length))
+    copy = F.coalesce(F.array_contains("copies", F.col("mark")), F.lit(False))
+    docs = docs.join(_copies(docs), "doc_id", "left").select("doc_id", "mark", "text", copy.alias("copy"))
+    contexts = docs.join(_shared_anchors(docs, length), "doc_id", "left").mapInArrow(*_contexts(length))
     near = contexts.repartition("seed", "block").sortWithinPartitions("seed", "block", "doc_id").mapInArrow(_extend(length), _MATCHES)
-    meeting = near.withColumn("place", F.when(F.col("run").isNull(), F.col("mark")).otherwise(F.xxhash64("run")))
-    repeats = meeting.repartition("place").sortWithinPartitions("run", "doc_id").mapInArrow(_meet, _MATCHES)
-    found = repeats.groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
+    place = F.when(F.col("run").isNull(), F.col("mark")).otherwise(F.xxhash64("run"))
+    repeats = near.withColumn("place", place).repartition("place").sortWithinPartitions("run", "doc_id").mapInArrow(_meet, _MATCHES)
+    found = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "end")).alias("repeats"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
             words, lists = Words(data, offsets), batch.column("repeats")
             change = np.zeros(len(words) + 1, np.int64)
-            starts, ends = (x.to_numpy() for x in lists.flatten().flatten())
-            base = np.repeat(words.first[:-1], lists.value_lengths().fill_null(0).to_numpy())
-            np.add.at(change, base + starts, 1)
-            np.add.at(change, base + ends, -1)
+            marks, starts, ends = (x.to_numpy() for x in lists.flatten().flatten())
+            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+            own = marks == batch.column("mark").to_numpy()[owner]
+            base = words.first[owner[own]]
+            np.add.at(change, base + starts[own], 1)
+            np.add.at(change, base + ends[own], -1)
+            whole = batch.column("copy").to_numpy(zero_copy_only=False) & (words.counts >= length)
+            np.add.at(change, words.first[:-1][whole], 1)
+            np.add.at(change, words.first[1:][whole], -1)
             covered = np.cumsum(change)[:-1] > 0
             removed = np.diff(np.concatenate(([0], np.cumsum(covered)))[words.first])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words.counts.astype(np.int64)), pa.array(removed.astype(np.int64)), joined(words, offsets, covered)], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return docs.join(found, key, "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return docs.join(found, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
