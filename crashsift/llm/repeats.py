@@ -6,8 +6,8 @@ the words around them to one place: there each document's match is extended to b
 by word, as far as any document with a smaller id goes along. Extended matches overlap and join
 into maximal repeats.
 
-Exact copies of a text are settled first, so only its smallest doc_id takes part in this. An anchor on
-very many texts is dealt out in blocks. Runs that are the first of their block
+Exact copies of a text are settled first, so only its smallest doc_id takes part in this. An anchor with
+very many places is dealt out in blocks. Runs that are the first of their block
 then meet the other blocks' firsts, run by run, so no anchor gathers in one task.
 """
 
@@ -25,7 +25,7 @@ from crashsift.llm.text import WHITE_SPACE, Words, joined, mix, sequences, slice
 
 #: Words in a seed.
 SEED = 5
-#: Texts of one anchor that are compared in one block.
+#: Places of one anchor that are compared in one block.
 BLOCK = 4096
 #: Contexts in one Arrow batch.
 CONTEXTS = 1 << 15
@@ -51,19 +51,21 @@ def anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """For each doc_id, its anchors that other ones have too, and in how many blocks each is dealt."""
+    """For each doc_id, its anchors with a second place, and in how many blocks each is dealt.
+
+    That place may be in the same text; such an anchor finds no match, but counting both alike
+    keeps the rows that are moved short.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
             words = Words(data, offsets)
             seeds, first, _ = anchors(words, length)
-            owner, seeds = np.unique(np.stack((words.owner()[first], seeds)), axis=1) if len(first) else (first, seeds)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), pa.array(seeds)], ["doc_id", "seed"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(words.owner()[first])), pa.array(seeds)], ["doc_id", "seed"])
 
     found = docs.where("not copy").select("doc_id", "text").mapInArrow(find, "doc_id long, seed long")
-    blocks = F.ceil(F.count("*") / BLOCK).cast("int")
-    shared = found.groupBy("seed").agg(blocks.alias("blocks"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed", "blocks")
-    return found.join(shared, "seed").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "blocks")).alias("anchors"))
+    shared = found.groupBy("seed").count().where("count > 1").select("seed", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    return found.join(shared, "seed").groupBy("doc_id").agg(F.collect_set(F.struct("seed", "blocks")).alias("anchors"))
 
 
 def _contexts(length: int):
