@@ -27,6 +27,8 @@ BUCKET_BITS = 15
 WEIGHING_ROWS = 4000
 #: A text is ambiguous if its two nearest codewords' losses differ by less than this share.
 AMBIGUOUS = 0.05
+#: Bytes of text whose weights are held at once.
+PIECE = 1 << 17
 UNKNOWN = "und"
 
 _N = 1 << BUCKET_BITS
@@ -107,10 +109,15 @@ def _outputs(weights: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.n
     filled = lengths > 0
     out = np.zeros((len(lengths), weights.shape[1]))
     if filled.any():
-        total = 0
-        for bucket in _buckets(data, offsets):
-            total = total + weights[bucket]
-        out[filled] = np.add.reduceat(total, offsets[:-1][filled], axis=0) / lengths[filled, None]
+        # A long text is added up piece by piece, so memory doesn't grow with texts times languages.
+        buckets, starts = list(_buckets(data, offsets)), offsets[:-1][filled]
+        parts = np.unique(np.concatenate((starts, np.arange(0, len(data), PIECE))))
+        owner = np.flatnonzero(filled)[np.searchsorted(starts, parts, "right") - 1]
+        for at in range(0, len(data), PIECE):
+            here = slice(*np.searchsorted(parts, (at, at + PIECE)))
+            total = sum(weights[bucket[at : at + PIECE]] for bucket in buckets)
+            np.add.at(out, owner[here], np.add.reduceat(total, parts[here] - at, axis=0))
+        out[filled] /= lengths[filled, None]
     return out
 
 
@@ -204,10 +211,13 @@ def known_language(docs: DataFrame, model: Model | None = None) -> DataFrame:
     """Keep the documents whose text has some language, with their columns; learns from ``lang`` if given no model.
 
     Texts without any letter, and null ones, go, also if no language is known. A missing ``lang``
-    is filled in, unless the text is between two languages: it stays without one.
+    is filled in, unless the text is between two languages: it stays without one. Other columns stay
+    as they are, whatever their names.
     """
-    found = identify(docs, model or train(docs)).where(F.col("text").rlike(r"\p{L}"))
-    if "lang" in docs.columns:
+    # Numbered for the while, so that no column meets one of the model's.
+    names = {c: "text" if c == "text" else f"column{i}" for i, c in enumerate(docs.columns)}
+    found = identify(docs.toDF(*names.values()), model or train(docs)).where(F.col("text").rlike(r"\p{L}"))
+    if "lang" in names:
         sure = (F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")
-        found = found.withColumn("lang", F.coalesce("lang", F.when(sure, F.col("lang_pred"))))
-    return found.select(*docs.columns)
+        found = found.withColumn(names["lang"], F.coalesce(names["lang"], F.when(sure, F.col("lang_pred"))))
+    return found.select(*names.values()).toDF(*names)

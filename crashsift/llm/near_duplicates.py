@@ -244,9 +244,12 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     Only texts decide: rows that share a doc_id, or have none, go only if their text is a
     near-duplicate of a kept one. A row without doc_id is kept if its whole group has none.
     """
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
     # Written, so that every step below sees the same row numbers.
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(*docs.columns)

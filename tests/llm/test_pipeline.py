@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -15,3 +17,14 @@ def test_stages_in_turn(spark, documents, stored):
     assert kept == [[0, 1, 4, 5, 6], [0, 4, 5, 6], [0, 5, 6], [0, 5, 6]]
     assert {r.doc_id: r.text for r in docs.collect()}[5] == "a [SECRET] here"
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, folder).collect()) == [0, 5, 6]
+
+
+def test_columns_of_the_caller_stay(spark, documents, stored):
+    own = {"score": F.lit("my score"), "lang_pred": F.lit(5), "ambiguous": F.col("doc_id") * 2, "_row": F.lit("r"), "column0": F.lit(1.5)}
+    texts = [" ".join(f"{k}w{i}" for i in range(20)) for k in "abc"]
+    folder = stored(documents=documents(texts), benchmark=spark.createDataFrame([(1, "not in any of the texts here")], "item_id long, text string"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns(own)
+    wanted = sorted(map(tuple, docs.collect()))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.columns[-5:] == list(own) and sorted(map(tuple, docs.collect())) == wanted, name
