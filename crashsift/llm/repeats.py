@@ -57,15 +57,24 @@ def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
     keeps the rows that are moved short.
     """
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(anchors(Words(data, offsets), length)[0])], ["seed"])
+
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
             words = Words(data, offsets)
             seeds, first, _ = anchors(words, length)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(words.owner()[first])), pa.array(seeds)], ["doc_id", "seed"])
-
-    found = docs.where("not copy").select("doc_id", "text").mapInArrow(find, "doc_id long, seed long")
-    shared = found.groupBy("seed").count().where("count > 1").select("seed", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    return found.join(shared, "seed").groupBy("doc_id").agg(F.collect_set(F.struct("seed", "blocks")).alias("anchors"))
+            owner, seeds = np.unique(np.stack((words.owner()[first], seeds)), axis=1) if len(first) else (first, seeds)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), pa.array(seeds)], ["doc_id", "seed"])
+
+    docs = docs.where("not copy").select("doc_id", "text")
+    shared = docs.mapInArrow(places, "seed long").groupBy("seed").count().where("count > 1")
+    shared = shared.select(F.col("seed").alias("found"), F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    # The second key adds nothing to the first, but has both sides dealt anew for the join: only then
+    # does Spark split a partition in which a frequent anchor makes most of the rows.
+    same = (F.col("seed") == F.col("found")) & (F.col("seed") % 2 == F.col("found") % 2)
+    return docs.mapInArrow(owners, "doc_id long, seed long").join(shared, same).groupBy("doc_id").agg(F.collect_set(F.struct("seed", "blocks")).alias("anchors"))
 
 
 def _contexts(length: int):
