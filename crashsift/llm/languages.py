@@ -23,7 +23,8 @@ from crashsift.llm.text import LOWER, mix, slices
 
 #: n-grams are counted in 2**BUCKET_BITS buckets.
 BUCKET_BITS = 15
-#: About so many labelled texts, drawn at random, weigh the bits. The n-gram counts cover every labelled text.
+#: About so many labelled texts, but at most a fifth of them, weigh the bits. Their n-grams are left
+#: out while they do so; the final counts cover every labelled text.
 WEIGHING_ROWS = 4000
 #: A text is ambiguous if its two nearest codewords' losses differ by less than this share.
 AMBIGUOUS = 0.05
@@ -124,21 +125,30 @@ def _outputs(weights: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.n
 def train(labelled: DataFrame) -> Model:
     """Fit to a table of ``text`` and non-null ``lang``. No rows: no language is known."""
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    counts = _counts(labelled)
-    languages = sorted(counts)
+    total = sum(r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect())
+    # Chosen by their text, so that copies of a weighing text are held back with it.
+    share = min(0.2, WEIGHING_ROWS / max(total, 1))
+    held_back = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
+    counts = _counts(labelled.select("text", F.concat(F.when(held_back, "-").otherwise("+"), "lang").alias("lang")))
+    languages = sorted({k[1:] for k in counts})
     codes = codewords(len(languages))
     if not languages:
         return Model([], codes, np.zeros((_N, codes.shape[1]), np.float32), np.ones(codes.shape[1]), np.ones(codes.shape[1]))
-    shares = np.array([(counts[k] + 0.5) / (counts[k].sum() + 0.5 * _N) for k in languages])
-    weights = np.stack([_log_odds(shares, codes[:, b]) for b in range(codes.shape[1])], axis=1).astype(np.float32)
-    # How well each bit is told, on a bounded number of texts.
-    total = sum(r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect())
-    sample = labelled.sample(min(1.0, WEIGHING_ROWS / total), seed=7).mapInArrow(_score_batches(weights), "lang string, output array<float>").collect()
-    outputs = np.array([r.output for r in sample]).reshape(len(sample), codes.shape[1])
-    true = codes[np.searchsorted(languages, [r.lang for r in sample])]
-    right = ((outputs * true > 0).sum(axis=0) + 1) / (len(sample) + 2)
+    learned, held = (np.array([counts.get(sign + k, np.zeros(_N)) for k in languages]) for sign in "+-")
+    # How well each bit is told, on texts that its classifier has not seen.
+    weighing = labelled.where(held_back).dropDuplicates() if held.any() and learned.any() else labelled.limit(WEIGHING_ROWS)
+    told = weighing.mapInArrow(_score_batches(_weights(learned if learned.any() else held, codes)), "lang string, output array<float>").collect()
+    outputs = np.array([r.output for r in told]).reshape(len(told), codes.shape[1])
+    true = codes[np.searchsorted(languages, [r.lang for r in told])]
+    right = ((outputs * true > 0).sum(axis=0) + 1) / (len(told) + 2)
     trust = np.log(np.clip(right, 0.51, 0.999) / (1 - np.clip(right, 0.51, 0.999)))
-    return Model(languages, codes, weights, trust / trust.sum(), np.abs(outputs).mean(axis=0) + 1e-9)
+    return Model(languages, codes, _weights(learned + held, codes), trust / trust.sum(), np.abs(outputs).mean(axis=0) + 1e-9)
+
+
+def _weights(counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Every bit's classifier, from n-gram counts by language."""
+    shares = (counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * _N)
+    return np.stack([_log_odds(shares, codes[:, b]) for b in range(codes.shape[1])], axis=1).astype(np.float32)
 
 
 def _log_odds(shares: np.ndarray, code: np.ndarray) -> np.ndarray:

@@ -34,6 +34,15 @@ def test_codewords_differ_in_many_bits():
         assert min(distances) >= 3
 
 
+def test_bits_are_weighed_on_texts_that_were_not_counted(spark):
+    r = random.Random(5)
+    # "aa" and "bb" are the same noise: only known by heart could they be told apart.
+    noise = [("".join(chr(r.randrange(0x400, 0x4FF)) for _ in range(30)), r.choice(["aa", "bb"])) for _ in range(400)]
+    model = train(spark.createDataFrame([*noise, *((text, "en") for _, text, lang in rows(600) if lang == "en")], "text string, lang string"))
+    alone = dict(zip(model.languages, model.trust))  # the first bits single out one language each
+    assert alone["en"] > 3 * max(alone["aa"], alone["bb"])
+
+
 def test_without_known_languages_nothing_is_predicted(documents):
     model = train(documents(["some text"], lang=None))
     assert identify(documents(["some text", None]), model).select("lang_pred").distinct().collect()[0][0] == "und"
