@@ -6,6 +6,10 @@ batches: after each one, candidates go whose chance of reaching the wanted simil
 matches so far, has fallen below the accepted miss probability. Survivors are confirmed on their
 full shingle sets. Pairs never leave the bucket: only who is linked to whom does, as one row per
 document, so a group of thousands of copies gives thousands of rows, not millions.
+
+A crowded bucket is mostly one original with its edited copies. All its members are first compared
+with its centre, the member that most others share bands with. After that only those left apart
+still meet the rest, so the rows moved grow with the group and not with its square.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ BAND_ROWS = 5
 BATCH = 20
 #: Bands tried first; later ones only meet documents that these left apart.
 FIRST_BANDS = 4
-#: Members of a bucket held by one task; larger buckets are cut into blocks that meet in pairs.
+#: Members of a bucket held by one task; larger, crowded buckets are cut into blocks that meet in pairs.
 BLOCK = 1000
 
 
@@ -139,38 +143,77 @@ class _Bucket:
         return [a for a, _ in pairs], [b for _, b in pairs]
 
 
-def _verified_links(members: DataFrame, sets: DataFrame, percent: int, least: dict[int, int]) -> DataFrame:
-    """SRC and DST of documents linked within their buckets. members: rep, label, band, key."""
-    # Buckets whose members are linked already have nothing to add.
-    open_ = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low < high")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.xxhash64("rep"), blocks)
-    tiled = (
-        members.join(open_.select("key", "n"), "key")
-        .select("rep", "label", "band", "key", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+def _centre_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """SRC and DST of members of crowded buckets that resemble their bucket's centre."""
+    crowded = members.where(F.col("n") > BLOCK)
+    # An original agrees with its copies in every band, a copy only where it was not edited.
+    weight = crowded.groupBy("rep").agg(F.sum("n").alias("weight"))
+    centres = crowded.join(weight, "rep").groupBy("key").agg(F.max_by("rep", F.struct("weight", "rep")).alias("centre"))
+    pairs = crowded.join(centres, "key").where("rep <> centre").select("rep", "centre").distinct()
+    near_size = F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * percent
+    centre_sets = sets.select(F.col("rep").alias("centre"), F.col("n").alias("centre_n"), F.col("shingles").alias("centre_shingles"))
+    both = pairs.join(sets.select("rep", "n", "shingles"), "rep").join(centre_sets, "centre").where(near_size)
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = []
+            for own, centre in zip(batch.column("shingles"), batch.column("centre_shingles")):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (own, centre))
+                shared = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+                alike.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            yield pa.RecordBatch.from_arrays([batch.column("rep"), batch.column("centre")], ["SRC", "DST"]).filter(pa.array(alike, pa.bool_()))
+
+    return both.select("rep", "centre", "shingles", "centre_shingles").mapInArrow(confirm, "SRC long, DST long")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Members of buckets that have anything left to link, once for every pair of blocks they are in.
+
+    A crowded bucket's largest linked group and its other members are cut into blocks of their own,
+    and no two blocks of the linked group meet.
+    """
+    open_ = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+    groups = members.where(F.col("n") > BLOCK).groupBy("key", "label").agg(F.count("*").alias("linked"))
+    largest = groups.groupBy("key").agg(F.max_by("label", F.struct("linked", "label")).alias("main"), F.max("linked").alias("linked"))
+    apart = F.ceil((F.col("n") - F.coalesce("linked", F.lit(0))) / BLOCK)
+    linked = F.ceil(F.coalesce("linked", F.lit(0)) / BLOCK)
+    in_main = F.coalesce(F.col("label") == F.col("main"), F.lit(False))
+    own = F.when(in_main, apart + F.pmod(F.xxhash64("rep"), linked)).otherwise(F.pmod(F.xxhash64("rep"), apart))
+    met = F.sequence(F.lit(0).cast("long"), F.when(in_main, apart).otherwise(apart + linked) - 1)
+    return (
+        members.join(open_, "key")
+        .join(largest, "key", "left")
+        .select("rep", "label", "band", "key", own.alias("own"), F.explode(met).alias("other"))
         .select("rep", "label", "band", "key", "own", F.least("own", "other").alias("tile_a"), F.greatest("own", "other").alias("tile_b"))
     )
 
-    def sides(table: pa.Table) -> tuple[int, list[np.ndarray]]:
-        """The band, and for each member those that it meets here."""
+
+def _verified_links(members: DataFrame, sets: DataFrame, percent: int, least: dict[int, int]) -> DataFrame:
+    """SRC and DST of documents linked within their buckets. members: rep, label, band, key and n, the bucket's size."""
+    tiled = _tiles(members)
+
+    def sides(table: pa.Table) -> tuple[int, np.ndarray, dict[int, np.ndarray]]:
+        """The band, the members to compare, and those that each block's members meet here."""
         own, a, b = table["own"].to_numpy(), table["tile_a"][0].as_py(), table["tile_b"][0].as_py()
-        blocks = {k: np.flatnonzero(own == k) for k in {a, b}}
-        return table["band"][0].as_py(), [blocks[b if k == a else a] for k in own]
+        in_a, in_b = np.flatnonzero(own == a), np.flatnonzero(own == b)
+        # Between two blocks, going through the smaller one covers every pair.
+        return table["band"][0].as_py(), min(in_a, in_b, key=len), {a: in_b, b: in_a}
 
     def screen(table: pa.Table) -> pa.Table:
-        bucket, (band, others) = _Bucket(table, percent, least), sides(table)
+        bucket, own, (band, compared, met) = _Bucket(table, percent, least), table["own"].to_numpy(), sides(table)
         kept = np.zeros(len(table), bool)
-        for i in range(len(table)):
-            if not kept[i] and len(found := bucket.likely(i, others[i], band)):
+        for i in compared:
+            # Within one block, a partner not marked yet finds this member by itself.
+            if (len(met) > 1 or not kept[i]) and len(found := bucket.likely(i, met[own[i]], band)):
                 kept[i] = kept[found] = True
         return table.select(columns).filter(pa.array(kept))
 
     def compare(table: pa.Table) -> pa.Table:
-        bucket, (band, others) = _Bucket(table, percent, least), sides(table)
+        bucket, own, (band, compared, met) = _Bucket(table, percent, least), table["own"].to_numpy(), sides(table)
         # Members of the largest group need no comparison with each other: start from the rest.
         largest = np.bincount(bucket.group).argmax()
-        for i in np.argsort(bucket.group == largest, kind="stable"):
-            bucket.link(i, others[i], band)
+        for i in compared[np.argsort(bucket.group[compared] == largest, kind="stable")]:
+            bucket.link(i, met[own[i]], band)
             if (bucket.group == bucket.group[0]).all():
                 break
         src, dst = bucket.links()
@@ -217,15 +260,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, miss: fl
     # Equal sets are one node, named by its smallest document.
     nodes = written(signed.where("n_shingles > 0").groupBy("sum_a", "sum_b").agg(F.min("doc_id").alias("rep")).where("rep is not null"), "shingle-sets")
     keys = signed.join(nodes.select(F.col("rep").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("rep"), "signature").mapInArrow(band, "rep long, band int, key long")
-    shared = keys.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high").select("key")
+    shared = keys.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high"), F.count("*").alias("n")).where("low < high").select("key", "n")
     members = written(keys.join(shared, "key"), "buckets")
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
     # Nearly all other texts are passed over where they are read; the join settles the rest.
     wanted_map = docs.sparkSession.sparkContext.broadcast(KeyMap(wanted, "doc_id"))
     sets = docs.select("doc_id", "text", key_slot("doc_id").alias("slot")).where("doc_id is not null").mapInArrow(full, "rep long, n long, signature binary, shingles binary")
     sets = written(sets.join(wanted.withColumnRenamed("doc_id", "rep"), "rep", "left_semi").dropDuplicates(["rep"]), "candidates")
-    first = connected_components(_verified_links(members.where(F.col("band") < FIRST_BANDS).withColumn("label", F.col("rep")), sets, percent, least)).select(F.col("NODE").alias("rep"), "LABEL")
-    later = members.where(F.col("band") >= FIRST_BANDS).join(first, "rep", "left").select("rep", "band", "key", F.coalesce("LABEL", "rep").alias("label"))
+    early = (F.col("band") < FIRST_BANDS) & (F.col("n") <= BLOCK)
+    near = _verified_links(members.where(early).withColumn("label", F.col("rep")), sets, percent, least).unionByName(_centre_links(members, sets, percent))
+    first = connected_components(near).select(F.col("NODE").alias("rep"), "LABEL")
+    later = members.where(~early).join(first, "rep", "left").select("rep", "band", "key", "n", F.coalesce("LABEL", "rep").alias("label"))
     links = _verified_links(later, sets, percent, least).unionByName(first.select(F.col("rep").alias("SRC"), F.col("LABEL").alias("DST")))
     labels = connected_components(links).select(F.col("NODE").alias("rep"), "LABEL")
     named = written(nodes.join(labels, "rep", "left").select("sum_a", "sum_b", F.coalesce("LABEL", "rep").alias("component")), "components")

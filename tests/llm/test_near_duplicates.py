@@ -52,6 +52,28 @@ def test_components_match_all_pairs(spark, documents, stored, texts, monkeypatch
     assert len(rows) == len(texts) and all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_rows_moved_grow_with_a_group_of_copies_and_not_its_square(documents, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 20)
+    tiles, moved = module._tiles, []
+
+    def counted(members):
+        found = tiles(members)
+        moved[-1] += found.count()
+        return found
+
+    monkeypatch.setattr(module, "_tiles", counted)
+    r = random.Random(4)
+    original = [f"w{i}" for i in range(200)]
+    for copies in (100, 400):
+        moved.append(0)
+        # Three edits each: alike to the original, but not to each other. A few are alike to none.
+        texts = [" ".join(original), *(edited(original, r, 3) for _ in range(copies)), *(edited(original, r, 9) for _ in range(5))]
+        found = {x.doc_id: x.component_id for x in near_duplicates(documents(texts), 85).collect()}
+        assert found == {i: label for i, (_, label) in components_by_hand(dict(enumerate(texts)), 85).items()}
+        assert sum(x == 0 for x in found.values()) > copies
+    assert moved[1] < 5 * moved[0]
+
+
 def test_one_document_of_each_group_stays(documents):
     docs = documents(["a b c d e f", "A b c d e f", None, None, "other words"])
     kept = without_near_duplicates(docs)
