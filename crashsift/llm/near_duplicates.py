@@ -149,9 +149,10 @@ def _centre_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     # An original agrees with its copies in every band, a copy only where it was not edited.
     weight = crowded.groupBy("rep").agg(F.sum("n").alias("weight"))
     centres = crowded.join(weight, "rep").groupBy("key").agg(F.max_by("rep", F.struct("weight", "rep")).alias("centre"))
-    pairs = crowded.join(centres, "key").where("rep <> centre").select("rep", "centre").distinct()
+    # Written, so that Spark knows their size before it decides whether to move the sets.
+    pairs = written(crowded.join(centres, "key").where("rep <> centre").select("rep", "centre").distinct(), "centres")
     near_size = F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * percent
-    centre_sets = sets.select(F.col("rep").alias("centre"), F.col("n").alias("centre_n"), F.col("shingles").alias("centre_shingles"))
+    centre_sets = sets.select(F.col("rep").alias("centre"), F.col("n").alias("centre_n"), F.col("shingles").alias("centre_shingles")).join(pairs, "centre", "left_semi")
     both = pairs.join(sets.select("rep", "n", "shingles"), "rep").join(centre_sets, "centre").where(near_size)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
