@@ -105,11 +105,21 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, from prefix sums over the bytes."""
-        n = len(self.data)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_KEYS[self.data] * _power_table(_BASE, n), out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * _power_table(_INVERSE, n + 1)[self.starts])
+        """A 64-bit hash of each word, from prefix sums over the bytes.
+
+        A word's hash doesn't depend on its place, so a long text is taken piece by piece.
+        """
+        out, at = np.empty(len(self), np.uint64), 0
+        while at < len(out):
+            low = self.starts[at]
+            end = max(at + 1, int(np.searchsorted(self.ends, low + SLICE_BYTES, "right")))
+            starts, ends = self.starts[at:end] - low, self.ends[at:end] - low
+            n = int(ends[-1])
+            sums = np.zeros(n + 1, np.uint64)
+            np.cumsum(_BYTE_KEYS[self.data[low : low + n]] * _power_table(_BASE, n), out=sums[1:])
+            out[at:end] = mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, n + 1)[starts])
+            at = end
+        return out
 
 
 def sequences(hashes: np.ndarray, length: int) -> np.ndarray:
