@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashsift.functions.text import clean_text
@@ -20,16 +20,23 @@ def normalised_vin(vin):
 def near_vins(vins: DataFrame) -> DataFrame:
     """SRC and DST: links that join VINs differing in one position, directly or through others.
 
-    Two such VINs are equal once that position is left out, so every VIN is looked up 17 times
-    instead of being compared with others. What is left names at most as many VINs as there are
-    characters for one position, however many vehicles there are.
+    Two such VINs agree in all odd or in all even positions. So VINs meet once by each half, and
+    only those that share it with another are looked up once more for every position of the other
+    half, with that position left out. Every second position is taken, as neighbouring ones name
+    maker and model, which a great many vehicles share.
     """
-    without_one = F.transform(
-        F.sequence(F.lit(1), F.lit(VIN_LENGTH)),
-        lambda i: F.struct(i.alias("AT"), F.concat(F.substring(F.col("VIN"), F.lit(1), i - 1), F.substring(F.col("VIN"), i + 1, F.lit(VIN_LENGTH))).alias("REST")),
-    )
-    alike = vins.select("VIN", F.inline(without_one)).groupBy("AT", "REST").agg(F.collect_set("VIN").alias("VINS"))
-    return alike.where(F.size("VINS") > 1).select(F.array_min("VINS").alias("SRC"), F.explode("VINS").alias("DST")).where("SRC < DST")
+
+    def characters(positions):
+        return F.concat(*(F.substring("VIN", i, 1) for i in positions))
+
+    def alike(half, others):
+        sharing = vins.select("VIN", characters(half).alias("HALF")).withColumn("VINS", F.count(F.lit(1)).over(Window.partitionBy("HALF"))).where("VINS > 1")
+        without_one = F.array(*(F.struct(F.lit(i).alias("AT"), characters(j for j in others if j != i).alias("REST")) for i in others))
+        first = F.min("VIN").over(Window.partitionBy("HALF", "AT", "REST"))
+        return sharing.select("VIN", "HALF", F.inline(without_one)).select(first.alias("SRC"), F.col("VIN").alias("DST")).where("SRC < DST")
+
+    odd, even = range(1, VIN_LENGTH + 1, 2), range(2, VIN_LENGTH + 1, 2)
+    return alike(odd, even).unionByName(alike(even, odd))
 
 
 def repeat_vehicles(sightings: DataFrame) -> DataFrame:
@@ -42,7 +49,6 @@ def repeat_vehicles(sightings: DataFrame) -> DataFrame:
     sightings = sightings.withColumn("VIN", normalised_vin("VIN")).where(F.length("VIN") == VIN_LENGTH)
     counts = sightings.groupBy("VIN").agg(F.count(F.lit(1)).alias("SIGHTINGS"))
     linked = connected_components(near_vins(counts)).select(F.col("NODE").alias("VIN"), "LABEL")
-    named = counts.join(linked, "VIN", "left").withColumn("GROUP_VIN", F.coalesce("LABEL", "VIN"))
-    sizes = named.groupBy("GROUP_VIN").agg(F.sum("SIGHTINGS").alias("GROUP_SIZE")).where("GROUP_SIZE > 1")
-    groups = named.select("VIN", "GROUP_VIN").join(sizes, "GROUP_VIN")
+    named = counts.join(linked, "VIN", "left").where("LABEL IS NOT NULL OR SIGHTINGS > 1").withColumn("GROUP_VIN", F.coalesce("LABEL", "VIN"))
+    groups = named.select("VIN", "GROUP_VIN", F.sum("SIGHTINGS").over(Window.partitionBy("GROUP_VIN")).alias("GROUP_SIZE"))
     return sightings.join(groups, "VIN").select(*sightings.columns, "GROUP_VIN", "GROUP_SIZE")

@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from crashsift.operators.components import connected_components
 from crashsift.operators.groups import connected_groups
+from crashsift.operators.vin_links import near_vins
 
 
 def test_a_long_chain_and_a_star_within_their_scopes(spark):
@@ -16,3 +18,24 @@ def test_vehicles_without_edges_are_groups_of_one(spark):
     edges = spark.createDataFrame([(2020, 1, 2, 9), (2020, 1, 9, 2), (2020, 1, 3, 3)], "YEAR int, CASEID long, SRC long, DST long")
     rows = connected_groups(nodes, edges).collect()
     assert sorted((r.VEHNO, r.GROUP_VEHNO, r.GROUP_SIZE) for r in rows) == [(1, 1, 1), (2, 2, 2), (3, 3, 1), (9, 2, 2)]
+
+
+@pytest.mark.parametrize("scope", [[], ["S"]])
+def test_edges_read_apart_are_linked(spark, scope):
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        names = [f"n{i:02}" for i in range(12)]
+        edges = spark.createDataFrame([(1, b, a) for a, b in zip(names, names[1:]) if a != "n05"], "S int, SRC string, DST string")
+        rows = connected_components(edges.repartition(3), scope).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert sorted((r.NODE, r.LABEL) for r in rows) == [(n, "n00" if n <= "n05" else "n06") for n in names]
+
+
+def test_only_vins_that_share_a_half_are_looked_up_by_position(spark):
+    vins = ["ABCDEFGHJKLMNPRST", "ABCDEFGHJKLMNPRS0", "0BCDEFGHJKLMNPRST", "ABCDEFGHJKLMNP00T", "A0CDEFGHJKLMNPRST"]
+    rows = near_vins(spark.createDataFrame([(v,) for v in vins], "VIN string"))
+    # One exchange for each half: what is looked up by position stays where it is.
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert {(r.SRC, r.DST) for r in rows.collect()} == {(vins[1], vins[0]), (vins[2], vins[0]), (vins[4], vins[0])}
