@@ -26,9 +26,11 @@ def as_code(col: Column | str) -> Column:
     """A whole-number code: null and NaN give null, whole numbers their integer.
 
     Codes meaning "unknown" (99, 999, 9999, ...) stay numbers. A value too large
-    for a long gives null instead of failing the job.
+    for a long gives null instead of failing the job. Such values and NaN, which sorts above every
+    number, are left out before the cast, as each failed cast costs many times a good one.
     """
-    return _col(col).try_cast("bigint")
+    c = _col(col)
+    return F.when(c.between(F.lit(-(2.0**63)), F.lit(2.0**63)), c).try_cast("bigint")
 
 
 def as_measure(col: Column | str) -> Column:

@@ -6,7 +6,7 @@ vehicle keys and whose edges are vehicle-to-vehicle event rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashsift.constants import VEHICLE_KEY
@@ -40,13 +40,13 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     case = ["YEAR", "CASEID"]
     linked = connected_components(edges, case).select(*case, F.col("NODE").alias("VEHNO"), "LABEL")
-    ends = edges.select(*case, F.col("SRC").alias("VEHNO"))
+    # Ends linked with another vehicle are in ``linked``; these are linked with themselves alone.
+    ends = edges.where("SRC = DST").select(*case, F.col("SRC").alias("VEHNO"))
+    alone = nodes.select(*K).unionByName(ends).withColumn("LABEL", F.lit(None).cast(linked.schema["LABEL"].dataType))
+    # One exchange by case serves both the vehicles and their groups.
     labels = (
-        nodes.select(*K).unionByName(ends).distinct()
-        .join(linked, K, "left")
-        .select(*K, F.coalesce("LABEL", "VEHNO").alias("LABEL"))
-    )
-    sizes = labels.groupBy(*case, "LABEL").agg(F.count(F.lit(1)).alias("GROUP_SIZE"))
-    return labels.join(sizes, [*case, "LABEL"]).select(
-        *K, F.col("LABEL").alias("GROUP_VEHNO"), F.col("GROUP_SIZE").cast("bigint").alias("GROUP_SIZE")
+        alone.unionByName(linked).dropna(subset=K).repartition(*case)
+        .groupBy(*K).agg(F.coalesce(F.min("LABEL"), "VEHNO").alias("GROUP_VEHNO"))
     )
+    size = F.count(F.lit(1)).over(Window.partitionBy(*case, "GROUP_VEHNO"))
+    return labels.select(*K, "GROUP_VEHNO", size.alias("GROUP_SIZE"))

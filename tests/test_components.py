@@ -39,3 +39,10 @@ def test_only_vins_that_share_a_half_are_looked_up_by_position(spark):
     # One exchange for each half: what is looked up by position stays where it is.
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
     assert {(r.SRC, r.DST) for r in rows.collect()} == {(vins[1], vins[0]), (vins[2], vins[0]), (vins[4], vins[0])}
+
+
+def test_a_case_is_settled_without_rounds_over_the_table(spark, monkeypatch):
+    monkeypatch.setattr("crashsift.operators.components._linked_in_rounds", None)
+    pairs = spark.range(300).select((F.col("id") % 100).alias("S"), (F.col("id") % 3 + 1).alias("SRC"), (F.col("id") % 3 + 2).alias("DST"))
+    rows = connected_components(pairs.repartition(7), ["S"]).collect()
+    assert len(rows) == 400 and {r.LABEL for r in rows} == {1}
