@@ -48,26 +48,25 @@ def first_rows_per_year(df: DataFrame, n: int) -> DataFrame:
 def key_quality(tables: Mapping[str, DataFrame], gv: DataFrame) -> DataFrame:
     """Per table and year: ROWS, NULL_KEYS, REPEATED_KEY_ROWS and ORPHAN_ROWS.
 
-    Each table is counted per vehicle key (map-side), the key counts of all
-    tables are joined to gv's distinct keys in one join, and summed per table
-    and year: no window, no row-level join.
+    The rows of all tables are counted per vehicle key in one aggregation (map-side first), which
+    also tells whether gv has the key, and summed per table and year: no join, no sort.
     """
-    gv_keys = gv.select(*K).where(F.col("CASEID").isNotNull() & F.col("VEHNO").isNotNull()).distinct()
-    gv_keys = gv_keys.withColumn("IN_GV", F.lit(True))
-    counts = reduce(
-        DataFrame.unionByName,
-        [
-            df.groupBy(*K).agg(F.count(F.lit(1)).alias("N")).withColumn("TABLE_NAME", F.lit(name))
-            for name, df in tables.items()
-        ],
+    names = list(tables)
+    keys = [df.select(*K, F.lit(i).alias("OF")) for i, df in enumerate(tables.values())]
+    rows = reduce(DataFrame.unionByName, keys, gv.select(*K, F.lit(-1).alias("OF")))
+    counts = rows.groupBy(*K).agg(
+        F.count(F.when(F.col("OF") == -1, 1)).alias("IN_GV"),
+        *[F.count(F.when(F.col("OF") == i, 1)).alias(f"N{i}") for i in range(len(names))],
     )
-    joined = counts.join(gv_keys, K, "left")
+    per_table = F.array(*[F.struct(F.lit(name).alias("TABLE_NAME"), F.col(f"N{i}").alias("N")) for i, name in enumerate(names)])
+    counted = counts.select(*K, "IN_GV", F.inline(per_table)).where("N > 0")
     null_key = F.col("CASEID").isNull() | F.col("VEHNO").isNull()
-    sums = joined.groupBy("TABLE_NAME", "YEAR").agg(
+    orphan = F.col("YEAR").isNull() | (F.col("IN_GV") == 0)
+    sums = counted.groupBy("TABLE_NAME", "YEAR").agg(
         F.sum("N").alias("ROWS"),
         F.sum(F.when(null_key, F.col("N")).otherwise(0)).alias("NULL_KEYS"),
         F.sum(F.when(~null_key & (F.col("N") >= 2), F.col("N")).otherwise(0)).alias("REPEATED_KEY_ROWS"),
-        F.sum(F.when(~null_key & F.col("IN_GV").isNull(), F.col("N")).otherwise(0)).alias("ORPHAN_ROWS"),
+        F.sum(F.when(~null_key & orphan, F.col("N")).otherwise(0)).alias("ORPHAN_ROWS"),
     )
     return sums.select(
         "TABLE_NAME",

@@ -55,3 +55,15 @@ def test_hot_vehicle_key_stays_whole(spark, scratch):
     positions = sorted(r["POSITION"] for r in ordered.select("POSITION").collect())
     assert positions == list(range(1, copies + 11))
     assert ordered.where(F.col("CASEID") == 1).count() == copies
+
+
+def test_vehicle_keys_are_checked_in_one_aggregation(spark):
+    from crashsift.operators.quality import key_quality
+
+    schema = "YEAR int, CASEID long, VEHNO long"
+    gv = spark.createDataFrame([(2020, 1, 1), (2020, 1, 1), (2020, None, 2)], schema)
+    cdc = spark.createDataFrame([(2020, 1, 1), (2020, 1, 3), (2020, None, 2), (None, 1, 1)], schema)
+    found = key_quality({"gv": gv, "cdc": cdc}, gv)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
+    assert {tuple(r) for r in found.collect()} == {("gv", 2020, 3, 1, 2, 0), ("cdc", 2020, 3, 1, 0, 1), ("cdc", None, 1, 0, 0, 1)}
