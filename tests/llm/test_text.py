@@ -45,3 +45,13 @@ def test_a_very_long_text_takes_little_memory(long_text):
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         assert peak < 500_000_000, name
+
+
+def test_many_short_texts_take_little_memory(monkeypatch):
+    monkeypatch.setattr(text, "_powers", {})
+    texts = pa.RecordBatch.from_pydict({"doc_id": range(4000), "text": [f"w{i} and some more words " * 80 for i in range(4000)]})
+    tracemalloc.start()
+    found = sum(len(sets) for _, sets in _shingle_sets(iter([texts]), 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 4000 and peak < 40_000_000
