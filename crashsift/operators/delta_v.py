@@ -20,6 +20,8 @@ Rules, in order of use:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,11 +153,14 @@ def edr_event_match(edrevent: DataFrame, cdc_events: DataFrame) -> DataFrame:
     )
 
 
-def edr_event_summary(edrevent: DataFrame, cdc_events: DataFrame | None = None) -> DataFrame:
+def edr_event_summary(
+    edrevent: DataFrame, cdc_events: DataFrame | None = None, matched: Mapping[str, str] = {"MATCHED_MAX_KMH": "CDC_EVENTNO"}
+) -> DataFrame:
     """Per vehicle: EVENTS, USABLE_EVENTS, MAX_RESULTANT_KMH, ANY_RELATED, SINGLE_BOTH_SENTINEL.
 
     With ``cdc_events`` (key, CDC_EVENTNO) also MATCHED_MAX_KMH, the largest
     resultant among events whose CDCEVENT equals the vehicle's CDC event.
+    ``matched`` names these columns, for vehicles with several CDC events.
     """
     facts = edr_event_facts(edrevent)
     aggs = [
@@ -166,9 +171,8 @@ def edr_event_summary(edrevent: DataFrame, cdc_events: DataFrame | None = None)
         F.bool_or("BOTH_SENTINEL").alias("_ANY_BOTH"),
     ]
     if cdc_events is not None:
-        facts = facts.join(cdc_events.select(*K, "CDC_EVENTNO"), K, "left")
-        matched = F.col("CDCEVENT") == F.col("CDC_EVENTNO")
-        aggs.append(F.max(F.when(matched, F.col("RESULTANT_KMH"))).alias("MATCHED_MAX_KMH"))
+        facts = facts.join(cdc_events.select(*K, *matched.values()), K, "left")
+        aggs += [F.max(F.when(F.col("CDCEVENT") == F.col(number), F.col("RESULTANT_KMH"))).alias(name) for name, number in matched.items()]
     out = facts.groupBy(*K).agg(*aggs)
     return out.withColumn(
         "SINGLE_BOTH_SENTINEL", (F.col("EVENTS") == 1) & F.col("_ANY_BOTH")

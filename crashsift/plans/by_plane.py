@@ -197,6 +197,61 @@ def search_pairs(gv_keys: DataFrame, event: DataFrame, planes: Sequence[str]) ->
     return hit_pairs.unionByName(open_pairs)
 
 
+def with_searches(
+    rows: DataFrame, event: DataFrame, cdc: DataFrame, edrcollect: DataFrame, edrevent: DataFrame, planes: Sequence[str]
+) -> DataFrame:
+    """``rows`` (carrying the vehicle key) with the searches, 'Any' and one per plane, that their vehicle passes.
+
+    SEARCHES has PLANE, CONTACT (as PASS_CONTACT in ``search_pairs``), NEG_DV and MATCHED_MAX_KMH of
+    each; EDROBTAINED and the event summary hold for all. ``search_values`` makes delta-V values of
+    them. Every step meets on the vehicle key alone, so each table is moved once.
+    """
+    years = F.broadcast(year_contacts(event, planes))  # one row per release year with events
+    hits = plane_roles_all(event, planes).groupBy(*K).agg(
+        *[F.bool_or(F.when(F.col("PLANE") == p, F.col("CONTACT"))).alias(f"HIT_{p}") for p in planes]
+    )
+    on = {p: F.coalesce(F.col("CDCPLANE") == p, F.lit(False)) for p in planes}
+    best = cdc.groupBy(*K).agg(
+        best_cdc_row().alias("BEST_ALL"),
+        *[F.bool_or(on[p]).alias(f"HAS_{p}") for p in planes],
+        *[best_cdc_row(on[p]).alias(f"ON_{p}") for p in planes],
+    )
+    scoped = {p: F.when(F.col(f"HAS_{p}"), F.col(f"ON_{p}")).otherwise(F.col("BEST_ALL")) for p in planes}
+    best = best.select(
+        *K,
+        F.col("BEST_ALL.NEG_DV").alias("NEG_DV"),
+        *[scoped[p]["NEG_DV"].alias(f"NEG_DV_{p}") for p in planes],
+        *[scoped[p]["EVENTNO"].alias(f"EVENTNO_{p}") for p in planes],
+    )
+    summary = edr_event_summary(edrevent, best, {f"MATCHED_{p}": f"EVENTNO_{p}" for p in planes})
+    joined = rows.join(years, "YEAR", "left")
+    for facts in (hits, best, edr_status(edrcollect), summary):
+        joined = joined.join(facts, K, "left")
+
+    def search(plane: str, contact: Column, neg_dv: Column, matched: Column) -> Column:
+        return F.struct(F.lit(plane).alias("PLANE"), contact.alias("CONTACT"), neg_dv.alias("NEG_DV"), matched.alias("MATCHED_MAX_KMH"))
+
+    found = [search(ANY_PLANE, F.lit(True), F.col("NEG_DV"), F.lit(None).cast("double"))]
+    for p in planes:
+        contact = ~F.coalesce(F.element_at("CONTACTS", F.lit(p)), F.lit(False)) | F.coalesce(F.col(f"HIT_{p}"), F.lit(False))
+        passes = F.col("CONTACTS").isNull() | F.col(f"HIT_{p}").isNotNull()
+        found.append(F.when(passes, search(p, contact, F.col(f"NEG_DV_{p}"), F.col(f"MATCHED_{p}"))))
+    summed = ("EDROBTAINED", "EVENTS", "MAX_RESULTANT_KMH", "ANY_RELATED", "SINGLE_BOTH_SENTINEL")
+    return joined.select(*rows.columns, *summed, F.array_compact(F.array(*found)).alias("SEARCHES"))
+
+
+def search_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each row of ``with_searches`` once per search: PLANE, CONTACT, CDC_DV_MPH, EDR_DV_MPH, EDR_NOTE."""
+    each = rows.select("*", F.inline("SEARCHES")).drop("SEARCHES")
+    (any_value, any_note), (value, note) = edr_decision(plane_given=False), edr_decision(plane_given=True)
+    anywhere = F.col("PLANE") == ANY_PLANE
+    return each.select(
+        *columns, "PLANE", "CONTACT", kmh_to_mph(-F.col("NEG_DV")).alias("CDC_DV_MPH"),
+        F.when(anywhere, any_value).otherwise(value).alias("EDR_DV_MPH"),
+        F.when(anywhere, any_note).otherwise(note).alias("EDR_NOTE"),
+    )
+
+
 def search_counts(
     gv: DataFrame,
     event: DataFrame,

@@ -13,7 +13,7 @@ from typing import Iterable, Sequence
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from crashsift.constants import ANY_PLANE, CASE_VIEWER_PREFIX, RESULT_COLUMNS, SEARCH_PLANES, VEHICLE_KEY
+from crashsift.constants import ANY_PLANE, CASE_VIEWER_PREFIX, RESULT_COLUMNS, SEARCH_PLANES
 from crashsift.operators.filters import (
     filter_delta_v_range,
     filter_has_delta_v,
@@ -23,12 +23,11 @@ from crashsift.operators.filters import (
     preferred_delta_v,
     year_set,
 )
-from crashsift.plans.by_plane import any_plane_values, pair_values, search_pairs, vehicle_aggregates
+from crashsift.plans.by_plane import search_values, with_searches
 from crashsift.plans.search import VEHICLE_COLUMNS, SearchParams, project_result
-from crashsift.sources.ingest import ingest_table
+from crashsift.sources.ingest import write_years
 from crashsift.sources.tables import Release, path_exists
 
-K = list(VEHICLE_KEY)
 TABLE_COLUMNS = ("YEAR", "SRC_ROW", *RESULT_COLUMNS, "DV_MPH", "CONTACT")
 
 
@@ -36,18 +35,15 @@ def search_table(release: Release, years: Iterable[int] | None = None, planes: S
     """Every row that a search of its make returns, once per plane and for 'Any'.
 
     CONTACT says whether the row also passes the plane's contact filter; always true for 'Any', where
-    searches ignore it. Vehicles without a make are in no search.
+    searches ignore it. Vehicles without a make are in no search. Rows of a year are together.
     """
     chosen = year_set(years)
     vehicles = filter_years(release.typed("gv"), chosen).where(F.col("MAKE").isNotNull()).select(*VEHICLE_COLUMNS)
-    keys = vehicles.select(*K).distinct()
     event, cdc, edrcollect, edrevent = (release.typed(t, chosen) for t in ("crash_event", "cdc", "edrcollect", "edrevent"))
-    aggregates = vehicle_aggregates(cdc, edrcollect, edrevent)
-    facts = ["CDC_DV_MPH", "EDR_DV_MPH", "EDR_NOTE", "CONTACT"]
-    on_plane = pair_values(search_pairs(keys, event, planes), aggregates).withColumnRenamed("PASS_CONTACT", "CONTACT")
-    anywhere = any_plane_values(keys, aggregates).withColumns({"PLANE": F.lit(ANY_PLANE), "CONTACT": F.lit(True)})
-    found = filter_has_delta_v(on_plane.select(*K, "PLANE", *facts).unionByName(anywhere.select(*K, "PLANE", *facts)))
-    rows = project_result(vehicles.join(found, K), None, CASE_VIEWER_PREFIX, keep=("YEAR", "SRC_ROW", "PLANE", "CONTACT"))
+    searches = with_searches(vehicles, event, cdc, edrcollect, edrevent, planes)
+    # A year's rows are brought together while each vehicle is still one row.
+    found = filter_has_delta_v(search_values(searches.hint("rebalance", F.col("YEAR")), *VEHICLE_COLUMNS))
+    rows = project_result(found, None, CASE_VIEWER_PREFIX, keep=("YEAR", "SRC_ROW", "PLANE", "CONTACT"))
     return rows.withColumns({"DAMAGE_PLANE": F.col("PLANE"), "DV_MPH": preferred_delta_v()}).select(*TABLE_COLUMNS)
 
 
@@ -59,7 +55,7 @@ def publish_search_table(release: Release, path: str, years: Iterable[int] | Non
     chosen = year_set(years)
     seen = Observation()
     rows = search_table(release, chosen)
-    ingest_table(rows.observe(seen, *[F.max(F.col("YEAR") == year).alias(str(year)) for year in chosen]), path, "search")
+    write_years(rows.observe(seen, *[F.max(F.col("YEAR") == year).alias(str(year)) for year in chosen]), path, "search")
     for year in chosen:
         folder = os.path.join(path, f"YEAR={year}")
         if not seen.get.get(str(year)) and path_exists(release.spark, folder):

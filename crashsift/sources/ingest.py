@@ -31,7 +31,7 @@ CLUSTER_COLUMNS = {
     "edrcollect": ("CASEID", "VEHNO"),
     "edrevent": ("CASEID", "VEHNO"),
     "crash": ("CASEID",),
-    "search": ("DAMAGE_PLANE", "MAKE", "MODEL"),
+    "search": ("DAMAGE_PLANE", "MAKE", "MODEL", "CASEID"),
 }
 
 
@@ -41,13 +41,18 @@ def ingest_table(df: DataFrame, path: str, name: str | None = None) -> None:
     Rows are brought together by YEAR, a large year in several tasks, so that a year gets few
     files, and sorted by the table's cluster columns, so that each file holds narrow ranges.
     """
-    df = df.hint("rebalance", F.col("YEAR"))
+    write_years(df.hint("rebalance", F.col("YEAR")), path, name)
+
+
+def write_years(df: DataFrame, path: str, name: str | None = None) -> None:
+    """``ingest_table`` for rows that are together by YEAR already."""
     cluster = [c for c in CLUSTER_COLUMNS.get(name or "", ()) if c in df.columns]
     if cluster:
         df = df.sortWithinPartitions("YEAR", *cluster)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy("YEAR")
         .parquet(path)
     )

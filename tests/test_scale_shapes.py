@@ -1,12 +1,14 @@
 """Plan shapes and hot keys: pruning, no all-pairs joins, and whole results for heavily repeated keys."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from crashsift.jobs import delta_v, search
 from crashsift.operators.ordering import display_order, with_position
 from crashsift.plans.search import SearchParams, vehicle_search
+from crashsift.plans.search_table import search_table
 from crashsift.sources.ingest import ingest_release
 from crashsift.sources.tables import Release
 from tests.builders import write_release
@@ -67,3 +69,9 @@ def test_vehicle_keys_are_checked_in_one_aggregation(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Sort" not in plan
     assert {tuple(r) for r in found.collect()} == {("gv", 2020, 3, 1, 2, 0), ("cdc", 2020, 3, 1, 0, 1), ("cdc", None, 1, 0, 0, 1)}
+
+
+def test_search_table_moves_rows_by_vehicle_or_year_only(spark):
+    plan = _plan(search_table(Release(spark, data_dir("sf0.001"))))
+    keys = {re.sub(r"#\d+L?", "", k) for k in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
+    assert keys == {"YEAR, CASEID, VEHNO", "YEAR"}
