@@ -241,6 +241,59 @@ def edr_delta_v(
     return joined.select(*K, value, note)
 
 
+def _vehicle_facts(cdc: DataFrame, edrcollect: DataFrame, edrevent: DataFrame, plane: str | None) -> DataFrame:
+    """The rows of the three tables under each other; EVENT is the crash event that a row belongs to."""
+    on = F.lit(False) if plane is None else _on_plane(plane)
+    neg_dv = F.when(valid_cdc_dv("DVTOTAL"), -F.col("DVTOTAL"))
+    damage = cdc.select(*K, F.col("EVENTNO").alias("EVENT"), on.alias("ON_PLANE"), neg_dv.alias("NEG_DV"), F.col("SRC_ROW").alias("CDC_ROW"))
+    collected = edrcollect.select(*K, "EDROBTAINED", F.col("SRC_ROW").alias("COLLECT_ROW"))
+    recorded = edr_event_facts(edrevent).withColumnRenamed("CDCEVENT", "EVENT").withColumnRenamed("SRC_ROW", "EDR_ROW")
+    recorded = recorded.withColumn("RECORDED", F.lit(1))
+    return damage.unionByName(collected, allowMissingColumns=True).unionByName(recorded, allowMissingColumns=True)
+
+
+def _summed_facts(facts: DataFrame) -> DataFrame:
+    """Per vehicle of ``_vehicle_facts``: its CDC value and event, recorder status and event summary.
+
+    Rows are first put together per event, so that each damage row knows the recorder value of its
+    event when the best one is chosen. Both steps meet on the vehicle key.
+    """
+    damage = F.when(F.col("NEG_DV").isNotNull(), F.struct("NEG_DV", "CDC_ROW"))
+    per_event = facts.groupBy(*K, "EVENT").agg(
+        F.bool_or("ON_PLANE").alias("HAS_ON"),
+        F.min(F.when(F.col("ON_PLANE"), damage)).alias("BEST_ON"),
+        F.min(damage).alias("BEST_ALL"),
+        F.min_by("EDROBTAINED", "COLLECT_ROW").alias("EDROBTAINED"),
+        F.count("RECORDED").alias("EVENTS"),
+        F.max("RESULTANT_KMH").alias("MAX_KMH"),
+        F.bool_or("RELATED").alias("RELATED"),
+        F.bool_or("BOTH_SENTINEL").alias("BOTH_SENTINEL"),
+    )
+    matched = F.when(F.col("EVENT").isNotNull(), F.col("MAX_KMH")).alias("MATCHED")
+
+    def best(name: str) -> Column:
+        row = F.struct(F.col(f"{name}.NEG_DV"), F.col(f"{name}.CDC_ROW"), F.col("EVENT"), matched)
+        return F.min(F.when(F.col(name).isNotNull(), row))
+
+    summed = per_event.groupBy(*K).agg(
+        F.when(F.bool_or("HAS_ON"), best("BEST_ON")).otherwise(best("BEST_ALL")).alias("BEST"),
+        # Collection rows have no event, so one row at most holds a status.
+        F.max("EDROBTAINED").alias("EDROBTAINED"),
+        F.sum("EVENTS").alias("EVENTS"),
+        F.max("MAX_KMH").alias("MAX_RESULTANT_KMH"),
+        F.bool_or("RELATED").alias("ANY_RELATED"),
+        F.bool_or("BOTH_SENTINEL").alias("_ANY_BOTH"),
+    )
+    return summed.select(
+        *K,
+        kmh_to_mph(-F.col("BEST.NEG_DV")).alias("CDC_DV_MPH"),
+        F.col("BEST.EVENT").alias("CDC_EVENTNO"),
+        F.col("BEST.MATCHED").alias("MATCHED_MAX_KMH"),
+        "EDROBTAINED", "EVENTS", "MAX_RESULTANT_KMH", "ANY_RELATED",
+        ((F.col("EVENTS") == 1) & F.col("_ANY_BOTH")).alias("SINGLE_BOTH_SENTINEL"),
+    )
+
+
 def attach_vehicle_delta_v(
     rows: DataFrame,
     cdc: DataFrame,
@@ -251,21 +304,18 @@ def attach_vehicle_delta_v(
 ) -> DataFrame:
     """``rows`` (carrying the vehicle key) with CDC_DV_MPH, CDC_EVENTNO, EDR_DV_MPH and EDR_NOTE.
 
-    Each child table is aggregated once per vehicle and left-joined on the
-    key, so repeated rows get equal values and vehicles without child rows get
-    nulls. ``restrict_to`` (vehicle keys) semi-joins the child tables first,
-    so that only those vehicles are aggregated; it must cover every key of
-    ``rows``.
+    The child tables are aggregated together per vehicle and left-joined on
+    the key, so repeated rows get equal values and vehicles without child rows
+    get nulls. Taking them together needs one sort where each table and join
+    would need its own, all held in memory at once. ``restrict_to`` (vehicle
+    keys) selects the child rows first, so that only those vehicles are
+    aggregated; it must cover every key of ``rows``.
     """
+    facts = _vehicle_facts(cdc, edrcollect, edrevent, plane)
     if restrict_to is not None:
-        keys = restrict_to.select(*K)
-        cdc = cdc.join(keys, K, "left_semi")
-        edrcollect = edrcollect.join(keys, K, "left_semi")
-        edrevent = edrevent.join(keys, K, "left_semi")
-    cdc_v = cdc_delta_v(cdc, plane)
-    status = edr_status(edrcollect)
-    summary = edr_event_summary(edrevent, cdc_v if plane is not None else None)
-    joined = rows.join(cdc_v, K, "left").join(status, K, "left").join(summary, K, "left")
+        # Not a semi-join: Spark would push that below the union, into one join for each table.
+        facts = facts.join(restrict_to.select(*K).distinct(), K)
+    joined = rows.join(_summed_facts(facts), K, "left")
     value, note = edr_decision(plane is not None)
     return joined.select(*rows.columns, "CDC_DV_MPH", "CDC_EVENTNO", value, note)
 

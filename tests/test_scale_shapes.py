@@ -3,6 +3,7 @@
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashsift.jobs import delta_v, search
@@ -75,3 +76,20 @@ def test_search_table_moves_rows_by_vehicle_or_year_only(spark):
     plan = _plan(search_table(Release(spark, data_dir("sf0.001"))))
     keys = {re.sub(r"#\d+L?", "", k) for k in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
     assert keys == {"YEAR, CASEID, VEHNO", "YEAR"}
+
+
+@pytest.mark.parametrize(
+    "job, sorts",
+    [
+        (search.form_search_by_labels, 20),
+    ],
+)
+def test_search_sorts_the_child_tables_together(spark, job, sorts):
+    # Every sort and hash table of a task holds memory until the task ends.
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    assert len(re.findall(r"\bSort \[", plan)) <= sorts
