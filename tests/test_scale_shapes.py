@@ -85,6 +85,7 @@ def test_search_table_moves_rows_by_vehicle_or_year_only(spark):
         (search.search_by_vpic_codes, 8),
         (search.search_hot_make_front_contacts, 8),
         (search.search_hot_make_front, 8),
+        (search.search_lowercase_plane_contacts, 8),
     ],
 )
 def test_search_sorts_the_child_tables_together(spark, job, sorts):
