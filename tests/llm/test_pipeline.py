@@ -1,3 +1,4 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -28,3 +29,16 @@ def test_columns_of_the_caller_stay(spark, documents, stored):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, folder)
         assert docs.columns[-5:] == list(own) and sorted(map(tuple, docs.collect())) == wanted, name
+
+
+def test_texts_reach_python_in_small_batches(spark, documents, stored):
+    folder = stored(documents=documents([f"{k} " + "long text " * 100_000 for k in range(12)]))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").coalesce(1)
+    corpus_pipeline.mask_secrets(spark, docs, folder)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes], pa.int64())})
+
+    # The last text of a batch may exceed the limit.
+    assert max(r["size"] for r in docs.select("text").mapInArrow(sizes, "size long").collect()) < corpus_pipeline.BATCH_BYTES + 2_000_000
