@@ -311,10 +311,12 @@ def attach_vehicle_delta_v(
     keys) selects the child rows first, so that only those vehicles are
     aggregated; it must cover every key of ``rows``.
     """
-    facts = _vehicle_facts(cdc, edrcollect, edrevent, plane)
+    # Moved before they are summed up: the few rows that a vehicle has in one file seldom add up to fewer.
+    facts = _vehicle_facts(cdc, edrcollect, edrevent, plane).repartition(*K)
     if restrict_to is not None:
         # Not a semi-join: Spark would push that below the union, into one join for each table.
-        facts = facts.join(restrict_to.select(*K).distinct(), K)
+        # Only the keys are held in memory; a sort-merge join would hold all child rows.
+        facts = facts.join(restrict_to.select(*K).distinct().hint("shuffle_hash"), K)
     joined = rows.join(_summed_facts(facts), K, "left")
     value, note = edr_decision(plane is not None)
     return joined.select(*rows.columns, "CDC_DV_MPH", "CDC_EVENTNO", value, note)

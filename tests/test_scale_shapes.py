@@ -97,3 +97,29 @@ def test_search_sorts_the_child_tables_together(spark, job, sorts):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
     assert len(re.findall(r"\bSort \[", plan)) <= sorts
+
+
+def _one_sort_for_child_rows(spark, build):
+    """Whether a search, without broadcasts, sorts nothing but vehicles, damaged planes and the chosen vehicles' facts."""
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(build())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    # The year flags are broadcast by a hint.
+    return "ShuffledHashJoin" in plan and len(re.findall(r"\bSort \[", plan)) <= 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        search.search_by_vpic_codes,
+    ],
+)
+def test_search_sorts_only_rows_of_chosen_vehicles(spark, monkeypatch, job):
+    # The ordered search and its export run at once; here they hand on the plan of the search instead.
+    monkeypatch.setattr(search, "with_position", lambda rows, order: rows.withColumn("POSITION", F.lit(1)))
+    monkeypatch.setattr(search, "export_csv", lambda rows, path: rows)
+    monkeypatch.setattr(search, "read_export", lambda spark, rows: rows)
+    assert _one_sort_for_child_rows(spark, lambda: job(spark, data_dir("sf0.001")))
