@@ -117,6 +117,7 @@ def _one_sort_for_child_rows(spark, build):
         search.search_by_vpic_codes,
         search.search_hot_make_front_contacts,
         search.export_search_csv,
+        search.order_results,
     ],
 )
 def test_search_sorts_only_rows_of_chosen_vehicles(spark, monkeypatch, job):
