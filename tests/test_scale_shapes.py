@@ -118,6 +118,7 @@ def _one_sort_for_child_rows(spark, build):
         search.search_hot_make_front_contacts,
         search.export_search_csv,
         search.order_results,
+        search.search_hot_make_front,
     ],
 )
 def test_search_sorts_only_rows_of_chosen_vehicles(spark, monkeypatch, job):
