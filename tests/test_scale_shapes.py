@@ -119,6 +119,7 @@ def _one_sort_for_child_rows(spark, build):
         search.export_search_csv,
         search.order_results,
         search.search_hot_make_front,
+        search.search_lowercase_plane_contacts,
     ],
 )
 def test_search_sorts_only_rows_of_chosen_vehicles(spark, monkeypatch, job):
