@@ -120,6 +120,7 @@ def _one_sort_for_child_rows(spark, build):
         search.order_results,
         search.search_hot_make_front,
         search.search_lowercase_plane_contacts,
+        search.result_count,
     ],
 )
 def test_search_sorts_only_rows_of_chosen_vehicles(spark, monkeypatch, job):
